@@ -152,3 +152,120 @@ SELECT file_name, any_value(kind) AS kind, any_value(file_month) AS file_month,
        min(landed_at) AS first_landed, max(landed_at) AS last_landed
 FROM x GROUP BY file_name
 """
+
+
+# ---------------------------------------------------------------- resumable file-by-file loads
+
+LEDGER_SCHEMA = "file_name string, step bigint"
+BATCH_TARGET_COLUMNS = ", ".join(
+    [
+        "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint",
+        "qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz, file_name string",
+    ]
+)
+
+
+def file_order(lines: DataFrame, prefix: str = "landing/sales/") -> list[str]:
+    """Landing files of one kind in apply order: smallest landed_at, ties by name.
+
+    Only file names reach the driver (one per landing file).
+    """
+    rows = (
+        lines.where(F.col("file_name").startswith(prefix))
+        .groupBy("file_name")
+        .agg(F.min("landed_at").alias("first"))
+        .orderBy("first", "file_name")
+        .select("file_name")
+        .collect()
+    )
+    return [r[0] for r in rows]
+
+
+def finished_files(spark: SparkSession, ledger: str) -> set[str]:
+    """Files recorded as applied in the ledger folder."""
+    spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{ledger}/step=-1")
+    return {r[0] for r in spark.read.schema(f"{LEDGER_SCHEMA}").parquet(ledger).select("file_name").collect()}
+
+
+def staged_from_files(valid: DataFrame, files: list[str]) -> DataFrame:
+    """Valid sales lines of ``files`` as they stand after applying the files in order.
+
+    ``valid`` holds the parsed valid sales lines with their ``file_name``.
+    Within one step, a sale in several files keeps only the lines of the last of them.
+    """
+    rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
+    ranked = valid.where(F.col("file_name").isin(files)).withColumn("__rk", F.element_at(rank, F.col("file_name")))
+    last = ranked.groupBy("salesid").agg(F.max("__rk").alias("__rk"))
+    return ranked.join(last, ["salesid", "__rk"], "left_semi").drop("__rk")
+
+
+def apply_landing_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    ledger: str,
+    files_per_step: int = 1,
+    max_steps: int | None = None,
+) -> int:
+    """Apply pending sales files to ``table`` as keyed upserts; returns the steps run.
+
+    Each step upserts the valid lines of its files on ``salesid`` and
+    publishes the table atomically, then records the files in the ledger
+    folder (one new file per step). Files already in the ledger are skipped,
+    so a rerun after a stop continues with the rest; a step interrupted
+    between publishing and recording is simply applied again, which yields
+    the same table.
+    """
+    from boxoffice.sinks.publish import upsert_table
+
+    from boxoffice.config import ensure_checkpoint_dir
+
+    done = finished_files(spark, ledger)
+    pending = [f for f in file_order(lines) if f not in done]
+    if not pending:
+        return 0
+    # parse the pending files once; the checkpoint in the shared folder cuts the lineage
+    ensure_checkpoint_dir(spark)
+    valid = load_lines(lines.where(F.col("file_name").isin(pending)), "sales", extra=("file_name",))[0].checkpoint()
+    steps = 0
+    for i in range(0, len(pending), max(1, files_per_step)):
+        if max_steps is not None and steps >= max_steps:
+            break
+        chunk = pending[i : i + max(1, files_per_step)]
+        upsert_table(table, staged_from_files(valid, chunk), ["salesid"])
+        step = len(done) + i
+        spark.createDataFrame([(f, step) for f in chunk], LEDGER_SCHEMA).drop("step").write.mode("overwrite").parquet(
+            f"{ledger}/step={step}"
+        )
+        steps += 1
+    return steps
+
+
+def landing_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the sales files one by one, stopping halfway, then resume and rerun."""
+    from boxoffice.config import fresh_database, fresh_location
+    from boxoffice.sinks.publish import create_empty_table
+
+    lines = _lines(spark, data_dir)
+    db = fresh_database(spark, "landing")
+    spark.sql(f"CREATE DATABASE {db}")
+    table = f"{db}.sales_current"
+    root = fresh_location(spark, "landing_batches")
+    create_empty_table(spark, table, f"{root}/table", BATCH_TARGET_COLUMNS)
+    half = max(1, len(file_order(lines)) // 2)
+    apply_landing_files(spark, lines, table, f"{root}/ledger", max_steps=half)
+    apply_landing_files(spark, lines, table, f"{root}/ledger")
+    apply_landing_files(spark, lines, table, f"{root}/ledger")
+    return spark.table(table)
+
+
+LANDING_BATCH_RESUME_SQL = f"""
+WITH v AS ({_parse_sql(SALES_LAYOUT, "landing/sales/", "file_name")}),
+f AS (SELECT file_name, min(landed_at) AS first FROM landing_lines WHERE starts_with(file_name, 'landing/sales/')
+      GROUP BY file_name),
+r AS (SELECT file_name, row_number() OVER (ORDER BY first, file_name) AS rk FROM f),
+vv AS (SELECT v.*, r.rk FROM v JOIN r USING (file_name)),
+l AS (SELECT salesid, max(rk) AS rk FROM vv GROUP BY salesid)
+SELECT vv.salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid, commission, saletime, file_name
+FROM vv JOIN l ON vv.salesid = l.salesid AND vv.rk = l.rk
+"""
