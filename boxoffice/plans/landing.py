@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
-from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT, parse_line
-from boxoffice.sources.landing import load_lines
+from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
+from boxoffice.sources.landing import load_lines, parsed_lines
 
 SALES_FIELDS = [n for n, _ in SALES_LAYOUT]
 LISTING_FIELDS = [n for n, _ in LISTING_LAYOUT]
@@ -62,29 +62,38 @@ def landing_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per landing file: lines, valid/invalid, repeated and late lines, arrival span."""
-    kind = F.regexp_extract("file_name", r"^landing/([^/]+)/", 1)
     file_month = F.make_date(
         F.regexp_extract("file_name", r"^landing/[^/]+/([0-9]{4})/", 1).cast("int"),
         F.regexp_extract("file_name", r"^landing/[^/]+/[0-9]{4}/([0-9]{2})/", 1).cast("int"),
         F.lit(1),
     )
-    s_vals, s_reason = parse_line(F.col("line"), SALES_LAYOUT)
-    l_vals, l_reason = parse_line(F.col("line"), LISTING_LAYOUT)
-    # the time is the last field of both layouts
-    s_time, l_time = s_vals[-1], l_vals[-1]
-    is_sales = F.col("kind") == "sales"
-    valid = F.when(is_sales, s_reason.isNull()).when(F.col("kind") == "listing", l_reason.isNull()).otherwise(False)
-    ts = F.when(is_sales, s_time).otherwise(l_time)
+    extra = ("file_name", "line_no")
+    # per line: whether it is valid for its kind, and its time (the last field of both layouts)
+    checked = (
+        parsed_lines(lines, "sales", extra)
+        .select(*extra, F.col("reason").isNull().alias("__valid"), F.col("saletime").alias("__ts"))
+        .unionByName(
+            parsed_lines(lines, "listing", extra).select(
+                *extra, F.col("reason").isNull().alias("__valid"), F.col("listtime").alias("__ts")
+            )
+        )
+    )
     per_line = lines.select(
-        "file_name", "line", "landed_at", kind.alias("kind"), file_month.alias("file_month")
-    ).select("*", valid.alias("__valid"), ts.alias("__ts"))
-    late = F.col("__valid") & F.col("__ts").isNotNull() & (F.col("__ts") < F.col("file_month").cast("timestamp_ntz"))
+        "file_name",
+        "line_no",
+        "line",
+        "landed_at",
+        F.regexp_extract("file_name", r"^landing/([^/]+)/", 1).alias("kind"),
+        file_month.alias("file_month"),
+    ).join(checked, ["file_name", "line_no"], "left")
+    valid = F.coalesce(F.col("__valid"), F.lit(False))
+    late = valid & F.col("__ts").isNotNull() & (F.col("__ts") < F.col("file_month").cast("timestamp_ntz"))
     return per_line.groupBy("file_name").agg(
         F.first("kind").alias("kind"),
         F.first("file_month").alias("file_month"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("__valid")).alias("valid_lines"),
-        F.count_if(~F.col("__valid")).alias("invalid_lines"),
+        F.count_if(valid).alias("valid_lines"),
+        F.count_if(~valid).alias("invalid_lines"),
         (F.count(F.lit(1)) - F.count_distinct("line")).alias("repeated_lines"),
         F.count_if(late).alias("late_lines"),
         F.min("landed_at").alias("first_landed"),
