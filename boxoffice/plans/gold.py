@@ -41,8 +41,8 @@ EXPORT_COLUMNS = (
 )
 
 
-def write_gold_by_category(enriched: DataFrame, table: str, path: str, files_per_partition: int = 1) -> bool:
-    """Create the by-category gold table unless it exists; one file per partition by default."""
+def write_gold_by_category(enriched: DataFrame, table: str, path: str, files_per_partition: int | None = None) -> bool:
+    """Create the by-category gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
         E.gold_by_category_rows(enriched),
         table,
@@ -54,8 +54,8 @@ def write_gold_by_category(enriched: DataFrame, table: str, path: str, files_per
     )
 
 
-def write_gold_by_date(enriched: DataFrame, table: str, path: str, files_per_partition: int = 1) -> bool:
-    """Create the by-date gold table unless it exists; one file per partition by default."""
+def write_gold_by_date(enriched: DataFrame, table: str, path: str, files_per_partition: int | None = None) -> bool:
+    """Create the by-date gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
         E.gold_by_date_rows(enriched),
         table,

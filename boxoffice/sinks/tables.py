@@ -47,9 +47,19 @@ def parquet_table(df: DataFrame, table: str, path: str, mode: str = "overwrite")
     df.write.format("parquet").mode(mode).option("compression", "snappy").option("path", path).saveAsTable(table)
 
 
-def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int) -> DataFrame:
-    """Repartition so each partition value is written by ``files_per_partition`` tasks."""
+def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None) -> DataFrame:
+    """Arrange rows so each partition value is written by few tasks.
+
+    ``None`` (the default) asks adaptive execution to rebalance on the
+    partition columns: a partition value below the advisory partition size
+    (64 MB unless configured) is written by one task into one file, and a
+    larger one, such as a category holding a third of all sales, is split
+    over several tasks instead of overloading one. A number forces that many
+    files per partition value.
+    """
     parts = [F.col(c) for c in partition_by]
+    if files_per_partition is None:
+        return df.hint("rebalance", *partition_by)
     if files_per_partition <= 1:
         return df.repartition(*parts)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
@@ -63,13 +73,14 @@ def create_table_if_absent(
     partition_by: Sequence[str],
     bucket_by: str | None = None,
     buckets: int = 1,
-    files_per_partition: int = 1,
+    files_per_partition: int | None = None,
 ) -> bool:
     """Materialise ``df`` as a partitioned Parquet table unless ``table`` already exists.
 
-    Returns whether it wrote. With ``files_per_partition=1`` each partition
-    value is written by one task into one file; raise it for partitions too
-    large for one task. ``bucket_by`` additionally buckets each partition.
+    Returns whether it wrote. By default each partition value small enough
+    for one task is written as one file and larger ones are split (see
+    :func:`_spread`); ``files_per_partition`` fixes the count instead.
+    ``bucket_by`` additionally buckets each partition.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
@@ -94,15 +105,15 @@ def partitioned_export(
 
     ``clean="partitions"`` clears only the partitions being rewritten;
     ``clean="all"`` clears the whole tree first. ``hidden`` columns serve the
-    order only and are not written. Rows are range-partitioned on the
-    partition columns and the order columns, so a large partition is split
-    over several tasks (several files, each ordered, in order of the ranges)
-    while small ones stay in one file.
+    order only and are not written. Rows are rebalanced on the partition
+    columns (no sampling pass over the input): a small partition is one
+    sorted file, a large one is split by adaptive execution into several
+    files, each sorted.
     """
     if clean not in ("partitions", "all"):
         raise ValueError(f"clean must be 'partitions' or 'all', not {clean!r}")
     keys = [F.col(c).asc_nulls_last() for c in (*partition_by, *order_by)]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
     if hidden:
         ordered = ordered.drop(*hidden)
     (
