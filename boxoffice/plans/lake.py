@@ -74,7 +74,7 @@ def ingest_bronze(spark: SparkSession, source_db: str, lake_db: str, root: str,
     out = []
     for n in names:
         src = spark.table(f"{source_db}.`{n}`")
-        avro_table(src, f"{lake_db}.raw_{n}", f"{root}/raw_{n}", mode="overwrite")
+        avro_table(src, f"{lake_db}.raw_{n}", f"{root}/raw_{n}")
         out.append((f"raw_{n}", src.count(), spark.table(f"{lake_db}.raw_{n}").count()))
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -92,7 +92,7 @@ def refine_silver(spark: SparkSession, source_db: str, lake_db: str, root: str,
             {n: read_bronze(spark, lake_db, source_db, n)},
             lambda fr, n=n: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
         )
-        parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}", f"{root}/refined_{n}", mode="overwrite")
+        parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}", f"{root}/refined_{n}")
         t = spark.table(f"{lake_db}.refined_{n}")
         out.append((f"refined_{n}", t.count(), len(t.columns)))
     return spark.createDataFrame(out, "table_name string, rows bigint, columns int")

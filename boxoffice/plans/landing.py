@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,7 +167,6 @@ FROM x GROUP BY file_name
 
 # ---------------------------------------------------------------- resumable file-by-file loads
 
-LEDGER_SCHEMA = "file_name string, step bigint"
 BATCH_TARGET_COLUMNS = ", ".join(
     [
         "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint",
@@ -193,7 +194,7 @@ def file_order(lines: DataFrame, prefix: str = "landing/sales/") -> list[str]:
 def finished_files(spark: SparkSession, ledger: str) -> set[str]:
     """Files recorded as applied in the ledger folder."""
     spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{ledger}/step=-1")
-    return {r[0] for r in spark.read.schema(f"{LEDGER_SCHEMA}").parquet(ledger).select("file_name").collect()}
+    return {r[0] for r in spark.read.schema("file_name string").parquet(ledger).select("file_name").collect()}
 
 
 def staged_from_files(valid: DataFrame, files: list[str]) -> DataFrame:
@@ -243,8 +244,9 @@ def apply_landing_files(
         chunk = pending[i : i + max(1, files_per_step)]
         upsert_table(table, staged_from_files(valid, chunk), ["salesid"])
         step = len(done) + i
-        spark.createDataFrame([(f, step) for f in chunk], LEDGER_SCHEMA).drop("step").write.mode("overwrite").parquet(
-            f"{ledger}/step={step}"
+        # a new folder per record: a step recorded twice (after a stop) only repeats names
+        spark.createDataFrame([(f,) for f in chunk], "file_name string").write.mode("errorifexists").parquet(
+            f"{ledger}/step={step}_{uuid.uuid4().hex[:8]}"
         )
         steps += 1
     return steps

@@ -8,6 +8,7 @@ on a cluster they are folders of the shared file system.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,17 +35,33 @@ def narrow_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
-def avro_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> None:
-    """Write unpartitioned Avro files at ``path`` and register them as ``table``.
+def _replace_table(df: DataFrame, table: str, path: str, fmt: str, options: dict) -> str:
+    """Write ``df`` into a new version folder under ``path`` and make ``table`` point at it.
 
-    ``overwrite`` replaces the table's own folder, so a rerun never doubles rows.
+    The previous version's table entry is dropped (its files stay: every
+    table here is external), so a rerun replaces the table's rows rather
+    than adding to them, and no earlier file is touched.
     """
-    widen_for_avro(df).write.format(AVRO).mode(mode).option("path", path).saveAsTable(table)
+    version = f"{path.rstrip('/')}/_v={uuid.uuid4().hex[:12]}"
+    w = df.write.format(fmt).mode("errorifexists").option("path", version)
+    for k, v in options.items():
+        w = w.option(k, v)
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    w.saveAsTable(table)
+    return version
+
+
+def avro_table(df: DataFrame, table: str, path: str) -> str:
+    """Write unpartitioned Avro files under ``path`` and register them as ``table``.
+
+    A rerun replaces the table with the new rows (never doubles them).
+    """
+    return _replace_table(widen_for_avro(df), table, path, AVRO, {})
 
 
-def parquet_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") -> None:
-    """Write unpartitioned Snappy Parquet at ``path`` and register it as ``table``."""
-    df.write.format("parquet").mode(mode).option("compression", "snappy").option("path", path).saveAsTable(table)
+def parquet_table(df: DataFrame, table: str, path: str) -> str:
+    """Write unpartitioned Snappy Parquet under ``path`` and register it as ``table``."""
+    return _replace_table(df, table, path, "parquet", {"compression": "snappy"})
 
 
 def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None) -> DataFrame:
@@ -167,8 +184,8 @@ def evolving_append(df: DataFrame, table: str) -> None:
 
 
 def save_csv_with_header(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as delimited text with a header at ``path``; return it read back."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Store ``df`` as delimited text with a header at ``path`` (which must be new); read it back."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
 
 

@@ -1,26 +1,24 @@
 """Structured Streaming over the landing lines: current sales, hourly and monthly totals.
 
-Two streaming queries read the same arriving landing files:
+Two streaming queries read the same arriving landing files, each writing
+through Spark's exactly-once file sink (a committed micro-batch is recorded
+in the sink's log; a replayed one is never recorded twice), with progress
+and state in its own checkpoint:
 
-- ``quarantine``: sales lines that break the schema, appended to a Parquet
-  folder by the exactly-once file sink.
-- ``current``: valid sales lines grouped per ``salesid`` into a custom
+- ``quarantine``: sales lines that break the schema, with the reason.
+- ``versions``: valid sales lines grouped per ``salesid`` into a custom
   stateful operator (``applyInPandasWithState``) whose state is the current
   version of the sale: the line that landed last, ties to the larger file
   name, then line number. When a newer version arrives the operator emits
-  the retracted old version (sign -1) and the new one (sign +1). The state
-  lives in the query's checkpoint, so a stopped query resumes where it left
-  off. ``foreachBatch`` then writes, per epoch:
-
-  * ``changes/epoch=N``: the new current versions;
-  * ``hourly/epoch=N`` and ``monthly/epoch=N``: signed deltas, so a
-    correction moves a sale out of its old hour and month instead of
-    counting it twice.
-
-Every epoch folder is overwritten as a whole, so replaying an epoch after a
-failure writes the same files again: nothing is lost or applied twice.
-Reading a result folds the epoch folders with an ordinary aggregation. No
-watermark is set: no line is ever dropped for arriving late.
+  the retracted old version (sign -1) and the new one (sign +1); an older
+  or repeated line emits nothing.
+
+The version log is the maintained result: the current sales are its latest
++1 versions, and the hourly and monthly totals are its signed rows folded by
+hour and by month, so a correction moves a sale out of its old hour instead
+of counting it twice. Folding is an ordinary partial aggregate. No
+watermark is set: no line is ever dropped for arriving late. A stopped job
+resumes from its checkpoints without losing or repeating a line.
 """
 
 from __future__ import annotations
@@ -42,11 +40,9 @@ STATE_COLUMNS = [*SALES_FIELDS, "file_name", "line_no", "landed_at"]
 def _paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
     return {
-        "checkpoint_current": f"{r}/_checkpoints/current",
+        "checkpoint_versions": f"{r}/_checkpoints/versions",
         "checkpoint_quarantine": f"{r}/_checkpoints/quarantine",
-        "changes": f"{r}/changes",
-        "hourly": f"{r}/hourly",
-        "monthly": f"{r}/monthly",
+        "versions": f"{r}/versions",
         "quarantine": f"{r}/quarantine",
     }
 
@@ -57,24 +53,11 @@ STATE_SCHEMA = (
     "file_name string, line_no bigint, landed_at timestamp_ntz"
 )
 VERSION_SCHEMA = STATE_SCHEMA + ", sign int"
-_DELTA_SCHEMA = (
-    "sales bigint, tickets bigint, amount decimal(28,2), amount_rows bigint, "
-    "commission decimal(18,2), commission_rows bigint"
-)
-_HOURLY_SCHEMA = f"eventid bigint, hour_start timestamp_ntz, {_DELTA_SCHEMA}"
-_MONTHLY_SCHEMA = f"month_start date, {_DELTA_SCHEMA}"
-
 
-def _init_folders(spark: SparkSession, root: str) -> None:
-    """An empty epoch -1 in every result folder, so results read before any data arrives."""
-    p = _paths(root)
-    for name, schema in (("changes", STATE_SCHEMA), ("hourly", _HOURLY_SCHEMA), ("monthly", _MONTHLY_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{p[name]}/epoch=-1")
 
-
-def _read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of all epoch folders under ``path``."""
-    return spark.read.schema(f"{schema}, epoch bigint").parquet(path)
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows committed by a file-sink query (the sink's log decides which files count)."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def _contribution(df: DataFrame, sign: int, keys: list) -> DataFrame:
@@ -132,43 +115,18 @@ def _current_version(key, batches, state):
     yield pd.DataFrame(out, columns=[*STATE_COLUMNS, "sign"])
 
 
-def _apply_batch(root: str):
-    p = _paths(root)
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        versions = batch.persist()
-        try:
-            signed = versions.where(F.col("sign") == -1)
-            new = versions.where(F.col("sign") == 1)
-            hour = F.date_trunc("hour", F.col("saletime")).cast("timestamp_ntz").alias("hour_start")
-            dated = F.col("saletime").isNotNull()
-            hourly = _contribution(signed.where(dated), -1, ["eventid", hour]).unionByName(
-                _contribution(new.where(dated), 1, ["eventid", hour])
-            )
-            ms = month_start("saletime").alias("month_start")
-            monthly = _contribution(signed, -1, [ms]).unionByName(_contribution(new, 1, [ms]))
-            for name, df in (("changes", new.drop("sign")), ("hourly", hourly), ("monthly", monthly)):
-                df.write.mode("overwrite").parquet(f"{p[name]}/epoch={epoch}")
-        finally:
-            versions.unpersist()
-
-    return apply
-
-
 def start(
     spark: SparkSession,
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the quarantine and current-state queries over landing files arriving in ``source``."""
+    """Start the quarantine and version queries over landing files arriving in ``source``."""
     p = _paths(root)
-    _init_folders(spark, root)
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
-    parsed = parsed_lines(lines, "sales")
+    parsed = parsed_lines(reader.parquet(source), "sales")
     quarantine = (
         parsed.where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "landed_at", "reason")
@@ -180,15 +138,16 @@ def start(
     )
     valid = parsed.where(F.col("reason").isNull()).select(*STATE_COLUMNS)
     state_schema = ", ".join(x for x in STATE_SCHEMA.split(", ") if not x.startswith("salesid "))
-    current = (
+    versions = (
         valid.groupBy("salesid")
         .applyInPandasWithState(_current_version, VERSION_SCHEMA, state_schema, "append", "NoTimeout")
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", p["checkpoint_current"])
-        .foreachBatch(_apply_batch(root))
+        .writeStream.format("parquet")
+        .option("path", p["versions"])
+        .option("checkpointLocation", p["checkpoint_versions"])
+        .outputMode("append")
         .start()
     )
-    return [quarantine, current]
+    return [quarantine, versions]
 
 
 def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
@@ -202,10 +161,23 @@ def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigge
             q.stop()
 
 
+def versions(spark: SparkSession, root: str) -> DataFrame:
+    """The committed version log: every change of a sale's current version, signed."""
+    p = _paths(root)
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(p["versions"])
+    return _read_log(spark, p["versions"], VERSION_SCHEMA)
+
+
 def current_sales(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every sale seen so far."""
-    changes = _read_epochs(spark, _paths(root)["changes"], STATE_SCHEMA).drop("epoch")
-    return latest_versions(changes).select(*STATE_COLUMNS)
+    added = versions(spark, root).where(F.col("sign") == 1).drop("sign")
+    return latest_versions(added).select(*STATE_COLUMNS)
+
+
+def _signed(log: DataFrame, keys: list) -> DataFrame:
+    return _contribution(log.where(F.col("sign") == -1), -1, keys).unionByName(
+        _contribution(log.where(F.col("sign") == 1), 1, keys)
+    )
 
 
 def _fold(deltas: DataFrame, keys: list[str]) -> DataFrame:
@@ -225,8 +197,9 @@ def _fold(deltas: DataFrame, keys: list[str]) -> DataFrame:
 
 def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per show and sale hour: current sales, tickets and amount."""
-    deltas = _read_epochs(spark, _paths(root)["hourly"], _HOURLY_SCHEMA)
-    return _fold(deltas, ["eventid", "hour_start"]).select(
+    log = versions(spark, root).where(F.col("saletime").isNotNull())
+    hour = F.date_trunc("hour", F.col("saletime")).cast("timestamp_ntz").alias("hour_start")
+    return _fold(_signed(log, ["eventid", hour]), ["eventid", "hour_start"]).select(
         "eventid",
         "hour_start",
         F.col("sales").cast("bigint").alias("sales"),
@@ -237,8 +210,8 @@ def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per sale month (null month for undated sales): sales, amount and commission."""
-    deltas = _read_epochs(spark, _paths(root)["monthly"], _MONTHLY_SCHEMA)
-    return _fold(deltas, ["month_start"]).select(
+    log = versions(spark, root)
+    return _fold(_signed(log, [month_start("saletime").alias("month_start")]), ["month_start"]).select(
         "month_start",
         F.col("sales").cast("bigint").alias("sales"),
         F.when(F.col("amount_rows") > 0, F.col("amount")).cast("decimal(28,2)").alias("sum_sales"),
@@ -248,6 +221,7 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Invalid sales lines seen so far, with the reason."""
-    return spark.read.schema("file_name string, line_no bigint, landed_at timestamp_ntz, reason string").parquet(
-        _paths(root)["quarantine"]
-    )
+    schema = "file_name string, line_no bigint, landed_at timestamp_ntz, reason string"
+    path = _paths(root)["quarantine"]
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return _read_log(spark, path, schema)

@@ -168,7 +168,7 @@ def test_warehouse_loads(spark, sf001):
         assert_same_bag(getattr(warehouse, name)(spark, sf001), sf001, getattr(warehouse, name.upper() + "_SQL"))
 
 
-def test_batch_resume_matches_reference(spark, sf001):
+def test_batch_resume_matches_sql(spark, sf001):
     assert_same_bag(landing.landing_batch_resume(spark, sf001), sf001, landing.LANDING_BATCH_RESUME_SQL)
 
 
