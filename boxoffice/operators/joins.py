@@ -108,3 +108,60 @@ def delete_using(target: DataFrame, staged: DataFrame, keys: Sequence[str] | str
     A null staged key deletes nothing, as in SQL.
     """
     return not_exists(target, staged, keys)
+
+
+def find_hot_keys(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> dict[str, dict]:
+    """Per column, the values holding more rows than two average shuffle partitions.
+
+    One pass over the named columns, aggregated partially on every task. A
+    hot value gets a split count proportional to its rows (its rows divided
+    by the average partition's rows). At most ``partitions / 2`` values per
+    column can qualify, so the result is bounded by the partition count.
+    """
+    spark = df.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("val")) for c in columns])).alias("x")
+    ).select("x.col", "x.val")
+    per_value = stacked.where(F.col("val").isNotNull()).groupBy("col", "val").agg(F.count(F.lit(1)).alias("n"))
+    totals = stacked.groupBy("col").agg(F.count(F.lit(1)).alias("total"))
+    hot = per_value.join(F.broadcast(totals), "col").where(F.col("n") * F.lit(p) > F.col("total") * 2)
+    out: dict[str, dict] = {c: {} for c in columns}
+    types = dict(df.dtypes)
+    for r in hot.select("col", "val", "n", "total").collect():
+        splits = max(2, -(-r["n"] * p // r["total"]))
+        value = int(r["val"]) if types[r["col"]] in ("bigint", "int", "smallint", "tinyint") else r["val"]
+        out[r["col"]][value] = int(splits)
+    return out
+
+
+def salted_lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: tuple[str, str],
+    columns: dict[str, Column | str],
+    hot: dict,
+) -> DataFrame:
+    """:func:`left_lookup` that spreads the fact rows of hot keys over several tasks.
+
+    ``hot`` maps key values to split counts (see :func:`find_hot_keys`). A
+    fact row of a hot key gets a salt in ``[0, splits)`` from a hash of the
+    row; the dimension rows of that key alone are replicated once per salt.
+    Other keys get salt 0 and join as usual. No key, however hot, lands
+    whole in one task, and only the hot keys' lookup rows grow.
+    """
+    if not hot:
+        return left_lookup(fact, dim, [on], columns)
+    f_key, d_key = on
+    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+    n_fact = F.coalesce(F.element_at(splits, F.col(f_key)), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), n_fact)
+    salted_fact = fact.withColumn("__salt", salt.cast("int"))
+    right = dim.select(
+        F.col(d_key).alias("__k"),
+        *[(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in columns.items()],
+    )
+    n_dim = F.coalesce(F.element_at(splits, F.col("__k")), F.lit(1))
+    right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), (n_dim - 1).cast("int"))))
+    cond = (salted_fact[f_key] == right["__k"]) & (salted_fact["__salt"] == right["__salt"])
+    return salted_fact.join(right, cond, "left").drop("__k", "__salt")

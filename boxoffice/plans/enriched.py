@@ -11,7 +11,9 @@ broadcast; the show name and the show's categories are combined into one
 show-level lookup first, so the large sales side is joined on ``eventid``
 only once. The growing lookups (listings, members, shows) are left to the
 planner, which broadcasts them when it measures them small and otherwise
-sort-merge joins with skewed partitions split.
+sort-merge joins them. Sales of hot sellers, buyers and shows (one show or
+broker may hold a third of all sales) are spread over many tasks by salted
+joins, so no task receives a hot key whole.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import commission_percent, full_name, sale_amount
-from boxoffice.operators.joins import broadcast_if_small, left_lookup
+from boxoffice.operators.joins import broadcast_if_small, find_hot_keys, left_lookup, salted_lookup
 
 # smallint keys bound the fixed lookups: at most this many distinct days or categories
 SMALLINT_KEYS = 65_536
@@ -78,17 +80,26 @@ def enriched_sales_from(
     calendar: DataFrame,
     categories: DataFrame,
     calendar_columns: tuple[str, ...] = ("caldate",),
+    split_hot_keys: bool = True,
 ) -> DataFrame:
-    """The enriched sales relation over the given tables."""
+    """The enriched sales relation over the given tables.
+
+    With ``split_hot_keys`` one light pass over the sales' seller, buyer and
+    show ids finds values holding more rows than two average shuffle
+    partitions (a festival show, a broker); their sales are spread over
+    several tasks by a salted join instead of landing in one.
+    """
+    hot = find_hot_keys(sales, ("sellerid", "buyerid", "eventid")) if split_hot_keys else {}
     out = left_lookup(sales, listings, "listid")
     names = members.select("userid", full_name().alias("__name"))
-    out = left_lookup(out, names, [("sellerid", "userid")], {"seller": "__name"})
-    out = left_lookup(out, names, [("buyerid", "userid")], {"buyer": "__name"})
-    out = left_lookup(
+    out = salted_lookup(out, names, ("sellerid", "userid"), {"seller": "__name"}, hot.get("sellerid"))
+    out = salted_lookup(out, names, ("buyerid", "userid"), {"buyer": "__name"}, hot.get("buyerid"))
+    out = salted_lookup(
         out,
         show_lookup(shows, categories),
-        "eventid",
+        ("eventid", "eventid"),
         {"eventname": "eventname", "catgroup": "catgroup", "catname": "catname"},
+        hot.get("eventid"),
     )
     out = left_lookup(
         out,

@@ -169,3 +169,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(nodes)
     assert max(abs(got[v] - r[v]) / r[v] for v in nodes) < 1e-6
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    from collections import Counter
+
+    from boxoffice.operators.joins import find_hot_keys, left_lookup, salted_lookup
+
+    # key 1 holds most rows; the lookup repeats key 1 and lacks key 3
+    fact = spark.createDataFrame([(i, 1 if i % 10 else (i % 4) + 1) for i in range(400)] + [(999, None)], "id int, k bigint")
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k bigint, v string")
+    hot = find_hot_keys(fact, ["k"], partitions=8)
+    assert list(hot["k"]) == [1] and hot["k"][1] >= 2
+    salted = salted_lookup(fact, dim, ("k", "k"), {"v": "v"}, hot["k"])
+    plain = left_lookup(fact, dim, "k", {"v": "v"})
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert salted.count() == 380 * 2 + 20 + 1
