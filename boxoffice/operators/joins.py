@@ -165,3 +165,15 @@ def salted_lookup(
     right = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), (n_dim - 1).cast("int"))))
     cond = (salted_fact[f_key] == right["__k"]) & (salted_fact["__salt"] == right["__salt"])
     return salted_fact.join(right, cond, "left").drop("__k", "__salt")
+
+
+def skew_safe_lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | tuple[str, str],
+    columns: dict[str, Column | str],
+) -> DataFrame:
+    """:func:`left_lookup` with the fact rows of hot keys spread by :func:`salted_lookup`."""
+    f_key, d_key = (on, on) if isinstance(on, str) else on
+    hot = find_hot_keys(fact, [f_key]).get(f_key)
+    return salted_lookup(fact, dim, (f_key, d_key), columns, hot)

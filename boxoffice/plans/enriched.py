@@ -206,8 +206,9 @@ def sale_party_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale, the seller's and buyer's full names from one member table in two roles."""
     sales = tables.load(spark, data_dir, "ticket_sales").select("salesid", "sellerid", "buyerid")
     names = tables.load(spark, data_dir, "members").select("userid", full_name().alias("__name"))
-    out = left_lookup(sales, names, [("sellerid", "userid")], {"seller": "__name"})
-    out = left_lookup(out, names, [("buyerid", "userid")], {"buyer": "__name"})
+    hot = find_hot_keys(sales, ("sellerid", "buyerid"))
+    out = salted_lookup(sales, names, ("sellerid", "userid"), {"seller": "__name"}, hot.get("sellerid"))
+    out = salted_lookup(out, names, ("buyerid", "userid"), {"buyer": "__name"}, hot.get("buyerid"))
     return out.select("salesid", "sellerid", "buyerid", "seller", "buyer")
 
 

@@ -37,17 +37,21 @@ def orphan_shows_without_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_counts(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
-    """One row: child rows, orphan rows, distinct orphan values and null rows of one reference."""
+    """One row: child rows, orphan rows, distinct orphan values and null rows of one reference.
+
+    The child is first counted per value, so a value held by a third of
+    all rows reaches the join with the parent's keys as a single row.
+    """
     keys = parent.select(F.col(parent_column).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    c = child.select(F.col(column).alias("__ck"))
-    joined = c.join(keys, c["__ck"] == keys["__pk"], "left")
+    per_value = child.groupBy(F.col(column).alias("__ck")).agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_value.join(keys, per_value["__ck"] == keys["__pk"], "left")
     orphan = F.col("__ck").isNotNull() & F.col("__pk").isNull()
     return joined.agg(
         F.lit(name).alias("reference"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("__ck"))).alias("orphan_keys"),
-        F.count_if(F.col("__ck").isNull()).alias("null_rows"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col("__ck").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("null_rows"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import month_start, sale_amount
-from boxoffice.operators.joins import broadcast_if_small, left_lookup, not_exists
+from boxoffice.operators.joins import broadcast_if_small, left_lookup, not_exists, skew_safe_lookup
 from boxoffice.operators.quantiles import lower_median
 from boxoffice.plans.enriched import SMALLINT_KEYS, event_category_lookup
 
@@ -107,14 +107,23 @@ def self_dealing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per buyer home state and sale year: sales, distinct buyers, amount."""
-    sales = _sales(spark, data_dir).where(F.col("saletime").isNotNull())
+    """Per buyer home state and sale year: sales, distinct buyers, amount.
+
+    Sales are first aggregated per buyer and year, so a buyer's many sales
+    reach the member lookup as one row (and keep their count and amount).
+    """
+    per_buyer = (
+        _sales(spark, data_dir)
+        .where(F.col("saletime").isNotNull())
+        .groupBy("buyerid", F.year("saletime").cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), _amount_sum().alias("amount"))
+    )
     members = tables.load(spark, data_dir, "members")
-    joined = left_lookup(sales, members, [("buyerid", "userid")], {"state": "state"})
-    return joined.groupBy("state", F.year("saletime").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("sales"),
+    joined = left_lookup(per_buyer, members, [("buyerid", "userid")], {"state": "state"})
+    return joined.groupBy("state", "year").agg(
+        F.sum("n").cast("bigint").alias("sales"),
         F.count_distinct("buyerid").alias("buyers"),
-        _amount_sum().alias("amount"),
+        F.sum("amount").cast(AMOUNT).alias("amount"),
     )
 
 
@@ -168,12 +177,22 @@ def top_shows_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sale month and category: amount and its share of the month."""
-    sales = _sales(spark, data_dir).where(F.col("saletime").isNotNull())
+    """Per sale month and category: amount and its share of the month.
+
+    Sales are aggregated per month and show before the category lookup, so
+    even the busiest show reaches the join as one row per month; a show with
+    several category rows multiplies its monthly amount, as it would each sale.
+    """
+    per_show = (
+        _sales(spark, data_dir)
+        .where(F.col("saletime").isNotNull())
+        .groupBy(month_start("saletime").alias("month_start"), "eventid")
+        .agg(_amount_sum().alias("amount"))
+    )
     lookup = event_category_lookup(tables.load(spark, data_dir, "shows"), tables.load(spark, data_dir, "categories"))
-    joined = left_lookup(sales, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
-    per = joined.groupBy(month_start("saletime").alias("month_start"), "catgroup", "catname").agg(
-        F.coalesce(_amount_sum(), F.lit(0).cast(AMOUNT)).alias("amount")
+    joined = left_lookup(per_show, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
+    per = joined.groupBy("month_start", "catgroup", "catname").agg(
+        F.coalesce(F.sum("amount").cast(AMOUNT), F.lit(0).cast(AMOUNT)).alias("amount")
     )
     month_total = F.sum("amount").over(Window.partitionBy("month_start"))
     return per.select(
@@ -258,7 +277,7 @@ def hours_to_sale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     lst = tables.load(spark, data_dir, "listings").where(F.col("listtime").isNotNull()).select("listid", "listtime")
     lookup = event_category_lookup(tables.load(spark, data_dir, "shows"), tables.load(spark, data_dir, "categories"))
     pairs = sales.join(lst, "listid", "inner")
-    pairs = left_lookup(pairs, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
+    pairs = skew_safe_lookup(pairs, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
     hours = (F.unix_micros(F.col("saletime").cast("timestamp")) - F.unix_micros(F.col("listtime").cast("timestamp"))) / F.lit(
         3_600_000_000.0
     )
@@ -345,13 +364,22 @@ def price_band(price="priceperticket"):
 
 
 def price_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings and tickets offered per price band and category group."""
+    """Listings and tickets offered per price band and category group.
+
+    Listings are counted per show and band first, so the lookup join sees
+    one row per show and band however many listings a show has.
+    """
     shows = tables.load(spark, data_dir, "shows")
     cats = tables.load(spark, data_dir, "categories")
     lookup = event_category_lookup(shows, cats).select("eventid", "catgroup").distinct()
-    lst = left_lookup(tables.load(spark, data_dir, "listings"), lookup, "eventid", {"catgroup": "catgroup"})
-    return lst.groupBy("catgroup", price_band().alias("band")).agg(
-        F.count(F.lit(1)).alias("listings"), F.sum("numtickets").cast("bigint").alias("tickets")
+    per_show = (
+        tables.load(spark, data_dir, "listings")
+        .groupBy("eventid", price_band().alias("band"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("numtickets").alias("t"))
+    )
+    joined = left_lookup(per_show, lookup, "eventid", {"catgroup": "catgroup"})
+    return joined.groupBy("catgroup", "band").agg(
+        F.sum("n").cast("bigint").alias("listings"), F.sum("t").cast("bigint").alias("tickets")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import month_start
-from boxoffice.operators.joins import left_lookup
+from boxoffice.operators.joins import skew_safe_lookup
 from boxoffice.operators.quantiles import approx_quantiles
 from boxoffice.plans.enriched import event_category_lookup
 
@@ -38,7 +38,7 @@ def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> Da
     """Approximate median and 90th percentile of listed ticket price per category."""
     lookup = event_category_lookup(tables.load(spark, data_dir, "shows"), tables.load(spark, data_dir, "categories"))
     listings = tables.load(spark, data_dir, "listings").where(F.col("priceperticket").isNotNull())
-    priced = left_lookup(listings, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
+    priced = skew_safe_lookup(listings, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
     q = approx_quantiles(priced, ["catgroup", "catname"], "priceperticket", [0.5, 0.9], QUANTILE_ACCURACY)
     return q.select(
         "catgroup",
