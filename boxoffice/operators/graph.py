@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.config import ensure_checkpoint_dir
+from boxoffice.operators.joins import find_hot_keys, skew_safe_lookup
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # a hub's edges are spread over several tasks (the minimum is looked up per salt)
     return (
-        both.join(mins, "u")
+        skew_safe_lookup(both, mins, "u", {"m": "m"})
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
         .where(F.col("u") != F.col("v"))
@@ -35,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     mins = oriented.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    j = oriented.join(mins, "u")
+    j = skew_safe_lookup(oriented, mins, "u", {"m": "m"})
     out = j.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         j.select("u", F.col("m").alias("v"))
     )
@@ -101,7 +103,17 @@ def pagerank(
     )
     e = e.groupBy("b", "s").agg(F.sum("w").alias("w"))
     out_w = e.groupBy("b").agg(F.sum("w").alias("w_out"))
-    p = e.join(out_w, "b").select("b", "s", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
+    p = e.join(out_w, "b").select("b", "s", (F.col("w") / F.col("w_out")).alias("p"))
+    # buyers with very many sellers: their edges carry a fixed salt, and their
+    # rank is replicated per salt in every iteration (found once: edges do not change)
+    hot = find_hot_keys(p, ["b"]).get("b") or {}
+    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))]) if hot else None
+    if hot:
+        salt = F.pmod(F.xxhash64("b", "s"), F.coalesce(F.element_at(splits, F.col("b")), F.lit(1)))
+        p = p.withColumn("__salt", salt.cast("int"))
+    else:
+        p = p.withColumn("__salt", F.lit(0))
+    p = p.checkpoint()
     nodes = e.select(F.col("b").alias("v")).unionByName(e.select(F.col("s").alias("v"))).distinct()
     has_out = out_w.select(F.col("b").alias("v"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
@@ -112,8 +124,14 @@ def pagerank(
     for i in range(1, max_iter + 1):
         # the rank held by nodes without out-edges: one number, spread evenly over all nodes
         dangling = ranks.join(dangling_nodes, "v").agg(F.sum("r")).first()[0] or 0.0
+        r_b = ranks.select(F.col("v").alias("b"), "r")
+        if hot:
+            n_b = F.coalesce(F.element_at(splits, F.col("b")), F.lit(1))
+            r_b = r_b.withColumn("__salt", F.explode(F.sequence(F.lit(0), (n_b - 1).cast("int"))))
+        else:
+            r_b = r_b.withColumn("__salt", F.lit(0))
         contrib = (
-            p.join(ranks.select(F.col("v").alias("b"), "r"), "b")
+            p.join(r_b, ["b", "__salt"])
             .groupBy("s")
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
             .withColumnRenamed("s", "v")
