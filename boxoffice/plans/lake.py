@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.config import fresh_database, fresh_location
+from boxoffice.parallel import run_all
 from boxoffice.plans import enriched as E
 from boxoffice.plans import gold as G
 from boxoffice.plans import reports as R
@@ -70,12 +71,17 @@ def select_frame(frames: dict[str, DataFrame], key: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES) -> DataFrame:
-    """Copy each source table to an Avro table ``raw_<name>``; report rows read and written."""
-    out = []
-    for n in names:
+    """Copy each source table to an Avro table ``raw_<name>``; report rows read and written.
+
+    The tables are copied by concurrent jobs.
+    """
+
+    def copy(n: str):
         src = spark.table(f"{source_db}.`{n}`")
         avro_table(src, f"{lake_db}.raw_{n}", f"{root}/raw_{n}")
-        out.append((f"raw_{n}", src.count(), spark.table(f"{lake_db}.raw_{n}").count()))
+        return (f"raw_{n}", src.count(), spark.table(f"{lake_db}.raw_{n}").count())
+
+    out = run_all([lambda n=n: copy(n) for n in names])
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -85,16 +91,21 @@ def read_bronze(spark: SparkSession, lake_db: str, source_db: str, name: str) ->
 
 
 def refine_silver(spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES) -> DataFrame:
-    """Convert each bronze table to a Parquet table ``refined_<name>``; report rows and columns."""
-    out = []
-    for n in names:
+    """Convert each bronze table to a Parquet table ``refined_<name>``; report rows and columns.
+
+    The tables are refined by concurrent jobs.
+    """
+
+    def refine(n: str):
         frames = transform_frames(
             {n: read_bronze(spark, lake_db, source_db, n)},
-            lambda fr, n=n: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
+            lambda fr: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
         )
         parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}", f"{root}/refined_{n}")
         t = spark.table(f"{lake_db}.refined_{n}")
-        out.append((f"refined_{n}", t.count(), len(t.columns)))
+        return (f"refined_{n}", t.count(), len(t.columns))
+
+    out = run_all([lambda n=n: refine(n) for n in names])
     return spark.createDataFrame(out, "table_name string, rows bigint, columns int")
 
 
@@ -123,8 +134,12 @@ def build_gold(spark: SparkSession, lake_db: str, root: str) -> tuple[str, str]:
     enriched = silver_enriched(spark, lake_db).checkpoint()
     by_cat = f"{lake_db}.agg_sales_by_category"
     by_date = f"{lake_db}.agg_sales_by_date"
-    G.write_gold_by_category(enriched, by_cat, f"{root}/agg_sales_by_category")
-    G.write_gold_by_date(enriched, by_date, f"{root}/agg_sales_by_date")
+    run_all(
+        [
+            lambda: G.write_gold_by_category(enriched, by_cat, f"{root}/agg_sales_by_category"),
+            lambda: G.write_gold_by_date(enriched, by_date, f"{root}/agg_sales_by_date"),
+        ]
+    )
     return by_cat, by_date
 
 
