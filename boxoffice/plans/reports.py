@@ -383,6 +383,71 @@ def price_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def venue_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows that sold more tickets than their venue has seats, with the overshoot.
+
+    Sales are summed per show first; each distinct (show, venue) pair of the
+    shows table is then compared with the venue's seats (venues with unknown
+    or zero seats are not judged).
+    """
+    per_show = _sales(spark, data_dir).groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("tickets"))
+    pairs = tables.load(spark, data_dir, "shows").select("eventid", "venueid").distinct()
+    venues = broadcast_if_small(
+        tables.load(spark, data_dir, "venues").select("venueid", "venuename", "venueseats"), SMALLINT_KEYS
+    )
+    return (
+        pairs.join(per_show, "eventid", "inner")
+        .join(venues, "venueid", "inner")
+        .where((F.col("venueseats") > 0) & (F.col("tickets") > F.col("venueseats")))
+        .select(
+            "eventid",
+            "venueid",
+            "venuename",
+            "venueseats",
+            "tickets",
+            (F.col("tickets") - F.col("venueseats")).cast("bigint").alias("overshoot"),
+        )
+    )
+
+
+LEAD_BANDS = ((0, "same week"), (1, "1 week"), (2, "2 weeks"), (3, "3 weeks"))
+
+
+def price_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, tickets and mean ticket price per category group and weeks before the show.
+
+    Lead time is the show's day minus the listing's day, in whole weeks
+    (``4+ weeks`` beyond three, ``after show`` when negative, ``unknown``
+    when the show is missing). Listings are aggregated per show and listing
+    day before the show lookup.
+    """
+    per_day = (
+        tables.load(spark, data_dir, "listings")
+        .groupBy("eventid", "dateid")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("numtickets").alias("t"),
+            F.sum("priceperticket").alias("p"),
+            F.count("priceperticket").alias("pn"),
+        )
+    )
+    shows = tables.load(spark, data_dir, "shows")
+    show_day = shows.groupBy("eventid").agg(F.min("dateid").alias("show_dateid"))
+    lookup = event_category_lookup(shows, tables.load(spark, data_dir, "categories")).select("eventid", "catgroup").distinct()
+    x = left_lookup(per_day, show_day, "eventid", {"show_dateid": "show_dateid"})
+    x = left_lookup(x, lookup, "eventid", {"catgroup": "catgroup"})
+    weeks = F.floor((F.col("show_dateid") - F.col("dateid")) / 7)
+    band = F.when(F.col("show_dateid").isNull(), F.lit("unknown")).when(weeks < 0, F.lit("after show"))
+    for w, label in LEAD_BANDS:
+        band = band.when(weeks == w, F.lit(label))
+    band = band.otherwise(F.lit("4+ weeks"))
+    return x.groupBy("catgroup", band.alias("lead_time")).agg(
+        F.sum("n").cast("bigint").alias("listings"),
+        F.sum("t").cast("bigint").alias("tickets"),
+        (F.sum("p").cast("double") / F.sum("pn")).alias("mean_price"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _AMT = "round(pricepaid * qtysold, 2)"
@@ -567,3 +632,27 @@ SELECT k.catgroup,
 FROM listings l LEFT JOIN lookup k ON l.eventid = k.eventid
 GROUP BY 1, 2
 """
+
+VENUE_CAPACITY_ALERTS_SQL = """
+WITH per_show AS (SELECT eventid, CAST(sum(qtysold) AS BIGINT) AS tickets FROM ticket_sales GROUP BY eventid),
+pairs AS (SELECT DISTINCT eventid, venueid FROM shows)
+SELECT p.eventid, p.venueid, v.venuename, v.venueseats, s.tickets, CAST(s.tickets - v.venueseats AS BIGINT) AS overshoot
+FROM pairs p JOIN per_show s ON p.eventid = s.eventid JOIN venues v ON p.venueid = v.venueid
+WHERE v.venueseats > 0 AND s.tickets > v.venueseats
+"""
+
+PRICE_BY_LEAD_TIME_SQL = """
+WITH sd AS (SELECT eventid, min(dateid) AS show_dateid FROM shows GROUP BY eventid),
+lookup AS (SELECT DISTINCT s.eventid, c.catgroup FROM shows s LEFT JOIN categories c ON s.catid = c.catid),
+x AS (
+  SELECT l.*, k.catgroup, sd.show_dateid, floor((sd.show_dateid - l.dateid) / 7) AS weeks
+  FROM listings l LEFT JOIN sd ON l.eventid = sd.eventid LEFT JOIN lookup k ON l.eventid = k.eventid
+)
+SELECT catgroup,
+       CASE WHEN show_dateid IS NULL THEN 'unknown' WHEN weeks < 0 THEN 'after show' WHEN weeks = 0 THEN 'same week'
+            WHEN weeks = 1 THEN '1 week' WHEN weeks = 2 THEN '2 weeks' WHEN weeks = 3 THEN '3 weeks'
+            ELSE '4+ weeks' END AS lead_time,
+       count(*) AS listings, CAST(sum(numtickets) AS BIGINT) AS tickets,
+       CAST(sum(priceperticket) AS DOUBLE) / count(priceperticket) AS mean_price
+FROM x GROUP BY 1, 2
+"""

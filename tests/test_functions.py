@@ -117,3 +117,19 @@ def test_parse_listing_lines(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     values, reason = parse_line(F.col("line"), LISTING_LAYOUT)
     assert [r.reason for r in df.select(reason.alias("reason")).collect()] == [None, "priceperticket"]
+
+
+def test_full_name_with_character_code(spark):
+    from boxoffice.functions import full_name_chr
+
+    df = spark.createDataFrame([("Ann", "Lee"), (None, "Lee")], "firstname string, lastname string")
+    assert [r[0] for r in df.select(full_name_chr()).collect()] == ["Ann Lee", None]
+
+
+def test_insert_select_appends_by_position(spark):
+    from boxoffice.operators.upsert import insert_select
+
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "a string, b int").select("b", "a")
+    out = insert_select(target, rows)
+    assert out.columns == ["k", "v"] and sorted(map(tuple, out.collect())) == [(1, "a"), (1, "x"), (2, "y")]

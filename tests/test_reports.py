@@ -34,6 +34,8 @@ CASES = [
     (reports, "show_daily_running_sales"),
     (reports, "seller_share_by_month"),
     (reports, "price_band_distribution"),
+    (reports, "venue_capacity_alerts"),
+    (reports, "price_by_lead_time"),
     (quality, "orphan_shows_without_venue"),
     (quality, "referential_integrity_report"),
     (quality, "repeated_key_report"),
