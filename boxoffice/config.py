@@ -11,6 +11,7 @@ folder, so that ``DataFrame.checkpoint`` works as well.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 
@@ -48,3 +49,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+    """Session settings for jobs reading about ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at one per ``partition_bytes`` of input (at
+    least three per core) and adaptive execution coalesces the small ones and
+    splits skewed ones; scans read up to twice that per task. Large streaming
+    state is kept in RocksDB. Apply them when building the session; the
+    library itself changes no session setting.
+    """
+    partitions = max(cores * 3, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

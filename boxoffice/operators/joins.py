@@ -110,13 +110,16 @@ def delete_using(target: DataFrame, staged: DataFrame, keys: Sequence[str] | str
     return not_exists(target, staged, keys)
 
 
-def find_hot_keys(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> dict[str, dict]:
-    """Per column, the values holding more rows than two average shuffle partitions.
+def find_hot_keys(
+    df: DataFrame, columns: Sequence[str], partitions: int | None = None, min_share: float = 0.001
+) -> dict[str, dict]:
+    """Per column, the values holding more rows than two average shuffle partitions
+    (and at least ``min_share`` of all rows).
 
     One pass over the named columns, aggregated partially on every task. A
     hot value gets a split count proportional to its rows (its rows divided
-    by the average partition's rows). At most ``partitions / 2`` values per
-    column can qualify, so the result is bounded by the partition count.
+    by the average partition's rows). At most ``1 / min_share`` values per
+    column can qualify, so what reaches the driver is bounded.
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -125,7 +128,9 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], partitions: int | None
     ).select("x.col", "x.val")
     per_value = stacked.where(F.col("val").isNotNull()).groupBy("col", "val").agg(F.count(F.lit(1)).alias("n"))
     totals = stacked.groupBy("col").agg(F.count(F.lit(1)).alias("total"))
-    hot = per_value.join(F.broadcast(totals), "col").where(F.col("n") * F.lit(p) > F.col("total") * 2)
+    hot = per_value.join(F.broadcast(totals), "col").where(
+        (F.col("n") * F.lit(p) > F.col("total") * 2) & (F.col("n") >= F.col("total") * F.lit(min_share))
+    )
     out: dict[str, dict] = {c: {} for c in columns}
     types = dict(df.dtypes)
     for r in hot.select("col", "val", "n", "total").collect():
