@@ -57,8 +57,9 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 *
     Shuffle partitions start at one per ``partition_bytes`` of input (at
     least three per core) and adaptive execution coalesces the small ones and
     splits skewed ones; scans read up to twice that per task. Large streaming
-    state is kept in RocksDB. Apply them when building the session; the
-    library itself changes no session setting.
+    state is kept in RocksDB. Apply them when building the session; apart from
+    naming a checkpoint folder when none is set, the library changes no
+    session setting.
     """
     partitions = max(cores * 3, math.ceil(input_bytes / partition_bytes))
     return {

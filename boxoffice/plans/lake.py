@@ -70,14 +70,17 @@ def select_frame(frames: dict[str, DataFrame], key: str) -> DataFrame:
     return frames[key]
 
 
-def ingest_bronze(spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES) -> DataFrame:
-    """Copy each source table to an Avro table ``raw_<name>``; report rows read and written.
+def ingest_bronze(
+    spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES, source_prefix: str = ""
+) -> DataFrame:
+    """Copy each source table (``source_db.<source_prefix><name>``) to an Avro table
+    ``raw_<name>``; report rows read and written.
 
     The tables are copied by concurrent jobs.
     """
 
     def copy(n: str):
-        src = spark.table(f"{source_db}.`{n}`")
+        src = spark.table(f"{source_db}.`{source_prefix}{n}`")
         avro_table(src, f"{lake_db}.raw_{n}", f"{root}/raw_{n}")
         return (f"raw_{n}", src.count(), spark.table(f"{lake_db}.raw_{n}").count())
 
@@ -85,12 +88,15 @@ def ingest_bronze(spark: SparkSession, source_db: str, lake_db: str, root: str,
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def read_bronze(spark: SparkSession, lake_db: str, source_db: str, name: str) -> DataFrame:
+def read_bronze(spark: SparkSession, lake_db: str, source_db: str, name: str, source_prefix: str = "") -> DataFrame:
     """A bronze table with its columns narrowed back to the source's types."""
-    return narrow_to(spark.table(f"{lake_db}.raw_{name}"), spark.table(f"{source_db}.`{name}`").schema)
+    source = spark.table(f"{source_db}.`{source_prefix}{name}`").schema
+    return narrow_to(spark.table(f"{lake_db}.raw_{name}"), source)
 
 
-def refine_silver(spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES) -> DataFrame:
+def refine_silver(
+    spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES, source_prefix: str = ""
+) -> DataFrame:
     """Convert each bronze table to a Parquet table ``refined_<name>``; report rows and columns.
 
     The tables are refined by concurrent jobs.
@@ -98,7 +104,7 @@ def refine_silver(spark: SparkSession, source_db: str, lake_db: str, root: str,
 
     def refine(n: str):
         frames = transform_frames(
-            {n: read_bronze(spark, lake_db, source_db, n)},
+            {n: read_bronze(spark, lake_db, source_db, n, source_prefix)},
             lambda fr: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
         )
         parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}", f"{root}/refined_{n}")
@@ -143,20 +149,47 @@ def build_gold(spark: SparkSession, lake_db: str, root: str) -> tuple[str, str]:
     return by_cat, by_date
 
 
+def _build(spark: SparkSession, lake_db: str, run_root: str) -> DataFrame:
+    """Bronze, silver and gold from the ``source_`` entries of ``lake_db``; the monthly report."""
+    ingest_bronze(spark, lake_db, lake_db, run_root, source_prefix="source_")
+    refine_silver(spark, lake_db, lake_db, run_root, source_prefix="source_")
+    by_cat, _ = build_gold(spark, lake_db, run_root)
+    return E.monthly_report(spark.table(by_cat))
+
+
+def _reset(spark: SparkSession, lake_db: str, root: str) -> str:
+    spark.sql(f"DROP DATABASE IF EXISTS {lake_db} CASCADE")
+    spark.sql(f"CREATE DATABASE {lake_db}")
+    return f"{root.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+
+
 def rebuild(spark: SparkSession, source_db: str, lake_db: str, root: str) -> DataFrame:
     """Reset the lake and run discovery, bronze, silver and gold; return the monthly report.
 
-    Each stage starts only after the previous one returned; any failure
-    raises and stops the rebuild.
+    Discovery registers the source tables of ``source_db`` in the lake
+    database, and bronze reads them through those entries. Each stage
+    starts only after the previous one returned; any failure raises and
+    stops the rebuild.
     """
-    spark.sql(f"DROP DATABASE IF EXISTS {lake_db} CASCADE")
-    spark.sql(f"CREATE DATABASE {lake_db}")
-    run_root = f"{root.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+    run_root = _reset(spark, lake_db, root)
     discover(spark, source_db, lake_db)
-    ingest_bronze(spark, source_db, lake_db, run_root)
-    refine_silver(spark, source_db, lake_db, run_root)
-    by_cat, _ = build_gold(spark, lake_db, run_root)
-    return E.monthly_report(spark.table(by_cat))
+    return _build(spark, lake_db, run_root)
+
+
+def rebuild_from_jdbc(
+    spark: SparkSession,
+    url: str,
+    lake_db: str,
+    root: str,
+    properties: dict | None = None,
+    listing_query: str | None = None,
+) -> DataFrame:
+    """:func:`rebuild` with the sources discovered in a relational database over JDBC."""
+    from boxoffice.sources.catalog import INFORMATION_SCHEMA_TABLES, discover_jdbc
+
+    run_root = _reset(spark, lake_db, root)
+    discover_jdbc(spark, url, lake_db, properties=properties, listing_query=listing_query or INFORMATION_SCHEMA_TABLES)
+    return _build(spark, lake_db, run_root)
 
 
 def run_report(spark: SparkSession, sql: str, output: str, args: dict | None = None) -> DataFrame:
