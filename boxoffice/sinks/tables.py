@@ -159,28 +159,45 @@ def register_parquet(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.createTable(table, path=path, source="parquet")
 
 
+def _table_info(spark: SparkSession, table: str) -> dict:
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
 def evolving_append(df: DataFrame, table: str) -> None:
-    """Append ``df`` to a Parquet table, first adding any columns the table lacks.
+    """Append ``df`` to a Parquet or Avro table, first adding any columns the table lacks.
 
     Existing files are left as they are; reading them gives null in the new
     columns. Columns are matched by name; the table's order is kept and new
-    columns go last.
+    columns go last. A Parquet table gets the columns through ``ALTER
+    TABLE``; an Avro table (which refuses that) gets the new files appended
+    to its folder and its catalog entry re-created with the wider schema.
     """
     spark = df.sparkSession
     current = spark.table(table).schema
     have = {f.name.lower() for f in current.fields}
     new = [f for f in df.schema.fields if f.name.lower() not in have]
-    if new:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-    target = spark.table(table).schema
+    info = _table_info(spark, table)
+    is_avro = "avro" in info.get("Provider", "").lower()
+    target = T.StructType([*current.fields, *[T.StructField(f.name, f.dataType, True) for f in new]])
     aligned = df.select(
         *[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target.fields
         ]
     )
-    aligned.write.insertInto(table)
+    if not is_avro:
+        if new:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        aligned.write.insertInto(table)
+        return
+    location = info["Location"]
+    widen_for_avro(aligned).write.format(AVRO).mode("append").save(location)
+    if new:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in widen_for_avro(aligned).schema.fields)
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING {AVRO} LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
 
 
 def save_csv_with_header(df: DataFrame, path: str) -> DataFrame:

@@ -187,3 +187,16 @@ def test_lake_rebuild_twice(spark, sf001):
     second = [tuple(r) for r in lake.rebuild(spark, src, lk, root).collect()]
     assert first == second
     assert_same_bag(spark.table(f"{lk}.agg_sales_by_category"), sf001, E.GOLD_BY_CATEGORY_SQL)
+
+
+def test_evolving_append_on_avro_table(spark):
+    from boxoffice.sinks.tables import avro_table
+
+    db = _db(spark, "evo")
+    t = f"{db}.raw_l"
+    old = spark.createDataFrame([(2, 7)], "listid bigint, n smallint")
+    avro_table(old, t, fresh_location(spark, "evo"))
+    evolving_append(spark.createDataFrame([(3, 8, Decimal("18.00"))], "listid bigint, n smallint, total decimal(8,2)"), t)
+    got = sorted(tuple(r) for r in spark.table(t).collect())
+    assert spark.table(t).columns == ["listid", "n", "total"]
+    assert got == [(2, 7, None), (3, 8, Decimal("18.00"))]
