@@ -203,6 +203,8 @@ def staged_from_files(valid: DataFrame, files: list[str]) -> DataFrame:
     ``valid`` holds the parsed valid sales lines with their ``file_name``.
     Within one step, a sale in several files keeps only the lines of the last of them.
     """
+    if len(files) == 1:
+        return valid.where(F.col("file_name") == files[0])
     rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
     ranked = valid.where(F.col("file_name").isin(files)).withColumn("__rk", F.element_at(rank, F.col("file_name")))
     last = ranked.groupBy("salesid").agg(F.max("__rk").alias("__rk"))
