@@ -117,13 +117,12 @@ def pagerank(
     nodes = e.select(F.col("b").alias("v")).unionByName(e.select(F.col("s").alias("v"))).distinct()
     has_out = out_w.select(F.col("b").alias("v"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
-    dangling_nodes = nodes.where(~F.col("has_out")).select("v")
     n = nodes.count()
-    ranks = nodes.select("v", F.lit(1.0 / n).alias("r"))
+    ranks = nodes.select("v", "has_out", F.lit(1.0 / n).alias("r"))
+    # the rank held by nodes without out-edges, spread evenly over all nodes
+    dangling = nodes.where(~F.col("has_out")).count() / n
     previous = None
     for i in range(1, max_iter + 1):
-        # the rank held by nodes without out-edges: one number, spread evenly over all nodes
-        dangling = ranks.join(dangling_nodes, "v").agg(F.sum("r")).first()[0] or 0.0
         r_b = ranks.select(F.col("v").alias("b"), "r")
         if hot:
             n_b = F.coalesce(F.element_at(splits, F.col("b")), F.lit(1))
@@ -137,18 +136,23 @@ def pagerank(
             .withColumnRenamed("s", "v")
         )
         base = (1 - damping) / n + damping * dangling / n
-        new = nodes.select("v").join(contrib, "v", "left").select(
-            "v", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
+        new = nodes.join(contrib, "v", "left").select(
+            "v", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")
         )
         new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        delta = (
+        # one action per iteration: the largest relative change and the next dangling rank
+        stats = (
             new.join(ranks.select("v", F.col("r").alias("old")), "v")
-            .agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")))
-            .first()[0]
+            .agg(
+                F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"),
+                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
+            )
+            .first()
         )
+        dangling = stats["dangling"]
         if previous is not None:
             previous.unpersist()
         previous, ranks = new, new
-        if delta is None or delta < tol:
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select(F.col("v").alias("node"), F.col("r").alias("rank"))
