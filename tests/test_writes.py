@@ -200,3 +200,47 @@ def test_evolving_append_on_avro_table(spark):
     got = sorted(tuple(r) for r in spark.table(t).collect())
     assert spark.table(t).columns == ["listid", "n", "total"]
     assert got == [(2, 7, None), (3, 8, Decimal("18.00"))]
+
+
+def _sub_bag(got_rows, all_rows):
+    from collections import Counter
+
+    from tests.oracle import normalized
+
+    got, pool = Counter(normalized(got_rows)), Counter(normalized(all_rows))
+    return all(pool[k] >= v for k, v in got.items())
+
+
+def test_capped_and_preview_reads_are_sub_bags(spark, sf001):
+    from tests.oracle import run_sql
+
+    by_date = run_sql(sf001, E.GOLD_BY_DATE_SQL)[1]
+    by_cat = run_sql(sf001, E.GOLD_BY_CATEGORY_SQL)[1]
+    concerts = [r for r in by_date if r[9] == "Concerts"]
+    opera = [r for r in by_cat if r[10] == "Shows" and r[11] == "Opera"]
+    cases = [
+        (G.concerts_preview(spark, sf001), concerts, 10),
+        (G.gold_scan_capped(spark, sf001), by_cat, 10_000),
+        (G.opera_partition_scan(spark, sf001), opera, 10_000),
+    ]
+    for df, pool, n in cases:
+        rows = [tuple(r) for r in df.collect()]
+        assert len(rows) == min(n, len(pool)) and _sub_bag(rows, pool)
+    cols = [tuple(r) for r in G.opera_partition_columns(spark, sf001).collect()]
+    assert len(cols) == min(10_000, len(opera)) and _sub_bag(cols, [(r[0], r[3], r[4]) for r in opera])
+
+
+def test_warehouse_incremental_rerun_and_failed_check(spark, sf001):
+    from boxoffice.operators.checks import CheckFailed
+
+    src = warehouse._sources(spark, sf001)
+    db, root = warehouse._fresh_warehouse(spark)
+    warehouse.initial_load(spark, src, db)
+    first = [tuple(r) for r in warehouse.incremental_load(spark, src, db).collect()]
+    sales_once = sorted(map(tuple, spark.table(f"{db}.sales").collect()), key=str)
+    second = [tuple(r) for r in warehouse.incremental_load(spark, src, db).collect()]
+    assert first == second
+    assert sorted(map(tuple, spark.table(f"{db}.sales").collect()), key=str) == sales_once
+    db2, _ = warehouse._fresh_warehouse(spark)
+    with pytest.raises(CheckFailed):
+        warehouse.initial_load(spark, src, db2, expected={"users": -1})
