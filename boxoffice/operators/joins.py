@@ -116,28 +116,29 @@ def find_hot_keys(
     """Per column, the values holding more rows than two average shuffle partitions
     (and at least ``min_share`` of all rows).
 
-    One pass over the named columns, aggregated partially on every task. A
-    hot value gets a split count proportional to its rows (its rows divided
-    by the average partition's rows). At most ``1 / min_share`` values per
-    column can qualify, so what reaches the driver is bounded.
+    One narrow pass per column (columns run as concurrent jobs), aggregated
+    partially on every task. A hot value gets a split count proportional to
+    its rows (its rows divided by the average partition's rows). At most
+    ``1 / min_share`` values per column can qualify, so what reaches the
+    driver is bounded.
     """
+    from boxoffice.parallel import run_all
+
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("val")) for c in columns])).alias("x")
-    ).select("x.col", "x.val")
-    per_value = stacked.where(F.col("val").isNotNull()).groupBy("col", "val").agg(F.count(F.lit(1)).alias("n"))
-    totals = stacked.groupBy("col").agg(F.count(F.lit(1)).alias("total"))
-    hot = per_value.join(F.broadcast(totals), "col").where(
-        (F.col("n") * F.lit(p) > F.col("total") * 2) & (F.col("n") >= F.col("total") * F.lit(min_share))
-    )
-    out: dict[str, dict] = {c: {} for c in columns}
-    types = dict(df.dtypes)
-    for r in hot.select("col", "val", "n", "total").collect():
-        splits = max(2, -(-r["n"] * p // r["total"]))
-        value = int(r["val"]) if types[r["col"]] in ("bigint", "int", "smallint", "tinyint") else r["val"]
-        out[r["col"]][value] = int(splits)
-    return out
+
+    def hot_values(c: str) -> dict:
+        per_value = df.groupBy(F.col(c).alias("val")).agg(F.count(F.lit(1)).alias("n"))
+        total = per_value.select(F.sum("n")).scalar()
+        hot = per_value.where(
+            F.col("val").isNotNull() & (F.col("n") * F.lit(p) > total * 2) & (F.col("n") >= total * F.lit(min_share))
+        )
+        rows = hot.select("val", "n", total.alias("total")).collect()
+        return {r["val"]: int(max(2, -(-r["n"] * p // r["total"]))) for r in rows}
+
+    # one narrow, partially aggregated pass per column, run concurrently
+    found = run_all([lambda c=c: hot_values(c) for c in columns])
+    return dict(zip(columns, found))
 
 
 def salted_lookup(
