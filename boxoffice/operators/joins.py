@@ -1,11 +1,16 @@
-"""Joins: star enrichment, role-playing lookups, orphan checks, key deletes.
-
-None of these forces a join algorithm. Catalyst and adaptive execution pick
-broadcast-hash or sort-merge from the sizes they see at run time, and
-adaptive skew handling splits a probe-side partition that a hot key (one
-show or one broker holding a large share of all sales) has overfilled. Only
-lookups whose size is fixed by the domain (categories, venues, days of the
-calendar span) are marked for broadcast, through :func:`broadcast_if_small`.
+"""Joins: lookups, hot-key salted lookups, orphan checks, key deletes.
+
+None of these forces a join algorithm on growing tables: Catalyst and
+adaptive execution pick broadcast-hash or sort-merge from the sizes they see
+at run time. Only lookups whose size is fixed by the domain (categories,
+venues, days of the calendar span) are marked for broadcast, through
+:func:`broadcast_if_small`, behind an explicit row bound.
+
+Hot keys (one show or one broker holding up to a third of all sales) are
+not left to adaptive skew handling alone: it only splits a partition when
+both join sides arrive through fresh shuffles, which is not the case when
+the lookup side is the output of an aggregate or join on the same key.
+:func:`find_hot_keys` and :func:`salted_lookup` split such keys explicitly.
 """
 
 from __future__ import annotations

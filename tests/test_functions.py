@@ -133,3 +133,16 @@ def test_insert_select_appends_by_position(spark):
     rows = spark.createDataFrame([("x", 1), ("y", 2)], "a string, b int").select("b", "a")
     out = insert_select(target, rows)
     assert out.columns == ["k", "v"] and sorted(map(tuple, out.collect())) == [(1, "a"), (1, "x"), (2, "y")]
+
+
+def test_landing_load_counts_per_file(spark, sf001):
+    from tests.oracle import run_sql
+
+    from boxoffice.plans.landing import SALES_FILE_LOAD_SQL
+    from boxoffice.sources.landing import load_counts
+
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    counts = {r.file_name: (r.valid_lines, r.quarantined_lines) for r in load_counts(lines, "sales").collect()}
+    valid = dict(run_sql(sf001, f"SELECT file_name, count(*) FROM ({SALES_FILE_LOAD_SQL}) GROUP BY 1")[1])
+    total = dict(run_sql(sf001, "SELECT file_name, count(*) FROM landing_lines WHERE starts_with(file_name, 'landing/sales/') GROUP BY 1")[1])
+    assert counts == {f: (valid.get(f, 0), n - valid.get(f, 0)) for f, n in total.items()}
