@@ -16,13 +16,18 @@ and state in its own checkpoint:
 The version log is the maintained result: the current sales are its latest
 +1 versions, and the hourly and monthly totals are its signed rows folded by
 hour and by month, so a correction moves a sale out of its old hour instead
-of counting it twice. Folding is an ordinary partial aggregate. No
-watermark is set: no line is ever dropped for arriving late. A stopped job
-resumes from its checkpoints without losing or repeating a line.
+of counting it twice. Folding is an ordinary partial aggregate, and
+:func:`compact` folds the committed log into a snapshot from time to time,
+so reads start from the newest snapshot and fold only the log rows after
+it: read cost follows recent changes, not the whole history. No watermark
+is set: no line is ever dropped for arriving late. A stopped job resumes
+from its checkpoints without losing or repeating a line.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +48,8 @@ def _paths(root: str) -> dict[str, str]:
         "checkpoint_versions": f"{r}/_checkpoints/versions",
         "checkpoint_quarantine": f"{r}/_checkpoints/quarantine",
         "versions": f"{r}/versions",
+        "snapshots": f"{r}/snapshots",
+        "snapshot_index": f"{r}/snapshot_index",
         "quarantine": f"{r}/quarantine",
     }
 
@@ -141,6 +148,8 @@ def start(
     versions = (
         valid.groupBy("salesid")
         .applyInPandasWithState(_current_version, VERSION_SCHEMA, state_schema, "append", "NoTimeout")
+        # the micro-batch's time (fixed per batch, also when a batch is replayed) orders the log
+        .withColumn("batch_time", F.current_timestamp())
         .writeStream.format("parquet")
         .option("path", p["versions"])
         .option("checkpointLocation", p["checkpoint_versions"])
@@ -161,17 +170,40 @@ def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigge
             q.stop()
 
 
+LOG_SCHEMA = VERSION_SCHEMA + ", batch_time timestamp"
+_FOLD_SCHEMA = (
+    "sales bigint, tickets bigint, amount decimal(28,2), amount_rows bigint, "
+    "commission decimal(18,2), commission_rows bigint"
+)
+_HOURLY_KEYS = "eventid bigint, hour_start timestamp_ntz"
+_MONTHLY_KEYS = "month_start date"
+
+
 def versions(spark: SparkSession, root: str) -> DataFrame:
     """The committed version log: every change of a sale's current version, signed."""
     p = _paths(root)
-    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(p["versions"])
-    return _read_log(spark, p["versions"], VERSION_SCHEMA)
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(p["versions"])
+    return _read_log(spark, p["versions"], LOG_SCHEMA)
 
 
-def current_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every sale seen so far."""
-    added = versions(spark, root).where(F.col("sign") == 1).drop("sign")
-    return latest_versions(added).select(*STATE_COLUMNS)
+def _latest_snapshot(spark: SparkSession, root: str):
+    """``(folder, upto)`` of the newest snapshot, or ``None``."""
+    p = _paths(root)
+    schema = "snapshot string, upto timestamp"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(p["snapshot_index"])
+    row = spark.read.schema(schema).parquet(p["snapshot_index"]).orderBy(F.col("upto").desc()).first()
+    return None if row is None else (f"{p['snapshots']}/{row['snapshot']}", row["upto"])
+
+
+def _state(spark: SparkSession, root: str, upto=None):
+    """The newest snapshot (or None) and the log rows after it (up to ``upto``, if given)."""
+    snap = _latest_snapshot(spark, root)
+    log = versions(spark, root)
+    if snap is not None:
+        log = log.where(F.col("batch_time") > F.lit(snap[1]))
+    if upto is not None:
+        log = log.where(F.col("batch_time") <= F.lit(upto))
+    return snap, log.drop("batch_time")
 
 
 def _signed(log: DataFrame, keys: list) -> DataFrame:
@@ -184,22 +216,74 @@ def _fold(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return (
         deltas.groupBy(*keys)
         .agg(
-            F.sum("sales").alias("sales"),
-            F.sum("tickets").alias("tickets"),
-            F.sum("amount").alias("amount"),
-            F.sum("amount_rows").alias("amount_rows"),
-            F.sum("commission").alias("commission"),
-            F.sum("commission_rows").alias("commission_rows"),
+            F.sum("sales").cast("bigint").alias("sales"),
+            F.sum("tickets").cast("bigint").alias("tickets"),
+            F.sum("amount").cast("decimal(28,2)").alias("amount"),
+            F.sum("amount_rows").cast("bigint").alias("amount_rows"),
+            F.sum("commission").cast("decimal(18,2)").alias("commission"),
+            F.sum("commission_rows").cast("bigint").alias("commission_rows"),
         )
         .where(F.col("sales") > 0)
     )
 
 
+def _current(spark: SparkSession, root: str, upto=None) -> DataFrame:
+    snap, log = _state(spark, root, upto)
+    added = log.where(F.col("sign") == 1).drop("sign")
+    if snap is not None:
+        added = spark.read.schema(STATE_SCHEMA).parquet(f"{snap[0]}/current").unionByName(added)
+    return latest_versions(added).select(*STATE_COLUMNS)
+
+
+def _hourly(spark: SparkSession, root: str, upto=None) -> DataFrame:
+    snap, log = _state(spark, root, upto)
+    hour = F.date_trunc("hour", F.col("saletime")).cast("timestamp_ntz").alias("hour_start")
+    deltas = _signed(log.where(F.col("saletime").isNotNull()), ["eventid", hour])
+    if snap is not None:
+        deltas = spark.read.schema(f"{_HOURLY_KEYS}, {_FOLD_SCHEMA}").parquet(f"{snap[0]}/hourly").unionByName(deltas)
+    return _fold(deltas, ["eventid", "hour_start"])
+
+
+def _monthly(spark: SparkSession, root: str, upto=None) -> DataFrame:
+    snap, log = _state(spark, root, upto)
+    deltas = _signed(log, [month_start("saletime").alias("month_start")])
+    if snap is not None:
+        deltas = spark.read.schema(f"{_MONTHLY_KEYS}, {_FOLD_SCHEMA}").parquet(f"{snap[0]}/monthly").unionByName(deltas)
+    return _fold(deltas, ["month_start"])
+
+
+def compact(spark: SparkSession, root: str) -> str | None:
+    """Fold the committed log into a new snapshot; later reads start from it.
+
+    The snapshot holds the current versions and the folded hourly and
+    monthly sums up to the newest committed micro-batch; it is recorded in
+    the snapshot index only after all three are written, so a failed
+    compaction is simply ignored. Log rows stay where they are; reads skip
+    the ones a snapshot covers (by micro-batch time, so Parquet statistics
+    let most files be skipped). Safe to run while the stream runs.
+    """
+    upto = versions(spark, root).agg(F.max("batch_time")).first()[0]
+    if upto is None:
+        return None
+    name = f"s={uuid.uuid4().hex[:12]}"
+    folder = f"{_paths(root)['snapshots']}/{name}"
+    _current(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/current")
+    _hourly(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/hourly")
+    _monthly(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/monthly")
+    spark.createDataFrame([(name, upto)], "snapshot string, upto timestamp").write.mode("append").parquet(
+        _paths(root)["snapshot_index"]
+    )
+    return folder
+
+
+def current_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every sale seen so far."""
+    return _current(spark, root)
+
+
 def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per show and sale hour: current sales, tickets and amount."""
-    log = versions(spark, root).where(F.col("saletime").isNotNull())
-    hour = F.date_trunc("hour", F.col("saletime")).cast("timestamp_ntz").alias("hour_start")
-    return _fold(_signed(log, ["eventid", hour]), ["eventid", "hour_start"]).select(
+    return _hourly(spark, root).select(
         "eventid",
         "hour_start",
         F.col("sales").cast("bigint").alias("sales"),
@@ -210,8 +294,7 @@ def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per sale month (null month for undated sales): sales, amount and commission."""
-    log = versions(spark, root)
-    return _fold(_signed(log, [month_start("saletime").alias("month_start")]), ["month_start"]).select(
+    return _monthly(spark, root).select(
         "month_start",
         F.col("sales").cast("bigint").alias("sales"),
         F.when(F.col("amount_rows") > 0, F.col("amount")).cast("decimal(28,2)").alias("sum_sales"),
