@@ -193,10 +193,20 @@ def rebuild_from_jdbc(
 
 
 def run_report(spark: SparkSession, sql: str, output: str, args: dict | None = None) -> DataFrame:
-    """Run report SQL with bound parameters; store it with a header at ``output``; return it read back."""
+    """Run report SQL with bound parameters; store it with a header at ``output``; return it read back.
+
+    Parameters are bound as typed values (``:name`` markers), never pasted
+    into the text.
+    """
     return save_csv_with_header(spark.sql(sql, args=args or {}), output)
 
 
+def run_report_file(spark: SparkSession, sql_path: str, output: str, args: dict | None = None) -> DataFrame:
+    """:func:`run_report` with the SQL text kept in a file (any file system Spark reads)."""
+    text = spark.read.text(sql_path, wholetext=True).first()[0]
+    return run_report(spark, text, output, args)
+
+
 def save_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace a named view and return its rows."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")

@@ -244,3 +244,18 @@ def test_warehouse_incremental_rerun_and_failed_check(spark, sf001):
     db2, _ = warehouse._fresh_warehouse(spark)
     with pytest.raises(CheckFailed):
         warehouse.initial_load(spark, src, db2, expected={"users": -1})
+
+
+def test_report_from_sql_file_with_bound_parameters(spark, sf001):
+    import tempfile
+
+    from tests.oracle import run_sql
+
+    db = _db(spark, "rep")
+    lake.register_sources(spark, sf001, db, ("ticket_sales", "calendar"))
+    sql_file = os.path.join(tempfile.mkdtemp(), "sales_per_year.sql")
+    with open(sql_file, "w") as f:
+        f.write(lake.SALES_PER_YEAR_QUERY.format(db=db))
+    out = lake.run_report_file(spark, sql_file, fresh_location(spark, "rep"), {"from_year": 2008, "to_year": 2008})
+    exp = run_sql(sf001, lake.REPORT_TO_LOCATION_SQL.replace("BETWEEN 2007 AND 2009", "BETWEEN 2008 AND 2008"))[1]
+    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in exp]
