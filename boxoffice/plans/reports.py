@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from boxoffice import tables
 from boxoffice.functions import month_start, sale_amount
 from boxoffice.operators.joins import broadcast_if_small, left_lookup, not_exists, skew_safe_lookup
+from boxoffice.operators.keys import join_null_safe
 from boxoffice.operators.quantiles import lower_median
 from boxoffice.plans.enriched import SMALLINT_KEYS, event_category_lookup
 
@@ -284,21 +285,11 @@ def hours_to_sale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     waits = pairs.select("catgroup", "catname", hours.alias("wait"))
     stats = waits.groupBy("catgroup", "catname").agg(F.count(F.lit(1)).alias("pairs"), F.avg("wait").alias("mean_hours"))
     med = lower_median(waits, ["catgroup", "catname"], "wait", "median_hours")
-    return _null_safe_join(stats, med, ["catgroup", "catname"]).select(
+    return join_null_safe(stats, med, ["catgroup", "catname"], "left").select(
         "catgroup", "catname", "pairs", "mean_hours", "median_hours"
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on keys where null equals null (group keys may be null)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
-
-
 def buyer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: purchases, tickets, spend, first and last purchase, active months."""
     return _sales(spark, data_dir).groupBy("buyerid").agg(
