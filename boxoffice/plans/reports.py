@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import month_start, sale_amount
-from boxoffice.operators.joins import broadcast_if_small, left_lookup, not_exists, skew_safe_lookup
+from boxoffice.operators.joins import broadcast_if_small, find_hot_keys, left_lookup, not_exists, salted_lookup
 from boxoffice.operators.keys import join_null_safe
 from boxoffice.operators.quantiles import lower_median
 from boxoffice.plans.enriched import SMALLINT_KEYS, event_category_lookup
@@ -277,8 +277,10 @@ def hours_to_sale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir).where(F.col("saletime").isNotNull()).select("listid", "eventid", "saletime")
     lst = tables.load(spark, data_dir, "listings").where(F.col("listtime").isNotNull()).select("listid", "listtime")
     lookup = event_category_lookup(tables.load(spark, data_dir, "shows"), tables.load(spark, data_dir, "categories"))
+    # hot shows are found on the sales scan itself, not on the joined pairs
+    hot = find_hot_keys(sales, ["eventid"])["eventid"]
     pairs = sales.join(lst, "listid", "inner")
-    pairs = skew_safe_lookup(pairs, lookup, "eventid", {"catgroup": "catgroup", "catname": "catname"})
+    pairs = salted_lookup(pairs, lookup, ("eventid", "eventid"), {"catgroup": "catgroup", "catname": "catname"}, hot)
     hours = (F.unix_micros(F.col("saletime").cast("timestamp")) - F.unix_micros(F.col("listtime").cast("timestamp"))) / F.lit(
         3_600_000_000.0
     )
