@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # three-letter upper-case month names, January first
 MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,8 +28,12 @@ def full_name_chr(first="firstname", last="lastname") -> Column:
 
 
 def timestamp_text(ts="saletime") -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text; null stays null."""
-    return F.date_format(_col(ts), TIMESTAMP_TEXT_FORMAT)
+    """A timestamp without time zone as ``yyyy-MM-dd HH:mm:ss`` text; null stays null.
+
+    Taken from the value's own text form (cut to whole seconds), so the
+    session time zone plays no part.
+    """
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
 def month_number(month="month") -> Column:

@@ -47,3 +47,20 @@ def since(ts, begin) -> Column:
 def month_start(ts="saletime") -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def epoch_seconds(ts) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a timestamp without time zone, as a double.
+
+    Built from the wall-clock fields, so it never passes through the
+    session's time zone (whose daylight-saving gaps would shift it).
+    """
+    t = _col(ts)
+    whole = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return whole.cast("double") + F.extract(F.lit("SECOND"), t).cast("double")
+
+
+def hour_start(ts) -> Column:
+    """A timestamp without time zone truncated to its hour, independent of the session time zone."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

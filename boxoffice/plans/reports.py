@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import month_start, sale_amount
+from boxoffice.functions.time import epoch_seconds
 from boxoffice.operators.joins import broadcast_if_small, find_hot_keys, left_lookup, not_exists, salted_lookup
 from boxoffice.operators.keys import join_null_safe
 from boxoffice.operators.quantiles import lower_median
@@ -281,9 +282,7 @@ def hours_to_sale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     hot = find_hot_keys(sales, ["eventid"])["eventid"]
     pairs = sales.join(lst, "listid", "inner")
     pairs = salted_lookup(pairs, lookup, ("eventid", "eventid"), {"catgroup": "catgroup", "catname": "catname"}, hot)
-    hours = (F.unix_micros(F.col("saletime").cast("timestamp")) - F.unix_micros(F.col("listtime").cast("timestamp"))) / F.lit(
-        3_600_000_000.0
-    )
+    hours = (epoch_seconds("saletime") - epoch_seconds("listtime")) / F.lit(3600.0)
     waits = pairs.select("catgroup", "catname", hours.alias("wait"))
     stats = waits.groupBy("catgroup", "catname").agg(F.count(F.lit(1)).alias("pairs"), F.avg("wait").alias("mean_hours"))
     med = lower_median(waits, ["catgroup", "catname"], "wait", "median_hours")

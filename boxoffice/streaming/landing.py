@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice.functions import month_start, sale_amount
+from boxoffice.functions.time import hour_start
 from boxoffice.functions.parsing import SALES_LAYOUT
 from boxoffice.plans.landing import latest_versions
 from boxoffice.sources.landing import parsed_lines
@@ -237,7 +238,7 @@ def _current(spark: SparkSession, root: str, upto=None) -> DataFrame:
 
 def _hourly(spark: SparkSession, root: str, upto=None) -> DataFrame:
     snap, log = _state(spark, root, upto)
-    hour = F.date_trunc("hour", F.col("saletime")).cast("timestamp_ntz").alias("hour_start")
+    hour = hour_start("saletime").alias("hour_start")
     deltas = _signed(log.where(F.col("saletime").isNotNull()), ["eventid", hour])
     if snap is not None:
         deltas = spark.read.schema(f"{_HOURLY_KEYS}, {_FOLD_SCHEMA}").parquet(f"{snap[0]}/hourly").unionByName(deltas)
