@@ -107,7 +107,8 @@ def pagerank(
     # buyers with very many sellers: their edges carry a fixed salt, and their
     # rank is replicated per salt in every iteration (found once: edges do not change)
     hot = find_hot_keys(p, ["b"]).get("b") or {}
-    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))]) if hot else None
+    key_type = p.schema["b"].dataType
+    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k).cast(key_type), F.lit(n))]) if hot else None
     if hot:
         salt = F.pmod(F.xxhash64("b", "s"), F.coalesce(F.element_at(splits, F.col("b")), F.lit(1)))
         p = p.withColumn("__salt", salt.cast("int"))

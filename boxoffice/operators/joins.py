@@ -164,7 +164,8 @@ def salted_lookup(
     if not hot:
         return left_lookup(fact, dim, [on], columns)
     f_key, d_key = on
-    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+    key_type = fact.schema[f_key].dataType
+    splits = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k).cast(key_type), F.lit(n))])
     n_fact = F.coalesce(F.element_at(splits, F.col(f_key)), F.lit(1))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), n_fact)
     salted_fact = fact.withColumn("__salt", salt.cast("int"))

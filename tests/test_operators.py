@@ -185,3 +185,16 @@ def test_salted_lookup_equals_plain_lookup(spark):
     plain = left_lookup(fact, dim, "k", {"v": "v"})
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
     assert salted.count() == 380 * 2 + 20 + 1
+
+
+def test_salted_lookup_with_large_ids(spark):
+    from collections import Counter
+
+    from boxoffice.operators.joins import left_lookup, salted_lookup
+
+    big = 5_000_000_000
+    fact = spark.createDataFrame([(i, big if i % 3 else 7) for i in range(60)], "id int, k bigint")
+    dim = spark.createDataFrame([(big, "x"), (7, "y")], "k bigint, v string")
+    salted = salted_lookup(fact, dim, ("k", "k"), {"v": "v"}, {big: 4, 7: 2})
+    plain = left_lookup(fact, dim, "k", {"v": "v"})
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
