@@ -48,3 +48,18 @@ def test_bucketed_warehouse_join_needs_no_shuffle(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_hot_show_and_broker_are_salted(spark, sf01):
+    from boxoffice import tables
+    from boxoffice.operators.joins import find_hot_keys
+
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        hot = find_hot_keys(tables.load(spark, sf01, "ticket_sales"), ("sellerid", "eventid"))
+        plan = _plan(enriched.monthly_sales(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # at 64 partitions the festival show and the broker each exceed two average partitions
+    assert 7 in hot["eventid"] and 42 in hot["sellerid"]
+    assert "__salt" in plan and "explode" in plan.lower()
