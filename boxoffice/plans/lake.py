@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
-from boxoffice.config import fresh_database, fresh_location
+from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_location
 from boxoffice.parallel import run_all
 from boxoffice.plans import enriched as E
 from boxoffice.plans import gold as G
@@ -35,7 +35,7 @@ from boxoffice.plans import reports as R
 from boxoffice.plans.silver import with_month_number, without_total
 from boxoffice.schema import SOURCE_TABLES
 from boxoffice.sinks.tables import avro_table, narrow_to, parquet_table, register_parquet, save_csv_with_header
-from boxoffice.sources.catalog import discover
+from boxoffice.sources.catalog import INFORMATION_SCHEMA_TABLES, discover, discover_jdbc
 from boxoffice.operators.checks import table_row_counts as _table_row_counts
 
 Transform = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
@@ -134,8 +134,6 @@ def build_gold(spark: SparkSession, lake_db: str, root: str) -> tuple[str, str]:
     The enriched relation feeds two writes, so it is checkpointed once into
     the shared checkpoint folder rather than joined twice.
     """
-    from boxoffice.config import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     enriched = silver_enriched(spark, lake_db).checkpoint()
     by_cat = f"{lake_db}.agg_sales_by_category"
@@ -185,8 +183,6 @@ def rebuild_from_jdbc(
     listing_query: str | None = None,
 ) -> DataFrame:
     """:func:`rebuild` with the sources discovered in a relational database over JDBC."""
-    from boxoffice.sources.catalog import INFORMATION_SCHEMA_TABLES, discover_jdbc
-
     run_root = _reset(spark, lake_db, root)
     discover_jdbc(spark, url, lake_db, properties=properties, listing_query=listing_query or INFORMATION_SCHEMA_TABLES)
     return _build(spark, lake_db, run_root)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
+from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_location
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
+from boxoffice.sinks.publish import create_empty_table, upsert_table
 from boxoffice.sources.landing import load_lines, parsed_lines
 
 SALES_FIELDS = [n for n, _ in SALES_LAYOUT]
@@ -228,10 +230,6 @@ def apply_landing_files(
     between publishing and recording is simply applied again, which yields
     the same table.
     """
-    from boxoffice.sinks.publish import upsert_table
-
-    from boxoffice.config import ensure_checkpoint_dir
-
     done = finished_files(spark, ledger)
     pending = [f for f in file_order(lines) if f not in done]
     if not pending:
@@ -256,8 +254,6 @@ def apply_landing_files(
 
 def landing_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sales files one by one, stopping halfway, then resume and rerun."""
-    from boxoffice.config import fresh_database, fresh_location
-    from boxoffice.sinks.publish import create_empty_table
 
     lines = _lines(spark, data_dir)
     db = fresh_database(spark, "landing")
