@@ -146,3 +146,13 @@ def test_landing_load_counts_per_file(spark, sf001):
     valid = dict(run_sql(sf001, f"SELECT file_name, count(*) FROM ({SALES_FILE_LOAD_SQL}) GROUP BY 1")[1])
     total = dict(run_sql(sf001, "SELECT file_name, count(*) FROM landing_lines WHERE starts_with(file_name, 'landing/sales/') GROUP BY 1")[1])
     assert counts == {f: (valid.get(f, 0), n - valid.get(f, 0)) for f, n in total.items()}
+
+
+def test_cluster_settings_scale_with_input():
+    from boxoffice.config import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, cores=8)
+    big = cluster_settings(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
