@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_location
+from boxoffice.functions import sale_amount
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
 from boxoffice.sinks.publish import create_empty_table, upsert_table
 from boxoffice.sources.landing import load_lines, parsed_lines
@@ -167,6 +168,36 @@ FROM x GROUP BY file_name
 """
 
 
+def reconcile(sales: DataFrame, current: DataFrame) -> DataFrame:
+    """Per sale month: how the landing files' current sales line up with the sales table.
+
+    Both sides are reduced to one row per ``salesid`` first (the table's
+    repeated rows are summed, the landing side is already one version per
+    sale), then full-outer-joined on ``salesid``. A sale is dated by the
+    landing version when present, else by the table's earliest time.
+    """
+    table = sales.groupBy("salesid").agg(
+        F.sum(sale_amount()).alias("t_amount"), F.min("saletime").alias("t_time"), F.count(F.lit(1)).alias("t_rows")
+    )
+    landed = current.select("salesid", sale_amount().alias("l_amount"), F.col("saletime").alias("l_time"), F.lit(1).alias("l_rows"))
+    j = table.join(landed, "salesid", "full")
+    both = F.col("t_rows").isNotNull() & F.col("l_rows").isNotNull()
+    month = F.trunc(F.to_date(F.coalesce("l_time", "t_time")), "month")
+    return j.groupBy(month.alias("month_start")).agg(
+        F.count_if(both).alias("matched"),
+        F.count_if(F.col("l_rows").isNull()).alias("table_only"),
+        F.count_if(F.col("t_rows").isNull()).alias("landing_only"),
+        F.count_if(both & ~F.col("t_amount").eqNullSafe(F.col("l_amount"))).alias("amount_mismatches"),
+        F.sum("t_amount").cast("decimal(28,2)").alias("table_amount"),
+        F.sum("l_amount").cast("decimal(28,2)").alias("landing_amount"),
+    )
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales table versus the current sales of the landing files, per sale month."""
+    return reconcile(tables.load(spark, data_dir, "ticket_sales"), current_sales(_lines(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- resumable file-by-file loads
 
 BATCH_TARGET_COLUMNS = ", ".join(
@@ -278,3 +309,24 @@ l AS (SELECT salesid, max(rk) AS rk FROM vv GROUP BY salesid)
 SELECT vv.salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid, commission, saletime, file_name
 FROM vv JOIN l ON vv.salesid = l.salesid AND vv.rk = l.rk
 """
+
+LANDING_RECONCILIATION_SQL = f"""
+WITH t AS (
+  SELECT salesid, sum(round(pricepaid * qtysold, 2)) AS t_amount, min(saletime) AS t_time, count(*) AS t_rows
+  FROM ticket_sales GROUP BY salesid
+), l AS (
+  SELECT salesid, round(pricepaid * qtysold, 2) AS l_amount, saletime AS l_time, 1 AS l_rows
+  FROM ({LANDING_SALES_LATEST_SQL})
+), j AS (
+  SELECT coalesce(t.salesid, l.salesid) AS salesid, t_amount, t_time, t_rows, l_amount, l_time, l_rows
+  FROM t FULL OUTER JOIN l ON t.salesid = l.salesid
+)
+SELECT CAST(date_trunc('month', coalesce(l_time, t_time)) AS DATE) AS month_start,
+       count(*) FILTER (WHERE t_rows IS NOT NULL AND l_rows IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE l_rows IS NULL) AS table_only,
+       count(*) FILTER (WHERE t_rows IS NULL) AS landing_only,
+       count(*) FILTER (WHERE t_rows IS NOT NULL AND l_rows IS NOT NULL AND t_amount IS DISTINCT FROM l_amount) AS amount_mismatches,
+       CAST(sum(t_amount) AS DECIMAL(28,2)) AS table_amount,
+       CAST(sum(l_amount) AS DECIMAL(28,2)) AS landing_amount
+FROM j GROUP BY 1
+"""

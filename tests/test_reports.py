@@ -46,6 +46,7 @@ CASES = [
     (landing, "listing_file_load"),
     (landing, "landing_sales_latest"),
     (landing, "landing_file_audit"),
+    (landing, "landing_reconciliation"),
     (sketches, "heavy_hitter_shows"),
 ]
 
