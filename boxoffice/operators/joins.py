@@ -25,6 +25,9 @@ from boxoffice.parallel import run_all
 # Lookups below this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# hot values found per (plan, column, partitions, share) in this process
+_HOT_CACHE: dict = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
     """Mark ``df`` for broadcast when its size has a stated bound under the limit.
@@ -131,6 +134,11 @@ def find_hot_keys(
     """
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the same plan and settings give the same answer within a session; a stale
+    # answer (files changed since) could only unbalance tasks, never change results
+    plan = df.semanticHash()
+    cached = {c: _HOT_CACHE.get((plan, c, p, min_share)) for c in columns}
+    missing = [c for c in columns if cached[c] is None]
 
     def hot_values(c: str) -> dict:
         per_value = df.groupBy(F.col(c).alias("val")).agg(F.count(F.lit(1)).alias("n"))
@@ -142,8 +150,11 @@ def find_hot_keys(
         return {r["val"]: int(max(2, -(-r["n"] * p // r["total"]))) for r in rows}
 
     # one narrow, partially aggregated pass per column, run concurrently
-    found = run_all([lambda c=c: hot_values(c) for c in columns])
-    return dict(zip(columns, found))
+    found = run_all([lambda c=c: hot_values(c) for c in missing])
+    for c, hot in zip(missing, found):
+        _HOT_CACHE[(plan, c, p, min_share)] = hot
+        cached[c] = hot
+    return cached
 
 
 def salted_lookup(
