@@ -6,7 +6,7 @@ costs one round) and only a convergence number brought to the driver.
 
 Connected components uses the alternating large-star / small-star rounds of
 Kiveris et al. (2014): each round points every node at the smallest id in
-its neighbourhood, so components contract to stars around their smallest
+its neighbourhood, so components shrink to stars around their smallest
 node within O(log^2 n) rounds, whatever the diameter. A hub with many
 neighbours is an ordinary key to the partial aggregates; its edges are
 spread by the join's skew handling, never collected in one place.

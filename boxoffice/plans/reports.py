@@ -380,7 +380,7 @@ def venue_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales are summed per show first; each distinct (show, venue) pair of the
     shows table is then compared with the venue's seats (venues with unknown
-    or zero seats are not judged).
+    or zero seats are not evaluated).
     """
     per_show = _sales(spark, data_dir).groupBy("eventid").agg(F.sum("qtysold").cast("bigint").alias("tickets"))
     pairs = tables.load(spark, data_dir, "shows").select("eventid", "venueid").distinct()
