@@ -440,6 +440,32 @@ def price_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ID_BLOCK = 1_000  # consecutive sale ids compared with each other
+LATE_AFTER_DAYS = 3  # how far before its neighbours a sale must lie to count as late
+
+
+def late_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month: sales recorded well before their neighbouring ids, and all sales.
+
+    Sale ids are grouped in blocks of consecutive ids; a sale is late when
+    its time lies more than three days before the lower median time of its
+    block (ids are issued in time order, so a much older time means the sale
+    arrived late). Medians are exact and computed per block by the
+    distributed order-statistics operator.
+    """
+    sales = _sales(spark, data_dir).where(F.col("saletime").isNotNull())
+    blocked = sales.select(
+        F.floor(F.col("salesid") / ID_BLOCK).alias("block"), "saletime", epoch_seconds("saletime").alias("t")
+    )
+    med = lower_median(blocked, ["block"], "t", "median_t")
+    late = F.col("t") < F.col("median_t") - LATE_AFTER_DAYS * 86400
+    return (
+        blocked.join(med, "block")
+        .groupBy(month_start("saletime").alias("month_start"))
+        .agg(F.count_if(late).alias("late_sales"), F.count(F.lit(1)).alias("sales"))
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _AMT = "round(pricepaid * qtysold, 2)"
@@ -648,3 +674,12 @@ SELECT catgroup,
        CAST(sum(priceperticket) AS DOUBLE) / count(priceperticket) AS mean_price
 FROM x GROUP BY 1, 2
 """
+
+LATE_SALES_BY_MONTH_SQL = """
+WITH b AS (
+  SELECT floor(salesid / 1000) AS block, saletime, epoch(saletime) AS t FROM ticket_sales WHERE saletime IS NOT NULL
+), m AS (SELECT block, quantile_disc(t, 0.5) AS median_t FROM b GROUP BY block)
+SELECT CAST(date_trunc('month', saletime) AS DATE) AS month_start,
+       count(*) FILTER (WHERE t < median_t - 3 * 86400) AS late_sales, count(*) AS sales
+FROM b JOIN m USING (block) GROUP BY 1
+"""

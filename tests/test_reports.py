@@ -36,6 +36,7 @@ CASES = [
     (reports, "price_band_distribution"),
     (reports, "venue_capacity_alerts"),
     (reports, "price_by_lead_time"),
+    (reports, "late_sales_by_month"),
     (quality, "orphan_shows_without_venue"),
     (quality, "referential_integrity_report"),
     (quality, "repeated_key_report"),
