@@ -440,7 +440,7 @@ def price_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ID_BLOCK = 1_000  # consecutive sale ids compared with each other
+ID_BLOCK = 20  # consecutive sale ids compared with each other
 LATE_AFTER_DAYS = 3  # how far before its neighbours a sale must lie to count as late
 
 
@@ -677,7 +677,7 @@ FROM x GROUP BY 1, 2
 
 LATE_SALES_BY_MONTH_SQL = """
 WITH b AS (
-  SELECT floor(salesid / 1000) AS block, saletime, epoch(saletime) AS t FROM ticket_sales WHERE saletime IS NOT NULL
+  SELECT floor(salesid / 20) AS block, saletime, epoch(saletime) AS t FROM ticket_sales WHERE saletime IS NOT NULL
 ), m AS (SELECT block, quantile_disc(t, 0.5) AS median_t FROM b GROUP BY block)
 SELECT CAST(date_trunc('month', saletime) AS DATE) AS month_start,
        count(*) FILTER (WHERE t < median_t - 3 * 86400) AS late_sales, count(*) AS sales
