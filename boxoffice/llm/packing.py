@@ -80,8 +80,8 @@ def pieces(docs: DataFrame, folder: str | None = None, room: int = ROOM) -> Data
     return read.mapInArrow(cut, "part int, doc_id long, piece long, start long, length long, ids_crc32 long, nth long")
 
 
-def _filler(left: np.ndarray, gap: int) -> tuple[int, ...]:
-    """Up to three lengths still ``left`` that fill the gap exactly; else the longest that fits; else none."""
+def _filler(left: np.ndarray, gap: int, most: int = 3) -> tuple[int, ...]:
+    """Up to ``most`` lengths still ``left`` that fill the gap exactly; else the longest that fits; else none."""
     if left[gap]:
         return (gap,)
     there = np.flatnonzero(left[:gap] > 0)
@@ -93,10 +93,10 @@ def _filler(left: np.ndarray, gap: int) -> tuple[int, ...]:
         fits = first[(counts[total - first] > 0) & ((2 * first != total) | (counts[first] > 1))]
         return (int(fits[-1]), total - int(fits[-1])) if len(fits) else ()
 
-    if two := pair(gap, left):
+    if most > 1 and (two := pair(gap, left)):
         return two
     for longest in there[::-1]:
-        if 3 * longest < gap:
+        if most < 3 or 3 * longest < gap:
             break
         counts = left.copy()
         counts[longest] -= 1
@@ -107,7 +107,16 @@ def _filler(left: np.ndarray, gap: int) -> tuple[int, ...]:
 
 
 def plan_sequences(counts: dict[int, int], room: int = ROOM) -> list[tuple[tuple[int, ...], int]]:
-    """``(lengths of a sequence's pieces, number of such sequences)`` for all pieces counted."""
+    """``(lengths of a sequence's pieces, number of such sequences)`` for all pieces counted.
+
+    Exact fits of two or three lengths may use up short pieces that long ones
+    need later, so the plan is also made without them, and the shortest wins.
+    """
+    plans = [_plan(counts, room, most) for most in (3, 2, 1)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: dict[int, int], room: int, most: int) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(room + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -117,7 +126,7 @@ def plan_sequences(counts: dict[int, int], room: int = ROOM) -> list[tuple[tuple
             pattern, free = [longest], left.copy()
             free[longest] -= 1
             while gap := room - sum(pattern):
-                if not (found := _filler(free, gap)):
+                if not (found := _filler(free, gap, most)):
                     break
                 pattern += found
                 for length in found:
