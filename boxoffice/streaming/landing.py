@@ -1,126 +1,79 @@
 """Structured Streaming over the landing lines: current sales, hourly and monthly totals.
 
-Two streaming queries read the same arriving landing files, each writing
-through Spark's exactly-once file sink (a committed micro-batch is recorded
-in the sink's log; a replayed one is never recorded twice), with progress
-and state in its own checkpoint:
-
-- ``quarantine``: sales lines that break the schema, with the reason.
-- ``versions``: valid sales lines grouped per ``salesid`` into a custom
-  stateful operator (``applyInPandasWithState``) whose state is the current
-  version of the sale: the line that landed last, ties to the larger file
-  name, then line number. When a newer version arrives the operator emits
-  the retracted old version (sign -1) and the new one (sign +1); an older
-  or repeated line emits nothing.
-
-The version log is the maintained result: the current sales are its latest
-+1 versions, and the hourly and monthly totals are its signed rows folded by
-hour and by month, so a correction moves a sale out of its old hour instead
-of counting it twice. Folding is an ordinary partial aggregate, and
-:func:`compact` folds the committed log into a snapshot from time to time,
-so reads start from the newest snapshot and fold only the log rows after
-it: read cost follows recent changes, not the whole history. No watermark
-is set: no line is ever dropped for arriving late. A stopped job resumes
-from its checkpoints without losing or repeating a line.
+Two streaming queries read the same arriving landing files, each with its
+progress in its own checkpoint:
+
+- ``quarantine``: sales lines that break the schema, with the reason, through
+  Spark's exactly-once file sink.
+- ``current``: each micro-batch of valid lines is reduced to the newest line
+  per sale and merged into the current-state table.
+
+The table is split by ranges of sale ids, and a micro-batch writes a new version
+of the ranges it touches, one file each, under its own batch number. Readers
+take the newest version of every range. Batch numbers come from the stream's
+checkpoint, not from a clock. Which line of a sale is the newest depends on
+the lines alone (landed last, ties to the larger file name, then line number), so
+a micro-batch that is replayed after a failure merges to the same rows. No
+watermark is set: no line is ever dropped for arriving late.
+
+Totals are partial aggregates over the current sales, so a corrected sale moves
+out of its old hour or month instead of counting twice. Old versions stay in
+place for a separate housekeeping step.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice.functions import month_start, sale_amount
-from boxoffice.functions.time import hour_start
 from boxoffice.functions.parsing import SALES_LAYOUT
+from boxoffice.functions.time import hour_start
 from boxoffice.plans.landing import latest_versions
 from boxoffice.sources.landing import parsed_lines
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz"
-SALES_FIELDS = [n for n, _ in SALES_LAYOUT]
-STATE_COLUMNS = [*SALES_FIELDS, "file_name", "line_no", "landed_at"]
-
-
-def _paths(root: str) -> dict[str, str]:
-    r = root.rstrip("/")
-    return {
-        "checkpoint_versions": f"{r}/_checkpoints/versions",
-        "checkpoint_quarantine": f"{r}/_checkpoints/quarantine",
-        "versions": f"{r}/versions",
-        "snapshots": f"{r}/snapshots",
-        "snapshot_index": f"{r}/snapshot_index",
-        "quarantine": f"{r}/quarantine",
-    }
-
-
+STATE_COLUMNS = [*(n for n, _ in SALES_LAYOUT), "file_name", "line_no", "landed_at"]
 STATE_SCHEMA = (
     "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint, "
     "qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz, "
-    "file_name string, line_no bigint, landed_at timestamp_ntz"
+    "file_name string, line_no bigint, landed_at timestamp_ntz, id_range bigint, batch bigint"
 )
-VERSION_SCHEMA = STATE_SCHEMA + ", sign int"
-
-
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows committed by a file-sink query (the sink's log decides which files count)."""
-    return spark.read.schema(schema).parquet(path)
+IDS_PER_RANGE = 5_000_000  # a range's file stays within a few hundred megabytes
 
 
-def _contribution(df: DataFrame, sign: int, keys: list) -> DataFrame:
-    amount = sale_amount()
-    return df.select(
-        *keys,
-        F.lit(sign).cast("bigint").alias("sales"),
-        (F.lit(sign) * F.col("qtysold")).cast("bigint").alias("tickets"),
-        (F.lit(sign) * F.coalesce(amount, F.lit(0))).cast("decimal(28,2)").alias("amount"),
-        (F.lit(sign) * amount.isNotNull().cast("bigint")).alias("amount_rows"),
-        (F.lit(sign) * F.coalesce(F.col("commission"), F.lit(0))).cast("decimal(18,2)").alias("commission"),
-        (F.lit(sign) * F.col("commission").isNotNull().cast("bigint")).alias("commission_rows"),
-    )
-
-
-_OTHERS = [c for c in STATE_COLUMNS if c != "salesid"]
-_ORDER = ("landed_at", "file_name", "line_no")
-
+def _paths(root: str) -> dict[str, str]:
+    r = root.rstrip("/")
+    return {n: f"{r}/{n}" for n in ("current", "quarantine", "_checkpoints/current", "_checkpoints/quarantine")}
 
-def _plain(v):
-    """A pandas cell as a plain Python value for the state store (NaT/NaN -> None)."""
-    import pandas as pd
 
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, str):
-        return v.item()
-    return v
+def _newest_ranges(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The current-state table: rows of each range's newest version, older than batch ``before`` if given."""
+    path = _paths(root)["current"]
+    spark.createDataFrame([], STATE_SCHEMA).write.mode("ignore").parquet(path)
+    table = spark.read.schema(STATE_SCHEMA).parquet(path)
+    if before is not None:
+        table = table.where(F.col("batch") < before)
+    newest = table.groupBy("id_range").agg(F.max("batch").alias("batch"))
+    return table.join(newest, ["id_range", "batch"])
 
 
-def _current_version(key, batches, state):
-    """Per sale: keep the newest version in state; emit (-old, +new) when it changes."""
-    import pandas as pd
+def _merge_into(root: str, ids_per_range: int) -> Callable[[DataFrame, int], None]:
+    """Merges one micro-batch of valid lines into the ranges it touches."""
 
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(list(_ORDER), kind="stable").iloc[-1]
-        row = {c: _plain(top[c]) for c in _OTHERS}
-        if best is None or tuple(row[c] for c in _ORDER) > tuple(best[c] for c in _ORDER):
-            best = row
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        old = dict(zip(_OTHERS, state.get))
-        if tuple(best[c] for c in _ORDER) <= tuple(old[c] for c in _ORDER):
+    def merge(lines: DataFrame, batch: int) -> None:
+        new = latest_versions(lines).withColumn("id_range", F.floor(F.col("salesid") / ids_per_range))
+        touched = [r["id_range"] for r in new.select("id_range").distinct().collect()]
+        if not touched:
             return
-        out.append({"salesid": key[0], **old, "sign": -1})
-    out.append({"salesid": key[0], **best, "sign": 1})
-    state.update(tuple(best[c] for c in _OTHERS))
-    yield pd.DataFrame(out, columns=[*STATE_COLUMNS, "sign"])
+        old = _newest_ranges(lines.sparkSession, root, batch).where(F.col("id_range").isin(touched)).drop("batch")
+        merged = latest_versions(old.unionByName(new)).withColumn("batch", F.lit(batch))
+        merged.repartition("id_range").write.mode("append").partitionBy("id_range", "batch").parquet(_paths(root)["current"])
+
+    return merge
 
 
 def start(
@@ -128,41 +81,27 @@ def start(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> list[StreamingQuery]:
-    """Start the quarantine and version queries over landing files arriving in ``source``."""
+    """Start both queries over landing files arriving in ``source``."""
     p = _paths(root)
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parsed = parsed_lines(reader.parquet(source), "sales")
-    quarantine = (
-        parsed.where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "landed_at", "reason")
-        .writeStream.format("parquet")
-        .option("path", p["quarantine"])
-        .option("checkpointLocation", p["checkpoint_quarantine"])
-        .outputMode("append")
-        .start()
-    )
+    invalid = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "reason")
     valid = parsed.where(F.col("reason").isNull()).select(*STATE_COLUMNS)
-    state_schema = ", ".join(x for x in STATE_SCHEMA.split(", ") if not x.startswith("salesid "))
-    versions = (
-        valid.groupBy("salesid")
-        .applyInPandasWithState(_current_version, VERSION_SCHEMA, state_schema, "append", "NoTimeout")
-        # the micro-batch's time (fixed per batch, also when a batch is replayed) orders the log
-        .withColumn("batch_time", F.current_timestamp())
-        .writeStream.format("parquet")
-        .option("path", p["versions"])
-        .option("checkpointLocation", p["checkpoint_versions"])
-        .outputMode("append")
-        .start()
-    )
-    return [quarantine, versions]
+    return [
+        invalid.writeStream.format("parquet").option("path", p["quarantine"])
+        .option("checkpointLocation", p["_checkpoints/quarantine"]).start(),
+        valid.writeStream.foreachBatch(_merge_into(root, ids_per_range))
+        .option("checkpointLocation", p["_checkpoints/current"]).start(),
+    ]
 
 
-def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, **options) -> None:
     """Process everything that has arrived in ``source``, then stop (resumes from the checkpoint)."""
-    queries = start(spark, source, root, max_files_per_trigger)
+    queries = start(spark, source, root, max_files_per_trigger, **options)
     try:
         for q in queries:
             q.processAllAvailable()
@@ -171,135 +110,28 @@ def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigge
             q.stop()
 
 
-LOG_SCHEMA = VERSION_SCHEMA + ", batch_time timestamp"
-_FOLD_SCHEMA = (
-    "sales bigint, tickets bigint, amount decimal(28,2), amount_rows bigint, "
-    "commission decimal(18,2), commission_rows bigint"
-)
-_HOURLY_KEYS = "eventid bigint, hour_start timestamp_ntz"
-_MONTHLY_KEYS = "month_start date"
-
-
-def versions(spark: SparkSession, root: str) -> DataFrame:
-    """The committed version log: every change of a sale's current version, signed."""
-    p = _paths(root)
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(p["versions"])
-    return _read_log(spark, p["versions"], LOG_SCHEMA)
-
-
-def _latest_snapshot(spark: SparkSession, root: str):
-    """``(folder, upto)`` of the newest snapshot, or ``None``."""
-    p = _paths(root)
-    schema = "snapshot string, upto timestamp"
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(p["snapshot_index"])
-    row = spark.read.schema(schema).parquet(p["snapshot_index"]).orderBy(F.col("upto").desc()).first()
-    return None if row is None else (f"{p['snapshots']}/{row['snapshot']}", row["upto"])
-
-
-def _state(spark: SparkSession, root: str, upto=None):
-    """The newest snapshot (or None) and the log rows after it (up to ``upto``, if given)."""
-    snap = _latest_snapshot(spark, root)
-    log = versions(spark, root)
-    if snap is not None:
-        log = log.where(F.col("batch_time") > F.lit(snap[1]))
-    if upto is not None:
-        log = log.where(F.col("batch_time") <= F.lit(upto))
-    return snap, log.drop("batch_time")
-
-
-def _signed(log: DataFrame, keys: list) -> DataFrame:
-    return _contribution(log.where(F.col("sign") == -1), -1, keys).unionByName(
-        _contribution(log.where(F.col("sign") == 1), 1, keys)
-    )
-
-
-def _fold(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        deltas.groupBy(*keys)
-        .agg(
-            F.sum("sales").cast("bigint").alias("sales"),
-            F.sum("tickets").cast("bigint").alias("tickets"),
-            F.sum("amount").cast("decimal(28,2)").alias("amount"),
-            F.sum("amount_rows").cast("bigint").alias("amount_rows"),
-            F.sum("commission").cast("decimal(18,2)").alias("commission"),
-            F.sum("commission_rows").cast("bigint").alias("commission_rows"),
-        )
-        .where(F.col("sales") > 0)
-    )
-
-
-def _current(spark: SparkSession, root: str, upto=None) -> DataFrame:
-    snap, log = _state(spark, root, upto)
-    added = log.where(F.col("sign") == 1).drop("sign")
-    if snap is not None:
-        added = spark.read.schema(STATE_SCHEMA).parquet(f"{snap[0]}/current").unionByName(added)
-    return latest_versions(added).select(*STATE_COLUMNS)
-
-
-def _hourly(spark: SparkSession, root: str, upto=None) -> DataFrame:
-    snap, log = _state(spark, root, upto)
-    hour = hour_start("saletime").alias("hour_start")
-    deltas = _signed(log.where(F.col("saletime").isNotNull()), ["eventid", hour])
-    if snap is not None:
-        deltas = spark.read.schema(f"{_HOURLY_KEYS}, {_FOLD_SCHEMA}").parquet(f"{snap[0]}/hourly").unionByName(deltas)
-    return _fold(deltas, ["eventid", "hour_start"])
-
-
-def _monthly(spark: SparkSession, root: str, upto=None) -> DataFrame:
-    snap, log = _state(spark, root, upto)
-    deltas = _signed(log, [month_start("saletime").alias("month_start")])
-    if snap is not None:
-        deltas = spark.read.schema(f"{_MONTHLY_KEYS}, {_FOLD_SCHEMA}").parquet(f"{snap[0]}/monthly").unionByName(deltas)
-    return _fold(deltas, ["month_start"])
-
-
-def compact(spark: SparkSession, root: str) -> str | None:
-    """Fold the committed log into a new snapshot; later reads start from it.
-
-    The snapshot holds the current versions and the folded hourly and
-    monthly sums up to the newest committed micro-batch; it is recorded in
-    the snapshot index only after all three are written, so a failed
-    compaction is simply ignored. Log rows stay where they are; reads skip
-    the ones a snapshot covers (by micro-batch time, so Parquet statistics
-    let most files be skipped). Safe to run while the stream runs.
-    """
-    upto = versions(spark, root).agg(F.max("batch_time")).first()[0]
-    if upto is None:
-        return None
-    name = f"s={uuid.uuid4().hex[:12]}"
-    folder = f"{_paths(root)['snapshots']}/{name}"
-    _current(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/current")
-    _hourly(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/hourly")
-    _monthly(spark, root, upto).write.mode("errorifexists").parquet(f"{folder}/monthly")
-    spark.createDataFrame([(name, upto)], "snapshot string, upto timestamp").write.mode("append").parquet(
-        _paths(root)["snapshot_index"]
-    )
-    return folder
-
-
 def current_sales(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every sale seen so far."""
-    return _current(spark, root)
+    # a replayed batch may have written the same rows twice
+    return latest_versions(_newest_ranges(spark, root).select(*STATE_COLUMNS))
 
 
 def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per show and sale hour: current sales, tickets and amount."""
-    return _hourly(spark, root).select(
-        "eventid",
-        "hour_start",
-        F.col("sales").cast("bigint").alias("sales"),
-        F.col("tickets").cast("bigint").alias("tickets"),
-        F.col("amount").cast("decimal(28,2)").alias("amount"),
+    dated = current_sales(spark, root).where(F.col("saletime").isNotNull())
+    return dated.groupBy("eventid", hour_start("saletime").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("qtysold").cast("bigint").alias("tickets"),
+        F.coalesce(F.sum(sale_amount()), F.lit(0)).cast("decimal(28,2)").alias("amount"),
     )
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per sale month (null month for undated sales): sales, amount and commission."""
-    return _monthly(spark, root).select(
-        "month_start",
-        F.col("sales").cast("bigint").alias("sales"),
-        F.when(F.col("amount_rows") > 0, F.col("amount")).cast("decimal(28,2)").alias("sum_sales"),
-        F.when(F.col("commission_rows") > 0, F.col("commission")).cast("decimal(18,2)").alias("sum_commission"),
+    return current_sales(spark, root).groupBy(month_start("saletime").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum(sale_amount()).cast("decimal(28,2)").alias("sum_sales"),
+        F.sum("commission").cast("decimal(18,2)").alias("sum_commission"),
     )
 
 
@@ -308,4 +140,4 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
     schema = "file_name string, line_no bigint, landed_at timestamp_ntz, reason string"
     path = _paths(root)["quarantine"]
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-    return _read_log(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
