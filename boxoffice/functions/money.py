@@ -22,11 +22,6 @@ def sale_amount(price="pricepaid", qty="qtysold") -> Column:
     return F.round(_col(price) * _col(qty), 2).cast(SALE_AMOUNT_TYPE)
 
 
-def rounded_amount(price="pricepaid", qty="qtysold") -> Column:
-    """Alias of :func:`sale_amount` for sums over sales."""
-    return sale_amount(price, qty)
-
-
 def commission_percent(commission="commission", price="pricepaid", qty="qtysold") -> Column:
     """Commission as a percentage of the sale amount, rounded once to two places.
 

@@ -156,4 +156,6 @@ def pagerank(
         previous, ranks = new, new
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     return ranks.select(F.col("v").alias("node"), F.col("r").alias("rank"))

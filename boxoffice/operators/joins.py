@@ -69,19 +69,6 @@ def left_lookup(
     return fact.join(right, cond, "left").drop(*tmp)
 
 
-def role_playing(
-    fact: DataFrame,
-    dim: DataFrame,
-    dim_key: str,
-    roles: dict[str, tuple[str, Column]],
-) -> DataFrame:
-    """Join one dimension once per role: ``roles = {out_name: (fact_fk, expr_over_dim)}``."""
-    out = fact
-    for name, (fk, expr) in roles.items():
-        out = left_lookup(out, dim, [(fk, dim_key)], {name: expr})
-    return out
-
-
 def not_in(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose key is ``NOT IN`` the parent's keys, with SQL null rules.
 

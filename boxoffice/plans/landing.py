@@ -11,8 +11,14 @@ from boxoffice import tables
 from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_location
 from boxoffice.functions import sale_amount
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
+from boxoffice.operators.checks import enforce, value_check
+from boxoffice.operators.conform import violation_reason
+from boxoffice.operators.joins import not_exists
+from boxoffice.schema import SPECS
 from boxoffice.sinks.publish import create_empty_table, upsert_table
-from boxoffice.sources.landing import load_lines, parsed_lines
+from boxoffice.sinks.tables import parquet_table
+from boxoffice.sources.delimited import read_boolean
+from boxoffice.sources.landing import load_files, load_lines, parsed_lines
 
 SALES_FIELDS = [n for n, _ in SALES_LAYOUT]
 LISTING_FIELDS = [n for n, _ in LISTING_LAYOUT]
@@ -23,21 +29,13 @@ def _lines(spark, data_dir) -> DataFrame:
 
 
 def sales_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales lines as typed sales rows with their file and line number."""
-    valid, _ = load_lines(_lines(spark, data_dir), "sales")
-    return valid
-
-
-def sales_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines that break the schema, with the reason."""
-    _, bad = load_lines(_lines(spark, data_dir), "sales")
-    return bad
+    """Load the sales files: valid lines as typed rows; invalid ones and counts per file are stored beside them."""
+    return load_files(_lines(spark, data_dir), "sales", fresh_location(spark, "sales_files"))["valid"]
 
 
 def listing_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid listing lines as typed listing rows with their file and line number."""
-    valid, _ = load_lines(_lines(spark, data_dir), "listing")
-    return valid
+    """Load the listing files like :func:`sales_file_load`."""
+    return load_files(_lines(spark, data_dir), "listing", fresh_location(spark, "listing_files"))["valid"]
 
 
 def latest_versions(valid: DataFrame, key: str = "salesid") -> DataFrame:
@@ -72,25 +70,16 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.regexp_extract("file_name", r"^landing/[^/]+/[0-9]{4}/([0-9]{2})/", 1).cast("int"),
         F.lit(1),
     )
-    extra = ("file_name", "line_no")
+    kept = ("file_name", "line_no", "line", "landed_at")
+    kind = F.regexp_extract("file_name", r"^landing/([^/]+)/", 1)
     # per line: whether it is valid for its kind, and its time (the last field of both layouts)
-    checked = (
-        parsed_lines(lines, "sales", extra)
-        .select(*extra, F.col("reason").isNull().alias("__valid"), F.col("saletime").alias("__ts"))
-        .unionByName(
-            parsed_lines(lines, "listing", extra).select(
-                *extra, F.col("reason").isNull().alias("__valid"), F.col("listtime").alias("__ts")
-            )
-        )
-    )
-    per_line = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        "landed_at",
-        F.regexp_extract("file_name", r"^landing/([^/]+)/", 1).alias("kind"),
-        file_month.alias("file_month"),
-    ).join(checked, ["file_name", "line_no"], "left")
+    times = {"sales": "saletime", "listing": "listtime"}
+    checked = [
+        parsed_lines(lines, k, kept).select(*kept, F.col("reason").isNull().alias("__valid"), F.col(t).alias("__ts"))
+        for k, t in times.items()
+    ]
+    others = lines.where(~kind.isin(*times)).select(*kept, F.lit(False), F.lit(None).cast("timestamp_ntz"))
+    per_line = checked[0].union(checked[1]).union(others).select("*", kind.alias("kind"), file_month.alias("file_month"))
     valid = F.coalesce(F.col("__valid"), F.lit(False))
     late = valid & F.col("__ts").isNotNull() & (F.col("__ts") < F.col("file_month").cast("timestamp_ntz"))
     return per_line.groupBy("file_name").agg(
@@ -171,12 +160,12 @@ FROM x GROUP BY file_name
 def reconcile(sales: DataFrame, current: DataFrame) -> DataFrame:
     """Per sale month: how the landing files' current sales line up with the sales table.
 
-    Both sides are reduced to one row per ``salesid`` first (the table's
-    repeated rows are summed, the landing side is already one version per
-    sale), then full-outer-joined on ``salesid``. A sale is dated by the
+    Both sides are reduced to one row per ``salesid`` first (exact repeats in
+    the table count once, its other rows of a sale are summed; the landing
+    side is already one version per sale), then full-outer-joined on ``salesid``. A sale is dated by the
     landing version when present, else by the table's earliest time.
     """
-    table = sales.groupBy("salesid").agg(
+    table = sales.distinct().groupBy("salesid").agg(
         F.sum(sale_amount()).alias("t_amount"), F.min("saletime").alias("t_time"), F.count(F.lit(1)).alias("t_rows")
     )
     landed = current.select("salesid", sale_amount().alias("l_amount"), F.col("saletime").alias("l_time"), F.lit(1).alias("l_rows"))
@@ -198,6 +187,88 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(tables.load(spark, data_dir, "ticket_sales"), current_sales(_lines(spark, data_dir)))
 
 
+# ---------------------------------------------------------------- member files
+
+
+def parsed_members(lines: DataFrame) -> DataFrame:
+    """Member lines with typed fields and ``reason``, the first rule a line breaks (null when valid).
+
+    Fields stand in table order, parted by ``|``; an empty one is null and text
+    stays as stored.
+    """
+    spec = SPECS["members"]
+    parts = lines.select("file_name", "line_no", F.split("line", r"\|", -1).alias("parts"))
+    texts = parts.select("file_name", "line_no", F.size("parts").alias("n"), *(
+        F.nullif(F.get("parts", F.lit(i)), F.lit("")).alias(f"t{i}") for i in range(len(spec.columns))))
+    values, reason = [], F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
+    for i, c in enumerate(spec.columns):
+        text = F.col(f"t{i}")
+        if c.type == "string":
+            value = text
+        elif c.type == "boolean":
+            value = read_boolean(text)
+        else:
+            value = F.when(text.rlike("^[0-9]+$"), text).try_cast(c.type)
+        values.append(value.alias(c.name))
+        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(c.name))
+    typed = texts.select("file_name", "line_no", *values, reason.alias("broken"))
+    return typed.withColumn("reason", F.coalesce("broken", violation_reason(spec))).drop("broken")
+
+
+def load_members(target: DataFrame, lines: DataFrame, location: str) -> dict[str, DataFrame]:
+    """Upsert all member files into ``target`` by ``userid``, as if one after the other by name.
+
+    A file's lines replace what the target holds of their members, so each
+    member ends with the lines of the last file that names it: one aggregate
+    and one join do what a load per file would. ``members`` is the new target;
+    every line is stored under ``location`` first, invalid ones with the reason.
+    """
+    names = SPECS["members"].names
+    parsed_members(lines).write.parquet(location)
+    stored = lines.sparkSession.read.parquet(location)
+    valid = stored.where(F.col("reason").isNull())
+    last = valid.groupBy("userid").agg(F.max("file_name").alias("file_name"))
+    newest = valid.join(last, ["userid", "file_name"]).select(*names)
+    members = not_exists(target, last, "userid").select(*names).unionByName(newest)
+    counts = stored.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
+    quarantined = stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return {"members": members, "quarantined": quarantined, "counts": counts}
+
+
+def member_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member table after loading all member files into a copy of it, its row count checked."""
+    target = tables.load(spark, data_dir, "members")
+    loaded = load_members(target, tables.load(spark, data_dir, "member_lines"), fresh_location(spark, "member_lines"))
+    db, table = fresh_database(spark, "member_files"), "members"
+    spark.sql(f"CREATE DATABASE {db}")
+    parquet_table(loaded["members"], f"{db}.{table}", fresh_location(spark, table))
+    result = spark.table(f"{db}.{table}")
+    enforce(value_check(table, result, loaded["members"].count()))
+    return result
+
+
+MEMBER_FILE_LOAD_SQL = """
+WITH p AS (
+  SELECT file_name, string_split(line, '|') AS f FROM member_lines
+), v AS (
+  SELECT file_name, TRY_CAST(f[1] AS BIGINT) AS userid, f FROM p
+  WHERE len(f) = 18 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND length(f[2]) <= 8 AND length(f[3]) <= 30 AND length(f[4]) <= 30 AND length(f[5]) <= 30
+    AND length(f[6]) <= 2 AND length(f[7]) <= 100 AND length(f[8]) <= 14
+    AND len(list_filter(f[9:18], lambda x: lower(x) NOT IN ('', 'true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0'))) = 0
+), n AS (
+  SELECT * FROM v QUALIFY file_name = max(file_name) OVER (PARTITION BY userid)
+)
+SELECT * FROM members WHERE userid IS NULL OR userid NOT IN (SELECT userid FROM n)
+UNION ALL
+SELECT userid, """ + ", ".join(f"nullif(f[{i}], '')" for i in range(2, 9)) + ", " + ", ".join(
+    f"CASE WHEN f[{i}] <> '' THEN lower(f[{i}]) IN ('true', 't', 'yes', 'y', '1') END" for i in range(9, 19)) + """
+FROM n
+"""
+
+
 # ---------------------------------------------------------------- resumable file-by-file loads
 
 BATCH_TARGET_COLUMNS = ", ".join(
@@ -313,7 +384,7 @@ FROM vv JOIN l ON vv.salesid = l.salesid AND vv.rk = l.rk
 LANDING_RECONCILIATION_SQL = f"""
 WITH t AS (
   SELECT salesid, sum(round(pricepaid * qtysold, 2)) AS t_amount, min(saletime) AS t_time, count(*) AS t_rows
-  FROM ticket_sales GROUP BY salesid
+  FROM (SELECT DISTINCT * FROM ticket_sales) GROUP BY salesid
 ), l AS (
   SELECT salesid, round(pricepaid * qtysold, 2) AS l_amount, saletime AS l_time, 1 AS l_rows
   FROM ({LANDING_SALES_LATEST_SQL})

@@ -38,16 +38,16 @@ def narrow_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 def _replace_table(df: DataFrame, table: str, path: str, fmt: str, options: dict) -> str:
     """Write ``df`` into a new version folder under ``path`` and make ``table`` point at it.
 
-    The previous version's table entry is dropped (its files stay: every
-    table here is external), so a rerun replaces the table's rows rather
-    than adding to them, and no earlier file is touched.
+    The rows are written in full before the previous table entry is dropped
+    (its files stay: every table here is external), so a rerun replaces the
+    table's rows rather than adding to them, and a failed one leaves the table
+    as it was.
     """
     version = f"{path.rstrip('/')}/_v={uuid.uuid4().hex[:12]}"
-    w = df.write.format(fmt).mode("errorifexists").option("path", version)
-    for k, v in options.items():
-        w = w.option(k, v)
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
-    w.saveAsTable(table)
+    df.write.format(fmt).mode("errorifexists").options(**options).save(version)
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=version, source=fmt, schema=df.schema)
     return version
 
 

@@ -12,7 +12,7 @@ table's spec (not-null keys, text lengths).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.operators.conform import ConformanceError, conform
@@ -21,10 +21,18 @@ from boxoffice.schema import TableSpec
 BAD_RECORD = "_corrupt_record"
 
 
+def read_boolean(text: Column) -> Column:
+    """The truth value that a field's text stands for, null for any other text."""
+    word = F.lower(text)
+    return F.when(word.isin("t", "true", "yes", "y", "1"), True).when(word.isin("f", "false", "no", "n", "0"), False)
+
+
 def read_delimited(spark: SparkSession, path: str, spec: TableSpec, sep: str = "|") -> DataFrame:
-    """Typed rows of the files at ``path`` plus ``_corrupt_record`` (the raw line when it did not parse).
+    """Typed rows of the files at ``path`` plus ``_corrupt_record`` (null when the line parsed).
 
-    Booleans are read as text and cast, so ``t``/``f`` and ``true``/``false`` both load.
+    Text stays as stored, blanks included. Booleans are read as text, so that
+    ``t``, ``true``, ``yes``, ``y`` and ``1`` (in any case) and their opposites
+    load; any other word makes the line malformed.
     """
     text_types = {c.name: ("string" if c.type == "boolean" else c.type) for c in spec.columns}
     ddl = ", ".join(f"`{n}` {t}" for n, t in text_types.items()) + f", {BAD_RECORD} string"
@@ -37,18 +45,14 @@ def read_delimited(spark: SparkSession, path: str, spec: TableSpec, sep: str = "
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", BAD_RECORD)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    cols = []
-    for c in spec.columns:
-        if c.type == "boolean":
-            v = F.lower(F.col(c.name))
-            cols.append(F.when(v.isin("t", "true", "1"), True).when(v.isin("f", "false", "0"), False).alias(c.name))
-        else:
-            cols.append(F.col(c.name))
-    return raw.select(*cols, F.col(BAD_RECORD))
+    flags = {c.name: read_boolean(F.col(c.name)) for c in spec.columns if c.type == "boolean"}
+    wrong = F.concat_ws(", ", *(F.when(F.col(n).isNotNull() & v.isNull(), n) for n, v in flags.items()))
+    bad = F.coalesce(F.col(BAD_RECORD), F.nullif(wrong, F.lit("")))
+    return raw.select(*(flags.get(c.name, F.col(c.name)).alias(c.name) for c in spec.columns), bad.alias(BAD_RECORD))
 
 
 def delimited_load(

@@ -33,9 +33,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_all(spark: SparkSession, data_dir: str, names=MARKETPLACE_TABLES) -> dict[str, DataFrame]:
     """Several tables by name."""
     return {n: load(spark, data_dir, n) for n in names}
-
-
-def register_views(spark: SparkSession, data_dir: str, names=MARKETPLACE_TABLES, prefix: str = "") -> None:
-    """Expose the tables as temporary views, for SQL-text reports."""
-    for n in names:
-        load(spark, data_dir, n).createOrReplaceTempView(prefix + n)

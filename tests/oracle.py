@@ -18,6 +18,8 @@ MARKETPLACE = (
     "listings",
     "ticket_sales",
     "landing_lines",
+    "member_lines",
+    "listing_endings",
 )
 
 

@@ -52,5 +52,14 @@ def test_staged_load_of_a_landing_file_into_the_warehouse(spark, sf001):
     warehouse.staged_load(spark, path, db, spec)
     loaded = spark.table(f"{db}.users")
     assert loaded.count() == len(rows)
-    trimmed = [tuple(x.strip() if isinstance(x, str) else x for x in r) for r in rows]
-    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(trimmed, key=str)
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_bad_booleans_are_rejected_and_blanks_kept(spark):
+    flags = "|".join(["Yes", "f"] * 5)
+    # made-up members; the second has a word that is no truth value
+    path = _write_gz([f"1|ann| Ann |B|C|NY|a@b.c|1|{flags}", f"2|bob|Bob|B|C|NY|a@b.c|1|{flags[:-1]}maybe"])
+    good, rejected = delimited_load(spark, path, SPECS["members"], mode="quarantine")
+    row = good.collect()
+    assert [(r.userid, r.firstname, r.likesports, r.liketheatre) for r in row] == [(1, " Ann ", True, False)]
+    assert [r.reason for r in rejected.collect()] == ["malformed"]

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from boxoffice.functions import commission_percent, full_name, month_number, sale_amount, timestamp_text
-from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT, parse_line
+from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT, parse_columns
 from boxoffice.functions.time import in_date_window, since
 
 
@@ -93,8 +93,7 @@ def test_parse_sales_lines(spark):
         "1|2|3|4|5|10|2|100.50|15.08|2008-02-01 10:00:00|extra",  # extra field
     ]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    values, reason = parse_line(F.col("line"), SALES_LAYOUT)
-    out = df.select(*values, reason.alias("reason")).collect()
+    out = parse_columns(df, SALES_LAYOUT).collect()
     assert [r.reason for r in out] == [
         None,
         None,
@@ -115,8 +114,7 @@ def test_parse_listing_lines(spark):
     # made-up listing lines for the test
     lines = ["7|8|9|10|4|25.00|100.00|2008-01-02 03:04:05", "7|8|9|10|4|n/a|100.00|2008-01-02 03:04:05"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    values, reason = parse_line(F.col("line"), LISTING_LAYOUT)
-    assert [r.reason for r in df.select(reason.alias("reason")).collect()] == [None, "priceperticket"]
+    assert [r.reason for r in parse_columns(df, LISTING_LAYOUT).collect()] == [None, "priceperticket"]
 
 
 def test_full_name_with_character_code(spark):
@@ -139,13 +137,16 @@ def test_landing_load_counts_per_file(spark, sf001):
     from tests.oracle import run_sql
 
     from boxoffice.plans.landing import SALES_FILE_LOAD_SQL
-    from boxoffice.sources.landing import load_counts
+    from boxoffice.config import fresh_location
+    from boxoffice.sources.landing import load_files
 
     lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
-    counts = {r.file_name: (r.valid_lines, r.quarantined_lines) for r in load_counts(lines, "sales").collect()}
+    loaded = load_files(lines, "sales", fresh_location(spark, "files"))
+    counts = {r.file_name: (r.valid_lines, r.quarantined_lines) for r in loaded["counts"].collect()}
     valid = dict(run_sql(sf001, f"SELECT file_name, count(*) FROM ({SALES_FILE_LOAD_SQL}) GROUP BY 1")[1])
     total = dict(run_sql(sf001, "SELECT file_name, count(*) FROM landing_lines WHERE starts_with(file_name, 'landing/sales/') GROUP BY 1")[1])
     assert counts == {f: (valid.get(f, 0), n - valid.get(f, 0)) for f, n in total.items()}
+    assert loaded["valid"].count() + loaded["quarantined"].count() == sum(total.values())
 
 
 def test_cluster_settings_scale_with_input():

@@ -259,3 +259,30 @@ def test_report_from_sql_file_with_bound_parameters(spark, sf001):
     out = lake.run_report_file(spark, sql_file, fresh_location(spark, "rep"), {"from_year": 2008, "to_year": 2008})
     exp = run_sql(sf001, lake.REPORT_TO_LOCATION_SQL.replace("BETWEEN 2007 AND 2009", "BETWEEN 2008 AND 2008"))[1]
     assert [tuple(r) for r in out.collect()] == [tuple(r) for r in exp]
+
+
+def test_failed_rerun_leaves_the_table(spark):
+    from boxoffice.sinks.tables import parquet_table
+
+    db, path = fresh_database(spark, "keep"), fresh_location(spark, "keep")
+    spark.sql(f"CREATE DATABASE {db}")
+    parquet_table(spark.range(3).withColumn("s", F.lit("x")), f"{db}.t", path)
+    with pytest.raises(Exception, match="broken"):
+        parquet_table(spark.range(5).select("id", F.raise_error(F.lit("broken")).alias("s")), f"{db}.t", path)
+    assert spark.table(f"{db}.t").count() == 3
+
+
+def test_warehouse_keeps_rejected_rows(spark, sf01):
+    from boxoffice.operators.conform import conform
+    from boxoffice.plans import warehouse
+    from boxoffice.schema import SPECS
+
+    db = fresh_database(spark, "rejects")
+    warehouse.create_tables(spark, db, fresh_location(spark, "rejects"))
+    members = spark.read.parquet(f"{sf01}/members.parquet")
+    members = members.unionByName(members.limit(2).withColumn("email", F.lit("x" * 101)))
+    good = warehouse.stage(members, SPECS["members"], db)
+    kept = spark.table(warehouse.rejects_table(db, SPECS["members"]))
+    assert kept.count() >= 2 and good.count() + kept.count() == members.count()
+    assert set(r.reason for r in kept.select("reason").collect()) == {"email"}
+    assert conform(kept.drop("reason"), SPECS["members"])[0].count() == 0
