@@ -32,7 +32,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 PLACE_BITS = 62
 BLOCKS = 1024  # of each source, to be dealt out
-FINE_BITS = 16  # a source's order is first summed up in this many bits' worth of stretches
+FINE_BITS = 12  # a source's order is first summed up in this many bits' worth of stretches
 
 
 def word_count(text: Column) -> Column:
