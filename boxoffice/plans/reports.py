@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxoffice import tables
+from boxoffice.config import ensure_checkpoint_dir
 from boxoffice.functions import month_start, sale_amount
 from boxoffice.functions.time import epoch_seconds
 from boxoffice.operators.joins import broadcast_if_small, find_hot_keys, left_lookup, not_exists, salted_lookup
@@ -157,7 +158,9 @@ def top_shows_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
         .agg(_amount_sum().alias("revenue"), F.sum("qtysold").cast("bigint").alias("tickets"))
         .where(F.col("revenue").isNotNull())
     )
-    top = per_show.orderBy(F.col("revenue").desc(), F.col("eventid").asc()).limit(k)
+    ensure_checkpoint_dir(spark)
+    # used twice below: kept, so that the sales are summed once
+    top = per_show.orderBy(F.col("revenue").desc(), F.col("eventid").asc()).limit(k).checkpoint()
     shows = tables.load(spark, data_dir, "shows")
     cats = tables.load(spark, data_dir, "categories")
     # one show row per event: smallest catid, then smallest name, nulls last
@@ -283,7 +286,9 @@ def hours_to_sale_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = sales.join(lst, "listid", "inner")
     pairs = salted_lookup(pairs, lookup, ("eventid", "eventid"), {"catgroup": "catgroup", "catname": "catname"}, hot)
     hours = (epoch_seconds("saletime") - epoch_seconds("listtime")) / F.lit(3600.0)
-    waits = pairs.select("catgroup", "catname", hours.alias("wait"))
+    ensure_checkpoint_dir(spark)
+    # the mean and the median both read the joined pairs: join once
+    waits = pairs.select("catgroup", "catname", hours.alias("wait")).checkpoint()
     stats = waits.groupBy("catgroup", "catname").agg(F.count(F.lit(1)).alias("pairs"), F.avg("wait").alias("mean_hours"))
     med = lower_median(waits, ["catgroup", "catname"], "wait", "median_hours")
     return join_null_safe(stats, med, ["catgroup", "catname"], "left").select(
@@ -450,22 +455,62 @@ def late_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Sale ids are grouped in blocks of consecutive ids; a sale is late when
     its time lies more than three days before the lower median time of its
     block (ids are issued in time order, so a much older time means the sale
-    arrived late). Medians are exact and computed per block by the
-    distributed order-statistics operator.
+    arrived late). A block holds few rows, so its exact median is taken in
+    one window, with a single shuffle of the sales.
     """
     sales = _sales(spark, data_dir).where(F.col("saletime").isNotNull())
     blocked = sales.select(
         F.floor(F.col("salesid") / ID_BLOCK).alias("block"), "saletime", epoch_seconds("saletime").alias("t")
     )
-    med = lower_median(blocked, ["block"], "t", "median_t")
+    times = F.array_sort(F.collect_list("t").over(Window.partitionBy("block")))
+    timed = blocked.withColumn("times", times).withColumn("median_t", F.element_at("times", F.ceil(F.size("times") / 2).cast("int")))
     late = F.col("t") < F.col("median_t") - LATE_AFTER_DAYS * 86400
     return (
-        blocked.join(med, "block")
-        .groupBy(month_start("saletime").alias("month_start"))
+        timed.groupBy(month_start("saletime").alias("month_start"))
         .agg(F.count_if(late).alias("late_sales"), F.count(F.lit(1)).alias("sales"))
     )
 
 
+def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase and number of months after it: how many of those buyers bought again."""
+    dated = _sales(spark, data_dir).where(F.col("saletime").isNotNull())
+    active = dated.select("buyerid", month_start("saletime").alias("month")).distinct()
+    # a buyer has one row per month of the span at most
+    first = F.min("month").over(Window.partitionBy("buyerid"))
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    cohorts = active.withColumn("cohort_month", first).groupBy(
+        "cohort_month", (months("month") - months("cohort_month")).alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("buyers"))
+    size = F.first("buyers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def _leading_row(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """Of rows sharing ``key``, the largest by ``order`` and then by all columns; nulls rank lowest."""
+    largest = F.max(F.struct(*order, F.struct(*df.columns).alias("row"))).alias("m")
+    return df.groupBy(F.col(key).alias("__key")).agg(largest).select("m.row.*")
+
+
+def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each listing ended: sold out, expired, withdrawn, or still open when the data was cut."""
+    listings = _leading_row(tables.load(spark, data_dir, "listings"), "listid", "numtickets", "listtime")
+    sales = _leading_row(_sales(spark, data_dir), "salesid", "qtysold", "saletime")
+    sold = sales.groupBy("listid").agg(F.sum("qtysold").alias("sold"), F.max("saletime").alias("last_sale"))
+    endings = tables.load(spark, data_dir, "listing_endings").groupBy("listid").agg(
+        F.max(F.struct("endtime", "reason")).alias("ending"))
+    joined = listings.join(sold, "listid", "left").join(endings, "listid", "left")
+    amount = F.coalesce("sold", F.lit(0)).cast("bigint")
+    gone = amount >= F.col("numtickets")
+    ended = F.when(F.col("ending").isNotNull(), F.coalesce("ending.reason", F.lit("ended"))).otherwise("open")
+    return joined.select(
+        "listid", F.col("numtickets").alias("offered"), amount.alias("sold"),
+        F.when(gone, "sold_out").otherwise(ended).alias("outcome"),
+        F.when(gone, F.col("last_sale")).otherwise(F.col("ending.endtime")).alias("ended_at"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _AMT = "round(pricepaid * qtysold, 2)"
@@ -683,3 +728,31 @@ SELECT CAST(date_trunc('month', saletime) AS DATE) AS month_start,
        count(*) FILTER (WHERE t < median_t - 3 * 86400) AS late_sales, count(*) AS sales
 FROM b JOIN m USING (block) GROUP BY 1
 """
+
+BUYER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT buyerid, date_trunc('month', saletime) AS m FROM ticket_sales WHERE saletime IS NOT NULL),
+f AS (SELECT buyerid, min(m) AS c FROM a GROUP BY 1), n AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT CAST(f.c AS DATE) AS cohort_month, CAST(date_diff('month', f.c, m) AS INTEGER) AS months_since,
+       cohort_size, count(*) AS buyers, count(*) / cohort_size AS retention
+FROM a JOIN f ON a.buyerid IS NOT DISTINCT FROM f.buyerid JOIN n ON n.c = f.c GROUP BY f.c, m, cohort_size
+"""
+
+LISTING_OUTCOMES_SQL = """
+WITH l AS (
+  SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY listid ORDER BY numtickets DESC NULLS LAST,
+    listtime DESC NULLS LAST, sellerid DESC NULLS LAST, eventid DESC NULLS LAST, dateid DESC NULLS LAST) = 1
+), s AS (
+  SELECT * FROM ticket_sales QUALIFY row_number() OVER (PARTITION BY salesid ORDER BY qtysold DESC NULLS LAST,
+    saletime DESC NULLS LAST, listid DESC NULLS LAST) = 1
+), t AS (
+  SELECT listid, sum(qtysold) AS sold, max(saletime) AS last_sale FROM s GROUP BY 1
+), e AS (
+  SELECT * FROM listing_endings QUALIFY row_number() OVER (
+    PARTITION BY listid ORDER BY endtime DESC NULLS LAST, reason DESC NULLS LAST) = 1
+)
+SELECT l.listid, numtickets AS offered, CAST(coalesce(sold, 0) AS BIGINT) AS sold,
+       CASE WHEN coalesce(sold, 0) >= numtickets THEN 'sold_out' WHEN e.listid IS NULL THEN 'open'
+            ELSE coalesce(reason, 'ended') END AS outcome,
+       CASE WHEN coalesce(sold, 0) >= numtickets THEN last_sale ELSE endtime END AS ended_at
+FROM l LEFT JOIN t ON l.listid = t.listid LEFT JOIN e ON l.listid = e.listid
+"""
