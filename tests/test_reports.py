@@ -24,6 +24,9 @@ CASES = [
     (reports, "buyer_state_revenue"),
     (reports, "seller_monthly_revenue"),
     (reports, "top_shows_by_revenue"),
+    (reports, "buyer_retention_cohorts"),
+    (reports, "listing_outcomes"),
+    (landing, "member_file_load"),
     (reports, "category_monthly_share"),
     (reports, "venue_sales_summary"),
     (reports, "listing_sell_through"),
