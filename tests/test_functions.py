@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from boxoffice.functions import commission_percent, full_name, month_number, sale_amount, timestamp_text
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT, parse_columns
