@@ -32,6 +32,8 @@ from boxoffice.tables import load
 ROOM, END = 1024, 2
 #: How the vocabulary's tokenizer parts a text before it merges bytes.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Markers that stand for one token of their own wherever a text holds them.
+MARKERS = {"<|endoftext|>": 50256}
 BETWEEN_WORDS = re.compile(r"\S(?= \S)")  # tokens never span this place
 LONG_TEXT = 1 << 17
 
@@ -40,7 +42,7 @@ def open_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
     """The byte-level tokenizer of ``byte_bpe_50k`` in ``folder``, or in ``$TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
@@ -49,7 +51,7 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
     while at < len(text):
         cut = BETWEEN_WORDS.search(text, at + LONG_TEXT) if len(text) - at > LONG_TEXT else None
         end = cut.end() if cut else len(text)
-        ids += tokenizer.encode_ordinary(text[at:end])
+        ids += tokenizer.encode(text[at:end], allowed_special="all")
         at = end
     return np.array([*ids, END], "<u4")
 
