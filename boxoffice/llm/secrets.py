@@ -37,8 +37,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])=(?![=>])|:(?![:=/])")
-TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>+]+))""")
-JOIN = re.compile(r"[ \t]*\+")
+QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
+BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>+]+""")
+BLANKS = re.compile(r"[ \t]*")
+# What a plus sign may join to an expression: a bare word here ends before an operator.
+JOINED = re.compile(r"""[ \t]*\+[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>+=:]+))""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # How strongly a word within a name says that its value is secret.
@@ -75,30 +78,41 @@ def _name_before(text: str, at: int, floor: int) -> str:
 
 
 def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through constants."""
+    """Spans of literals that reach a sensitive name, directly or through constants.
+
+    Assignments within a literal that was found are not looked at again.
+    """
     constants: dict[str, list[tuple[int, int]]] = {}
     found: set[tuple[int, int]] = set()
-    done = 0
+    longest = done = word_end = found_end = 0
     for op in OPERATOR.finditer(text):
+        if op.start() < found_end:
+            continue
         name = _name_before(text, op.start(), done)
         done = op.end()
-        term = name and TERM.match(text, op.end())
-        parts: list[tuple[int, int]] = []
-        while term:
-            group = term.lastindex
-            if group == 3 and term[3] in constants:
-                parts += constants[term[3]]
-            elif group:
-                parts.append(term.span(group))
-            more = JOIN.match(text, term.end())
-            term = more and TERM.match(text, more.end())
-        parts = list(dict.fromkeys(parts))
-        if not parts:
+        if not name:
             continue
+        at = BLANKS.match(text, done).end()
+        if quoted := QUOTED.match(text, at):
+            parts, end = [quoted.span(quoted.lastindex)], quoted.end()
+        else:
+            if at >= word_end:  # else still within the word that an earlier operator met
+                word = BARE.match(text, at)
+                word_end = word.end() if word else at
+            if at == word_end:
+                continue
+            known = constants.get(text[at:word_end]) if word_end - at <= longest else None
+            parts, end = [*(known or [(at, word_end)])], word_end
+        while more := JOINED.match(text, end):
+            parts += more.lastindex == 3 and constants.get(more[3]) or [more.span(more.lastindex)]
+            end = more.end()
+        parts = list(dict.fromkeys(parts))
         constants[name] = parts if len(parts) <= 64 else parts[:1]
+        longest = max(longest, len(name))
         if weight := name_sensitivity(name):
             if weight * literal_strength("".join(text[a:b] for a, b in parts)) >= threshold:
                 found.update(parts)
+                found_end = end
     return sorted(found)
 
 
