@@ -39,6 +39,7 @@ INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kb
     strike sub sup time tt u var wbr""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 UNSEEN_COST = 0.5
 LEFT_OUT = "left out"  # stands for an element without main text
 
@@ -100,7 +101,8 @@ class PageReader(HTMLParser):
 
 def read_page(html: str, by_class: bool = True) -> list[tuple[str | None, str]]:
     reader = PageReader(by_class)
-    reader.feed(html)
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)  # a page may break off within a tag
+    reader.feed(html[: unfinished.start()] if unfinished else html)
     reader.close()
     return reader.items
 

@@ -39,6 +39,12 @@ def test_constants_carry_secrets_to_sensitive_names():
     assert found(f"token = {KEY}") and not found(secrets.mask(f"token = {KEY}"))
 
 
+def test_words_full_of_operators_are_read_once():
+    assert found(f"user:password:{KEY}") == [("assign", f"password:{KEY}"), ("literal", KEY)]
+    assert found(f"page?a=1&b={KEY}") == [] and len(found("a=b:" * 200_000)) == 0
+    assert found(f"pwd={KEY}&" + "token=" * 100_000)[0][0] == "literal"
+
+
 def test_repeated_words_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(200):
@@ -102,6 +108,8 @@ def test_main_text_of_odd_pages():
     assert read("") == read("<p></p>") == read("<script>x") == "" and read("just words &lt;") == "just words <"
     assert read("<div class=sidebar><p>all there is</p></div>") == "all there is"
     assert read("<nav>menu<article><p>never closed</p></article>") == "never closed"
+    assert read("<p>1 < 2</p><p>cut off <a href='/next") == "1 < 2 cut off"
+    assert read("<p>cut off</p>" + "<!--" * 50_000) == read("<p>cut off</p>" + "<a " * 50_000) == "cut off"
 
 
 def test_pages_give_back_their_articles(spark, sf01):
@@ -220,6 +228,15 @@ def test_long_texts_are_tokenised_as_a_whole(monkeypatch):
     assert packing.token_ids(tokenizer, text).tolist() == [*whole, packing.END]
 
 
+def test_markers_within_texts_are_single_tokens():
+    from tokenizers import Tokenizer
+
+    text = "One<|endoftext|> two  <|endoftext|>\n<|endoftext |>"
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = whole.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(packing.open_tokenizer(), text).tolist() == [*ids, packing.END]
+
+
 def test_plans_use_exact_complements():
     assert packing.plan_sequences({1000: 3, 24: 2, 14: 1, 10: 1}) == [((1000, 24), 2), ((1000, 14, 10), 1)]
     assert packing.plan_sequences({900: 1, 60: 1, 40: 1, 24: 1}) == [((900, 60, 40, 24), 1)]
