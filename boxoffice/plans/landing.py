@@ -130,10 +130,13 @@ WHERE len(p) = {len(layout)} AND {' AND '.join(checks)}
 SALES_FILE_LOAD_SQL = _parse_sql(SALES_LAYOUT, "landing/sales/", "file_name, line_no")
 LISTING_FILE_LOAD_SQL = _parse_sql(LISTING_LAYOUT, "landing/listing/", "file_name, line_no")
 
+SALES_LINES_SQL = _parse_sql(SALES_LAYOUT, "landing/sales/", "file_name, line_no, landed_at")
+LISTING_LINES_SQL = _parse_sql(LISTING_LAYOUT, "landing/listing/", "file_name, line_no, landed_at")
+
 LANDING_SALES_LATEST_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY salesid ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
-  FROM ({_parse_sql(SALES_LAYOUT, "landing/sales/", "file_name, line_no, landed_at")})
+  FROM ({SALES_LINES_SQL})
 ) WHERE rn = 1
 """
 
@@ -190,15 +193,15 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- member files
 
 
-def parsed_members(lines: DataFrame) -> DataFrame:
+def parsed_members(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Member lines with typed fields and ``reason``, the first rule a line breaks (null when valid).
 
     Fields stand in table order, parted by ``|``; an empty one is null and text
     stays as stored.
     """
-    spec = SPECS["members"]
-    parts = lines.select("file_name", "line_no", F.split("line", r"\|", -1).alias("parts"))
-    texts = parts.select("file_name", "line_no", F.size("parts").alias("n"), *(
+    spec, place = SPECS["members"], ("file_name", "line_no", *keep)
+    parts = lines.select(*place, F.split("line", r"\|", -1).alias("parts"))
+    texts = parts.select(*place, F.size("parts").alias("n"), *(
         F.nullif(F.get("parts", F.lit(i)), F.lit("")).alias(f"t{i}") for i in range(len(spec.columns))))
     values, reason = [], F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
     for i, c in enumerate(spec.columns):
@@ -211,7 +214,7 @@ def parsed_members(lines: DataFrame) -> DataFrame:
             value = F.when(text.rlike("^[0-9]+$"), text).try_cast(c.type)
         values.append(value.alias(c.name))
         reason = reason.when(text.isNotNull() & value.isNull(), F.lit(c.name))
-    typed = texts.select("file_name", "line_no", *values, reason.alias("broken"))
+    typed = texts.select(*place, *values, reason.alias("broken"))
     return typed.withColumn("reason", F.coalesce("broken", violation_reason(spec))).drop("broken")
 
 
@@ -249,23 +252,25 @@ def member_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-MEMBER_FILE_LOAD_SQL = """
-WITH p AS (
-  SELECT file_name, string_split(line, '|') AS f FROM member_lines
-), v AS (
-  SELECT file_name, TRY_CAST(f[1] AS BIGINT) AS userid, f FROM p
-  WHERE len(f) = 18 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
-    AND length(f[2]) <= 8 AND length(f[3]) <= 30 AND length(f[4]) <= 30 AND length(f[5]) <= 30
-    AND length(f[6]) <= 2 AND length(f[7]) <= 100 AND length(f[8]) <= 14
-    AND len(list_filter(f[9:18], lambda x: lower(x) NOT IN ('', 'true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0'))) = 0
-), n AS (
-  SELECT * FROM v QUALIFY file_name = max(file_name) OVER (PARTITION BY userid)
-)
+_MEMBERS = SPECS["members"].names
+
+MEMBER_LINES_SQL = f"""
+SELECT CAST(f[1] AS BIGINT) AS userid, {", ".join(f"nullif(f[{i}], '') AS {n}" for i, n in enumerate(_MEMBERS[1:8], 2))},
+       {", ".join(f"CASE WHEN f[{i}] <> '' THEN lower(f[{i}]) IN ('true', 't', 'yes', 'y', '1') END AS {n}"
+                  for i, n in enumerate(_MEMBERS[8:], 9))},
+       landed_at, file_name, line_no
+FROM (SELECT *, string_split(line, '|') AS f FROM member_lines)
+WHERE len(f) = 18 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND length(f[2]) <= 8 AND length(f[3]) <= 30 AND length(f[4]) <= 30 AND length(f[5]) <= 30
+  AND length(f[6]) <= 2 AND length(f[7]) <= 100 AND length(f[8]) <= 14
+  AND len(list_filter(f[9:18], lambda x: lower(x) NOT IN ('', 'true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0'))) = 0
+"""
+
+MEMBER_FILE_LOAD_SQL = f"""
+WITH n AS (SELECT * FROM ({MEMBER_LINES_SQL}) QUALIFY file_name = max(file_name) OVER (PARTITION BY userid))
 SELECT * FROM members WHERE userid IS NULL OR userid NOT IN (SELECT userid FROM n)
 UNION ALL
-SELECT userid, """ + ", ".join(f"nullif(f[{i}], '')" for i in range(2, 9)) + ", " + ", ".join(
-    f"CASE WHEN f[{i}] <> '' THEN lower(f[{i}]) IN ('true', 't', 'yes', 'y', '1') END" for i in range(9, 19)) + """
-FROM n
+SELECT * EXCLUDE (landed_at, file_name, line_no) FROM n
 """
 
 

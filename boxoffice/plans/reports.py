@@ -487,7 +487,7 @@ def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _leading_row(df: DataFrame, key: str, *order: str) -> DataFrame:
+def leading_row(df: DataFrame, key: str, *order: str) -> DataFrame:
     """Of rows sharing ``key``, the largest by ``order`` and then by all columns; nulls rank lowest."""
     largest = F.max(F.struct(*order, F.struct(*df.columns).alias("row"))).alias("m")
     return df.groupBy(F.col(key).alias("__key")).agg(largest).select("m.row.*")
@@ -495,8 +495,8 @@ def _leading_row(df: DataFrame, key: str, *order: str) -> DataFrame:
 
 def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listing ended: sold out, expired, withdrawn, or still open when the data was cut."""
-    listings = _leading_row(tables.load(spark, data_dir, "listings"), "listid", "numtickets", "listtime")
-    sales = _leading_row(_sales(spark, data_dir), "salesid", "qtysold", "saletime")
+    listings = leading_row(tables.load(spark, data_dir, "listings"), "listid", "numtickets", "listtime")
+    sales = leading_row(_sales(spark, data_dir), "salesid", "qtysold", "saletime")
     sold = sales.groupBy("listid").agg(F.sum("qtysold").alias("sold"), F.max("saletime").alias("last_sale"))
     endings = tables.load(spark, data_dir, "listing_endings").groupBy("listid").agg(
         F.max(F.struct("endtime", "reason")).alias("ending"))

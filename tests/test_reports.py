@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from boxoffice.plans import enriched, landing, quality, reports, silver, sketches
+from boxoffice.plans import enriched, history, landing, quality, reports, silver, sketches, supply
 from tests.oracle import assert_same_bag
 
 ORDERED = {"monthly_sales", "monthly_sales_refined", "top_shows_by_revenue"}
@@ -27,6 +27,10 @@ CASES = [
     (reports, "buyer_retention_cohorts"),
     (reports, "listing_outcomes"),
     (landing, "member_file_load"),
+    (history, "member_history"),
+    (history, "monthly_sales_revisions"),
+    (supply, "open_tickets_daily"),
+    (supply, "listing_training_set"),
     (reports, "category_monthly_share"),
     (reports, "venue_sales_summary"),
     (reports, "listing_sell_through"),
