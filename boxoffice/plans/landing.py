@@ -140,6 +140,16 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+TICKETS_LEFT_SQL = f"""
+WITH l AS (
+  SELECT * FROM ({LISTING_LINES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY listid ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+), s AS (SELECT listid, sum(qtysold) AS sold FROM ({LANDING_SALES_LATEST_SQL}) GROUP BY 1)
+SELECT l.listid, numtickets AS offered, CAST(coalesce(sold, 0) AS BIGINT) AS sold,
+       CAST(numtickets - coalesce(sold, 0) AS BIGINT) AS tickets_left
+FROM l LEFT JOIN s ON l.listid = s.listid
+"""
+
 LANDING_FILE_AUDIT_SQL = f"""
 WITH s AS ({_parse_sql(SALES_LAYOUT, "landing/sales/", "file_name, line_no")}),
 l AS ({_parse_sql(LISTING_LAYOUT, "landing/listing/", "file_name, line_no")}),

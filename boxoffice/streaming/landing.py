@@ -1,17 +1,17 @@
-"""Structured Streaming over the landing lines: current sales, hourly and monthly totals.
+"""Structured Streaming over the landing lines: current sales and listings, totals, and tickets left.
 
-Two streaming queries read the same arriving landing files, each with its
-progress in its own checkpoint:
+Two streaming queries read the same arriving landing files for each kind of line
+(sales or listings), each with its progress in its own checkpoint:
 
-- ``quarantine``: sales lines that break the schema, with the reason, through
+- ``quarantine``: lines that break the schema, with the reason, through
   Spark's exactly-once file sink.
 - ``current``: each micro-batch of valid lines is reduced to the newest line
-  per sale and merged into the current-state table.
+  per sale or listing and merged into the current-state table.
 
-The table is split by ranges of sale ids, and a micro-batch writes a new version
+The table is split by ranges of ids, and a micro-batch writes a new version
 of the ranges it touches, one file each, under its own batch number. Readers
 take the newest version of every range. Batch numbers come from the stream's
-checkpoint, not from a clock. Which line of a sale is the newest depends on
+checkpoint, not from a clock. Which line of an id is the newest depends on
 the lines alone (landed last, ties to the larger file name, then line number), so
 a micro-batch that is replayed after a failure merges to the same rows. No
 watermark is set: no line is ever dropped for arriving late.
@@ -30,48 +30,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxoffice.functions import month_start, sale_amount
-from boxoffice.functions.parsing import SALES_LAYOUT
 from boxoffice.functions.time import hour_start
 from boxoffice.plans.landing import latest_versions
-from boxoffice.sources.landing import parsed_lines
+from boxoffice.sources.landing import LAYOUTS, parsed_lines
 
 LANDING_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp_ntz"
-STATE_COLUMNS = [*(n for n, _ in SALES_LAYOUT), "file_name", "line_no", "landed_at"]
-STATE_SCHEMA = (
-    "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint, "
-    "qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz, "
-    "file_name string, line_no bigint, landed_at timestamp_ntz, id_range bigint, batch bigint"
-)
+ARRIVAL = "file_name string, line_no bigint, landed_at timestamp_ntz"
+FIELDS = {
+    "sales": "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint, "
+    "qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz",
+    "listing": "listid bigint, sellerid bigint, eventid bigint, dateid smallint, numtickets smallint, "
+    "priceperticket decimal(8,2), totalprice decimal(8,2), listtime timestamp_ntz",
+}
 IDS_PER_RANGE = 5_000_000  # a range's file stays within a few hundred megabytes
 
 
-def _paths(root: str) -> dict[str, str]:
-    r = root.rstrip("/")
+def state_columns(kind: str) -> list[str]:
+    """The fields of a line, its id first, and where and when it landed."""
+    return [*(n for n, _ in LAYOUTS[kind]), "file_name", "line_no", "landed_at"]
+
+
+def _paths(root: str, kind: str) -> dict[str, str]:
+    r = f"{root.rstrip('/')}/{kind}"
     return {n: f"{r}/{n}" for n in ("current", "quarantine", "_checkpoints/current", "_checkpoints/quarantine")}
 
 
-def _newest_ranges(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+def _newest_ranges(spark: SparkSession, root: str, kind: str, before: int | None = None) -> DataFrame:
     """The current-state table: rows of each range's newest version, older than batch ``before`` if given."""
-    path = _paths(root)["current"]
-    spark.createDataFrame([], STATE_SCHEMA).write.mode("ignore").parquet(path)
-    table = spark.read.schema(STATE_SCHEMA).parquet(path)
+    path, schema = _paths(root, kind)["current"], f"{FIELDS[kind]}, {ARRIVAL}, id_range bigint, batch bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    table = spark.read.schema(schema).parquet(path)
     if before is not None:
         table = table.where(F.col("batch") < before)
     newest = table.groupBy("id_range").agg(F.max("batch").alias("batch"))
     return table.join(newest, ["id_range", "batch"])
 
 
-def _merge_into(root: str, ids_per_range: int) -> Callable[[DataFrame, int], None]:
+def _merge_into(root: str, ids_per_range: int, kind: str = "sales") -> Callable[[DataFrame, int], None]:
     """Merges one micro-batch of valid lines into the ranges it touches."""
+    key = state_columns(kind)[0]
 
     def merge(lines: DataFrame, batch: int) -> None:
-        new = latest_versions(lines).withColumn("id_range", F.floor(F.col("salesid") / ids_per_range))
+        new = latest_versions(lines, key).withColumn("id_range", F.floor(F.col(key) / ids_per_range))
         touched = [r["id_range"] for r in new.select("id_range").distinct().collect()]
         if not touched:
             return
-        old = _newest_ranges(lines.sparkSession, root, batch).where(F.col("id_range").isin(touched)).drop("batch")
-        merged = latest_versions(old.unionByName(new)).withColumn("batch", F.lit(batch))
-        merged.repartition("id_range").write.mode("append").partitionBy("id_range", "batch").parquet(_paths(root)["current"])
+        old = _newest_ranges(lines.sparkSession, root, kind, batch).where(F.col("id_range").isin(touched)).drop("batch")
+        merged = latest_versions(old.unionByName(new), key).withColumn("batch", F.lit(batch))
+        path = _paths(root, kind)["current"]
+        merged.repartition("id_range").write.mode("append").partitionBy("id_range", "batch").parquet(path)
 
     return merge
 
@@ -82,21 +89,25 @@ def start(
     root: str,
     max_files_per_trigger: int | None = None,
     ids_per_range: int = IDS_PER_RANGE,
+    kinds: tuple[str, ...] = ("sales",),
 ) -> list[StreamingQuery]:
-    """Start both queries over landing files arriving in ``source``."""
-    p = _paths(root)
+    """Start both queries of each kind of line over landing files arriving in ``source``."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = parsed_lines(reader.parquet(source), "sales")
-    invalid = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "reason")
-    valid = parsed.where(F.col("reason").isNull()).select(*STATE_COLUMNS)
-    return [
-        invalid.writeStream.format("parquet").option("path", p["quarantine"])
-        .option("checkpointLocation", p["_checkpoints/quarantine"]).start(),
-        valid.writeStream.foreachBatch(_merge_into(root, ids_per_range))
-        .option("checkpointLocation", p["_checkpoints/current"]).start(),
-    ]
+    started = []
+    for kind in kinds:
+        p = _paths(root, kind)
+        parsed = parsed_lines(reader.parquet(source), kind)
+        invalid = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "reason")
+        valid = parsed.where(F.col("reason").isNull()).select(*state_columns(kind))
+        started += [
+            invalid.writeStream.format("parquet").option("path", p["quarantine"])
+            .option("checkpointLocation", p["_checkpoints/quarantine"]).start(),
+            valid.writeStream.foreachBatch(_merge_into(root, ids_per_range, kind))
+            .option("checkpointLocation", p["_checkpoints/current"]).start(),
+        ]
+    return started
 
 
 def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, **options) -> None:
@@ -110,10 +121,23 @@ def run_to_end(spark: SparkSession, source: str, root: str, max_files_per_trigge
             q.stop()
 
 
-def current_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every sale seen so far."""
+def current_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The current version of every sale or listing seen so far."""
     # a replayed batch may have written the same rows twice
-    return latest_versions(_newest_ranges(spark, root).select(*STATE_COLUMNS))
+    columns = state_columns(kind)
+    return latest_versions(_newest_ranges(spark, root, kind).select(*columns), columns[0])
+
+
+def current_sales(spark: SparkSession, root: str) -> DataFrame:
+    return current_rows(spark, root, "sales")
+
+
+def ticket_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets offered, sold and left per current listing, whichever of sale and listing landed first."""
+    sold = current_sales(spark, root).groupBy("listid").agg(F.sum("qtysold").alias("sold"))
+    offers = current_rows(spark, root, "listing").select("listid", F.col("numtickets").alias("offered")).join(sold, "listid", "left")
+    return offers.withColumn("sold", F.coalesce("sold", F.lit(0)).cast("bigint")).withColumn(
+        "tickets_left", F.col("offered") - F.col("sold"))
 
 
 def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -135,9 +159,9 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quarantined(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid sales lines seen so far, with the reason."""
+def quarantined(spark: SparkSession, root: str, kind: str = "sales") -> DataFrame:
+    """Invalid lines seen so far, with the reason."""
     schema = "file_name string, line_no bigint, landed_at timestamp_ntz, reason string"
-    path = _paths(root)["quarantine"]
+    path = _paths(root, kind)["quarantine"]
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path)

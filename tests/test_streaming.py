@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.config import fresh_location
-from boxoffice.plans.landing import LANDING_SALES_LATEST_SQL, current_sales
+from boxoffice.plans.landing import LANDING_SALES_LATEST_SQL, TICKETS_LEFT_SQL, current_sales
 from boxoffice.streaming import landing as S
 from tests.oracle import assert_same_bag, run_sql
 
@@ -20,7 +20,7 @@ def test_stream_survives_restart_and_matches_batch(spark, sf001):
     for i, y in enumerate(years):
         # arrivals come year by year; the job is stopped and restarted after each
         lines.where(year == y).write.mode("append").parquet(source)
-        S.run_to_end(spark, source, root, max_files_per_trigger=1 + i % 2, ids_per_range=500)
+        S.run_to_end(spark, source, root, max_files_per_trigger=1 + i % 2, ids_per_range=500, kinds=("sales", "listing"))
     S.run_to_end(spark, source, root)  # nothing new: no change
     got = S.current_sales(spark, root)
     assert_same_bag(got, sf001, LANDING_SALES_LATEST_SQL)
@@ -36,6 +36,7 @@ def test_stream_survives_restart_and_matches_batch(spark, sf001):
              CAST(sum(commission) AS DECIMAL(18,2)) AS sum_commission
       FROM ({LANDING_SALES_LATEST_SQL}) GROUP BY 1"""
     assert_same_bag(S.monthly_sales(spark, root), sf001, monthly_sql)
+    assert_same_bag(S.ticket_availability(spark, root), sf001, TICKETS_LEFT_SQL)
     invalid = run_sql(sf001, "SELECT count(*) FROM landing_lines WHERE starts_with(file_name, 'landing/sales/')")[1][0][0]
     valid = run_sql(sf001, f"SELECT count(*) FROM ({LANDING_SALES_LATEST_SQL.replace('WHERE rn = 1', '')})")[1][0][0]
     assert S.quarantined(spark, root).count() == invalid - valid
@@ -44,7 +45,7 @@ def test_stream_survives_restart_and_matches_batch(spark, sf001):
 def test_replayed_and_late_batches_change_nothing(spark, sf001):
     """The table depends on the lines alone: not on clocks, batch sizes or replays."""
     lines = tables.load(spark, sf001, "landing_lines")
-    valid = S.parsed_lines(lines, "sales").where("reason is null").select(*S.STATE_COLUMNS)
+    valid = S.parsed_lines(lines, "sales").where("reason is null").select(*S.state_columns("sales"))
     root = fresh_location(spark, "replay")
     merge = S._merge_into(root, 500)
     halves = [valid.where(F.col("line_no") % 2 == i) for i in (1, 0)]
