@@ -7,12 +7,17 @@ or leaves out words, it moves to a neighbouring diagonal. Hits are gathered by
 diagonal, neighbouring diagonals merged, and a span counts as the notice when its
 hits cover enough of the notice's words.
 
+Creative Commons licences differ in a word or two. Before words are hashed, those
+that state the terms ("by-nc", "Attribution-Non Commercial") are replaced by the
+label of that licence, and a copy must hold the label of its notice.
+
 A few telling phrases are also looked for as they stand. Null texts count as
 empty: no words, no labels, score 0. Repeated rows each get their own result.
 """
 
 from __future__ import annotations
 
+import re
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +30,16 @@ from boxoffice.tables import load
 #: Phrases that name a licence by themselves, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Creative Commons licences by the terms after "by". Their notices name no version, so they hold for all.
+CREATIVE_COMMONS = {
+    "": "Attribution",
+    "-nc": "Attribution-NonCommercial",
+    "-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "-nd": "Attribution-NoDerivatives",
+    "-sa": "Attribution-ShareAlike",
+}
+
 #: Licence notices as they are commonly placed in works, by label.
 NOTICES = {
     "apache": [
@@ -38,9 +53,15 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ],
-    "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0."],
+    **{
+        f"cc-by{terms}": [
+            f"CC BY{terms}",
+            f"Creative Commons {name}",
+            f"creativecommons.org/licenses/by{terms}",
+            f"This work is licensed under a Creative Commons {name} License.",
+        ]
+        for terms, name in CREATIVE_COMMONS.items()
+    },
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -58,6 +79,13 @@ NOTICES = {
 
 # Every ASCII byte but letters and digits parts words; A-Z read as a-z.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
+# The terms of a Creative Commons licence, in words parted by single blanks.
+LONG_TERM = rb"(?:non ?commercial|share ?alike|no ?deriv(?:s|atives?)?(?: works?)?)(?= )"
+TERMS = re.compile(
+    rb"(?<= )((?:%b )?(?:creative )?(?:cc (?=by )|(?:cc|commons|licen[cs]es?) (?=by (?:nc|nd|sa|[0-9]) |attribution ))"
+    rb"|(?=attribution ))(?:by|attribution)"
+    rb"((?: (?:nc|sa|nd)(?= )| (?:(?:and|international|unported|[0-9]+) ){0,4}%b)*)(?= )" % (LONG_TERM, LONG_TERM))
+TERM_STARTS = {"nc": re.compile(rb" (?:nc|non)"), "nd": re.compile(rb" (?:nd|no ?d)"), "sa": re.compile(rb" (?:sa|share)")}
 EVERY_ROW = 0  # stands in each row's hashes, so that rows without hits stay
 
 
@@ -65,6 +93,20 @@ def words_of(raw: bytes) -> list[bytes]:
     return raw.translate(WORD_BYTES).split()
 
 
+def with_terms_named(words: list[bytes]) -> list[bytes]:
+    """The words, with the label of a Creative Commons licence, twice, in place of those that state its terms."""
+    joined = b" %b " % b" ".join(words)
+    if not any(name in joined for name in (b" cc ", b" creative commons ", b" creativecommons ")):
+        return words
+
+    def named(stated: re.Match) -> bytes:
+        terms = b" " + stated[1] + stated[2]
+        label = "-".join(["cc-by", *(term for term, start in TERM_STARTS.items() if start.search(terms))]).encode()
+        return b"%b%b %b" % (stated[1], label, label)
+
+    return TERMS.sub(named, joined).split()
+
+
 def gram_hashes(words: list[bytes], size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` words."""
     each = np.fromiter(map(crc32, words), np.uint64, len(words))
@@ -103,7 +145,7 @@ def described(text: Column, size: int) -> Column:
             places = [p for spots in found.values() for p in spots]
             rows.append((len(words), len(places), min(places, default=None), max(places, default=None),
                          sorted(label for label, spots in found.items() if spots)))
-            grams.append(np.concatenate([[EVERY_ROW], gram_hashes(words, size)]))
+            grams.append(np.concatenate([[EVERY_ROW], gram_hashes(with_terms_named(words), size)]))
         offsets = np.cumsum([0, *map(len, grams)])
         hashes = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(grams)))
         plain = [pa.array(c, shape[i].type) for i, c in enumerate(zip(*rows))]
@@ -113,12 +155,16 @@ def described(text: Column, size: int) -> Column:
 
 
 def template_places(spark: SparkSession, notices: dict[str, list[str]], size: int) -> DataFrame:
-    """``(gram, notice, label, length, place)`` of every word run of every notice."""
-    rows = [(EVERY_ROW, -1, "", 0, 0)]
+    """``(gram, notice, label, length, needed, place)`` of every word run of every notice.
+
+    ``needed`` is the place of the word that a copy must hold, -1 for none.
+    """
+    rows = [(EVERY_ROW, -1, "", 0, -1, 0)]
     for number, (label, text) in enumerate((label, t) for label, texts in notices.items() for t in texts):
-        words = words_of(text.encode())
-        rows += [(int(g), number, label, len(words), i) for i, g in enumerate(gram_hashes(words, size))]
-    return spark.createDataFrame(rows, "gram bigint, notice int, label string, length int, place int")
+        words = with_terms_named(words_of(text.encode()))
+        needed = next((i for i, word in enumerate(words) if b"-" in word), -1)  # plain words hold no hyphen
+        rows += [(int(g), number, label, len(words), needed, i) for i, g in enumerate(gram_hashes(words, size))]
+    return spark.createDataFrame(rows, "gram bigint, notice int, label string, length int, needed int, place int")
 
 
 def scan_licences(
@@ -128,7 +174,8 @@ def scan_licences(
     """Licence labels of each row of ``docs``, next to the columns to ``keep``.
 
     A notice counts when the hits on diagonals at most ``shift`` apart cover
-    the share ``coverage`` of its words, or ``long_span`` words of it.
+    the share ``coverage`` of its words, or ``long_span`` words of it, and the
+    word that tells it from its variants is among them.
     ``score`` is the highest share covered, 1 where a phrase stands.
     """
     facts = ["n_words", "n_base", "first_word", "last_word", "base_labels"]
@@ -140,17 +187,19 @@ def scan_licences(
     hits = grams.join(F.broadcast(template_places(docs.sparkSession, notices, size)), "gram").repartition("row")
     facts = ["kept", *facts]
     first = [F.first(f).alias(f) for f in facts]
-    diagonals = hits.groupBy("row", "notice", "label", "length", (F.col("place") - F.col("spot")).alias("diagonal")).agg(
+    notice = ["row", "notice", "label", "length", "needed"]
+    diagonals = hits.groupBy(*notice, (F.col("place") - F.col("spot")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), *first)
     order = Window.partitionBy("row", "notice").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(order) > shift).cast("int")
     bands = diagonals.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("band", F.sum("apart").over(order))
-    spans = bands.groupBy("row", "notice", "label", "length", "band").agg(
+    spans = bands.groupBy(*notice, "band").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), *first)
-    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1)))))
+    held = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1))))
+    covered, complete = F.size(held), (F.col("needed") < 0) | F.array_contains(held, F.col("needed"))
     share = F.when(F.col("notice") >= 0, covered / F.col("length")).otherwise(0.0)
     verified = spans.withColumn("share", share).withColumn(
-        "found", (F.col("notice") >= 0) & ((share >= coverage) | (covered >= long_span)))
+        "found", (F.col("notice") >= 0) & complete & ((share >= coverage) | (covered >= long_span)))
     found = verified.groupBy("row").agg(
         *first, F.collect_set(F.when(F.col("found"), F.col("label"))).alias("labels"),
         F.max(F.when(F.col("found"), F.col("share")).otherwise(0.0)).alias("score"))

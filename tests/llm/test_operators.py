@@ -253,3 +253,18 @@ def test_licences_by_phrase_and_by_notice(spark):
     assert {i: r["labels"] for i, r in found.items()} == {1: "cc-by", 2: "mit", 3: "apache", 4: "", 5: "", 6: "gpl,reserved"}
     assert [found[1][c] for c in ("n_words", "n_base", "first_word", "last_word")] == [7, 3, 1, 5]
     assert found[2]["base_labels"] == "" and found[5]["score"] == 0 and found[4]["first_word"] is None
+
+
+def test_creative_commons_variants_are_told_apart(spark):
+    long = "This work is licensed under a Creative Commons %s License"
+    texts = {
+        "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa",  # the phrase "cc by" counts by itself
+        "CC BY-SA 4.0": "cc-by,cc-by-sa", "Photos: CC-BY-NC-ND-2.5, text: CC BY-NC": "cc-by,cc-by-nc,cc-by-nc-nd",
+        long % "Attribution 4.0 International": "cc-by", long % "Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        long % "Attribution-Noncommercial-Share Alike 3.0 Unported": "cc-by-nc-sa", long % "Attribution-NoDerivs 2.0": "cc-by-nd",
+        "https://creativecommons.org/licenses/by-nc-sa/2.0/": "cc-by-nc-sa", "Creative Commons Attribution 2.5": "cc-by",
+        (long % "Attribution 4.0 International").replace("a Creative", "a non-commercial Creative"): "cc-by-nc",
+        long % "4.0 International": "", "Creative Commons by Ann": "", "CC Attribution-ShareAlike": "cc-by-sa", "a work by Sa, in cc": "",
+    }
+    found = licenses.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string"), ["text"])
+    assert {r["text"]: r["labels"] for r in found.collect()} == texts
