@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,6 +38,18 @@ REPLIES = {"comment", "comments", "reply", "replies"}
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong
     strike sub sup time tt u var wbr""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose end tag may be missing: a start tag closes open ones of the first tags, unless one of the others is between.
+CELLS, SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
+CLOSES = {
+    tag: [(("p",), ("table", *CELLS, "caption", "button", "object"))]
+    for tag in """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split()
+}
+CLOSES["li"].append((("li",), ("ul", "ol", "menu", "dir")))
+for group, parent in ((("dd", "dt"), "dl"), (CELLS, "table"), (("tr",), "table"), (SECTIONS, "table")):
+    for tag in group:
+        CLOSES.setdefault(tag, []).append((group, (parent,)))
+BLOCK = "block"  # stands for every element that is not inline
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 UNSEEN_COST = 0.5
@@ -50,7 +62,8 @@ class PageReader(HTMLParser):
     def __init__(self, by_class: bool = True):
         super().__init__(convert_charrefs=True)
         self.by_class, self.items = by_class, []
-        self.aside, self.depth, self.articles = None, 0, 0
+        self.open, self.places = [], defaultdict(lambda: [-1])  # tags of open elements; by tag, where they stand there
+        self.aside = None  # place of the open element that is left out
 
     def is_aside(self, tag, attrs) -> bool:
         if tag in ASIDE:
@@ -58,44 +71,56 @@ class PageReader(HTMLParser):
         values = {k: v or "" for k, v in attrs}
         if "hidden" in values:
             return True
-        if tag == "header" and not self.articles:
+        if tag == "header" and not self.in_article():
             return True
         if not self.by_class or tag in ("html", "body", "main"):
             return False
         marks = {w.lower() for k in ("class", "id", "role") for w in CLASS_WORD.findall(values.get(k, ""))}
-        return bool(marks & (REPLIES if tag == "article" else MARKS)) or ("header" in marks and not self.articles)
+        return bool(marks & (REPLIES if tag == "article" else MARKS)) or ("header" in marks and not self.in_article())
+
+    def in_article(self) -> bool:
+        return max(self.places["article"][-1], self.places["main"][-1]) >= 0
+
+    def close_from(self, place: int) -> None:
+        """Close the open element at ``place`` and all within it."""
+        while len(self.open) > place:
+            tag = self.open.pop()
+            self.places[tag].pop()
+            if tag not in INLINE:
+                self.places[BLOCK].pop()
+        if self.aside is not None and self.aside >= place:
+            self.aside = None
 
     def handle_starttag(self, tag, attrs):
-        main = tag in ("article", "main", "body")
+        for closed, bounds in CLOSES.get(tag, ()):
+            last = max(self.places[t][-1] for t in closed)
+            if last > max(self.places[t][-1] for t in bounds):
+                self.close_from(last)
         aside = self.is_aside(tag, attrs)
-        if self.aside and main and not aside:  # the aside was never closed
+        if tag in ("article", "main", "body") and not aside:  # an aside around it was never closed
             self.aside = None
-        if self.aside:
-            self.depth += tag == self.aside
-        elif aside:
-            if tag not in VOID:
-                self.aside, self.depth = tag, 1
-            self.items.append((LEFT_OUT, ""))
-        else:
-            self.articles += tag in ("article", "main")
-            self.items.append((tag, ""))
+        if self.aside is None:
+            self.items.append((LEFT_OUT if aside else tag, ""))
+            if aside and tag not in VOID:
+                self.aside = len(self.open)
+        if tag not in VOID:
+            for kind in (tag,) if tag in INLINE else (tag, BLOCK):
+                self.places[kind].append(len(self.open))
+            self.open.append(tag)
 
     def handle_endtag(self, tag):
-        if self.aside:
-            self.depth -= tag == self.aside
-            if self.depth == 0 or tag in ("article", "main", "body"):
-                self.aside = None
-            if self.aside or self.depth == 0:
-                return
-        self.articles -= tag in ("article", "main") and self.articles > 0
-        self.items.append((f"/{tag}", ""))
+        aside, place = self.aside, self.places[tag][-1]
+        if place >= 0 and (tag not in INLINE or place > self.places[BLOCK][-1]):  # inline tags end no block
+            self.close_from(place)
+        if self.aside is None and (aside is None or place < aside):
+            self.items.append((f"/{tag}", ""))
 
     def handle_startendtag(self, tag, attrs):
-        if not self.aside:
+        if self.aside is None:
             self.items.append((tag, ""))
 
     def handle_data(self, data):
-        if not self.aside:
+        if self.aside is None:
             self.items.append((None, data))
 
 

@@ -112,6 +112,18 @@ def test_main_text_of_odd_pages():
     assert read("<p>cut off</p>" + "<!--" * 50_000) == read("<p>cut off</p>" + "<a " * 50_000) == "cut off"
 
 
+def test_elements_left_out_end_where_html_ends_them():
+    read = lambda html: main_text.main_text(html, {})
+    assert read("<p class=notice>Note<p>Second paragraph<p>Third") == "Second paragraph Third"
+    assert read("<div><p class=notice>Note</div>Second paragraph") == "Second paragraph"
+    assert read("<ul><li class=ad>Buy<ul><li>now</ul><li>First real item<li>and the next</ul>") == "First real item and the next"
+    assert read("<dl><dt class=ad>Buy<dd>what a word means</dl>") == "what a word means"
+    assert read("<table><tr><td class=ad>Buy<td>one full cell<tr class=ad><td>Buy<tr><td>last row</table>") == "one full cell last row"
+    assert read("<b><nav>menu</b> more menu</nav>text of the page") == "text of the page"
+    assert read("<span class=ad>Buy <span>more</span> now</span>text of the page") == "text of the page"
+    assert read("<p class=ad>" + "<div><li>" * 50_000 + "text") == "text"
+
+
 def test_pages_give_back_their_articles(spark, sf01):
     pages = load(spark, sf01, "pages").toPandas().set_index("page_id").html
     found = main_text.page_texts(spark, sf01).toPandas()
