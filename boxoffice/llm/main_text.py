@@ -8,7 +8,10 @@ many words, tags within it almost nothing.
 
 Elements that say by name, class or role that they hold menus, notices,
 adverts, forms or reader comments neither score nor appear in the text,
-wherever they stand. A null page counts as empty; a page without words has
+wherever they stand. Where only part of a class or id says so, as in
+``related-work``, the element must hold enough words to make up for that and
+for its tags. If next to nothing is left of a page, texts under classes for
+menus and the like are read as well. A null page counts as empty; a page without words has
 an empty text.
 """
 
@@ -35,6 +38,12 @@ MARKS = set("""ad ads advert adverts advertisement sponsor sponsored promo promo
     contentinfo complementary masthead toolbar cookie cookies consent gdpr notice alert popup modal overlay newsletter
     subscribe subscription signup login search comment comments reply replies disqus respond""".split())
 REPLIES = {"comment", "comments", "reply", "replies"}
+# Those that hold no main text even on a page with next to no other text.
+NEVER = REPLIES | set("ad ads advert adverts advertisement cookie cookies consent gdpr disqus respond".split())
+# Words that leave the meaning of a mark beside them as it is.
+NEUTRAL = set("""area articles bar block bottom box button buttons container form icon icons inner item items left link links
+    list outer post posts right section site slot stories top unit wrap wrapper""".split())
+LAYOUT = re.compile(r"(?i)(?:has|with|without|no|is)[-_]")  # such a class describes what stands beside the text
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong
     strike sub sup time tt u var wbr""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -49,23 +58,30 @@ CLOSES["li"].append((("li",), ("ul", "ol", "menu", "dir")))
 for group, parent in ((("dd", "dt"), "dl"), (CELLS, "table"), (("tr",), "table"), (SECTIONS, "table")):
     for tag in group:
         CLOSES.setdefault(tag, []).append((group, (parent,)))
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_TAGS = HEADINGS | INLINE | set("p li dd dt td th pre blockquote".split())
 BLOCK = "block"  # stands for every element that is not inline
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 UNSEEN_COST = 0.5
 LEFT_OUT = "left out"  # stands for an element without main text
+DOUBTED = "doubted"  # stands before an element that is partly marked
+DOUBT_COST, DOUBTED_TAG_COST = 5, 2  # words that such an element must hold, in all and for each tag
+FEW_WORDS, FAR_MORE = 20, 4  # a text below the first gives way to one so many times as long
 
 
 class PageReader(HTMLParser):
     """Turns a page into ``items``: ``(tag, "")`` or ``(None, text)``, asides left out."""
 
-    def __init__(self, by_class: bool = True):
+    def __init__(self, marks: set[str] = MARKS):
         super().__init__(convert_charrefs=True)
-        self.by_class, self.items = by_class, []
+        self.marks, self.items, self.worth = marks, [], 0
+        self.doubted = []  # place, first item and worth before it of open elements that are partly marked
         self.open, self.places = [], defaultdict(lambda: [-1])  # tags of open elements; by tag, where they stand there
         self.aside = None  # place of the open element that is left out
 
-    def is_aside(self, tag, attrs) -> bool:
+    def is_aside(self, tag, attrs) -> bool | None:
+        """Whether an element holds no main text; None if only part of a class or id says so."""
         if tag in ASIDE:
             return True
         values = {k: v or "" for k, v in attrs}
@@ -73,10 +89,22 @@ class PageReader(HTMLParser):
             return True
         if tag == "header" and not self.in_article():
             return True
-        if not self.by_class or tag in ("html", "body", "main"):
+        if tag in ("html", "body", "main"):
             return False
-        marks = {w.lower() for k in ("class", "id", "role") for w in CLASS_WORD.findall(values.get(k, ""))}
-        return bool(marks & (REPLIES if tag == "article" else MARKS)) or ("header" in marks and not self.in_article())
+        marks = self.marks & REPLIES if tag == "article" else self.marks
+        if marks and not self.in_article():
+            marks = marks | {"header"}
+        partly = False
+        for kind in ("class", "id", "role"):
+            if kind == "id" and tag in HEADINGS:  # names what the heading is about
+                continue
+            for name in values.get(kind, "").split():
+                words = {w.lower() for w in CLASS_WORD.findall(name)}
+                if words & marks and not LAYOUT.match(name):
+                    if words <= MARKS | NEUTRAL | {"header"}:
+                        return True
+                    partly |= tag not in TEXT_TAGS and (kind, tag) != ("id", "section")
+        return None if partly else False
 
     def in_article(self) -> bool:
         return max(self.places["article"][-1], self.places["main"][-1]) >= 0
@@ -85,6 +113,10 @@ class PageReader(HTMLParser):
         """Close the open element at ``place`` and all within it."""
         while len(self.open) > place:
             tag = self.open.pop()
+            if self.doubted and self.doubted[-1][0] == len(self.open):
+                _, first, before = self.doubted.pop()
+                if self.worth - before < DOUBT_COST:
+                    self.items[first:], self.worth = [(LEFT_OUT, "")], before
             self.places[tag].pop()
             if tag not in INLINE:
                 self.places[BLOCK].pop()
@@ -100,7 +132,11 @@ class PageReader(HTMLParser):
         if tag in ("article", "main", "body") and not aside:  # an aside around it was never closed
             self.aside = None
         if self.aside is None:
+            if aside is None:
+                self.doubted.append((len(self.open), len(self.items), self.worth))
+                self.items.append((DOUBTED, ""))
             self.items.append((LEFT_OUT if aside else tag, ""))
+            self.worth -= DOUBTED_TAG_COST
             if aside and tag not in VOID:
                 self.aside = len(self.open)
         if tag not in VOID:
@@ -122,34 +158,42 @@ class PageReader(HTMLParser):
     def handle_data(self, data):
         if self.aside is None:
             self.items.append((None, data))
+            self.worth += len(data.split())
 
+    def close(self):
+        super().close()
+        self.close_from(0)
 
-def read_page(html: str, by_class: bool = True) -> list[tuple[str | None, str]]:
-    reader = PageReader(by_class)
+
+def read_page(html: str, marks: set[str] = MARKS) -> list[tuple[str | None, str]]:
+    reader = PageReader(marks)
     unfinished = TAG_START.search(html, html.rfind(">") + 1)  # a page may break off within a tag
     reader.feed(html[: unfinished.start()] if unfinished else html)
     reader.close()
     return reader.items
 
 
-def best_run(items: list[tuple[str | None, str]], costs: dict[str, float]) -> tuple[int, int]:
-    """The stretch of items with the highest sum: a word counts 1, a tag minus its cost."""
-    best, run, start, found = 0.0, 0.0, 0, (0, 0)
+def best_run(items: list[tuple[str | None, str]], costs: dict[str, float]) -> tuple[float, int, int]:
+    """The highest sum of a stretch of items, and where that starts and ends: a word counts 1, a tag minus its cost."""
+    best, run, start, found = 0.0, 0.0, 0, (0.0, 0, 0)
     for i, (tag, text) in enumerate(items):
-        run += len(text.split()) if tag is None else -costs.get(tag, UNSEEN_COST)
+        run += len(text.split()) if tag is None else -costs.get(tag, DOUBT_COST if tag == DOUBTED else UNSEEN_COST)
         if run > best:
-            best, found = run, (start, i + 1)
+            best, found = run, (run, start, i + 1)
         if run <= 0:
             run, start = 0.0, i + 1
     return found
 
 
 def main_text(html: str, costs: dict[str, float]) -> str:
-    for by_class in (True, False):  # a page may put even its text under a class for asides
-        items = read_page(html, by_class)
-        start, end = best_run(items, costs)
-        if end:
-            break
+    items = read_page(html)
+    score, start, end = best_run(items, costs)
+    for marks, few in ((NEVER, FEW_WORDS), (set(), 0)):  # a page may put even its text under a class for asides
+        if score <= few:
+            others = read_page(html, marks)
+            found = best_run(others, costs)
+            if found[0] > FAR_MORE * score:
+                items, (score, start, end) = others, found
     parts = [text if tag is None else "" if tag.lstrip("/") in INLINE else " " for tag, text in items[start:end]]
     return " ".join("".join(parts).split())
 
@@ -157,7 +201,7 @@ def main_text(html: str, costs: dict[str, float]) -> str:
 def tag_places(html: str) -> list[dict]:
     """How often each tag stands within and outside the page's one article; empty without one."""
     items = read_page(html)
-    tags = [None if tag == LEFT_OUT else tag for tag, _ in items]
+    tags = [None if tag in (LEFT_OUT, DOUBTED) else tag for tag, _ in items]
     if tags.count("article") != 1 or "/article" not in tags:
         return []
     start, end = tags.index("article"), tags.index("/article")

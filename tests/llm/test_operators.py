@@ -112,6 +112,18 @@ def test_main_text_of_odd_pages():
     assert read("<p>cut off</p>" + "<!--" * 50_000) == read("<p>cut off</p>" + "<a " * 50_000) == "cut off"
 
 
+def test_main_text_under_names_that_are_partly_marked():
+    read = lambda html: main_text.main_text(html, {})
+    words = "Boats that look for fish follow the gulls, and gulls follow boats."
+    assert read(f"<p>One {words}</p><section id='related-work'><p>{words}</p></section><h2 id='search-algorithms'>Two</h2><p>{words}") == (
+        f"One {words} {words} Two {words}")
+    assert read(f"<div class='layout has-sidebar'><p>{words}</p><div class=sidebar>{words}</div></div><p>&copy; Site") == words
+    assert read(f"<div class='content-sidebar-wrap'><p>{words}</p></div>") == words
+    assert read(f"<p>{words}</p><div class='related-reads'><a>More</a> <a>on gulls</a></div><p>{words}") == f"{words} {words}"
+    assert read(f"<div class=sidebar><p>{words * 3}</p></div><p>&copy;") == words * 3
+    assert read(f"<p>A film of gulls</p><div class=comments><p>{words * 9}</p></div>") == "A film of gulls"
+
+
 def test_elements_left_out_end_where_html_ends_them():
     read = lambda html: main_text.main_text(html, {})
     assert read("<p class=notice>Note<p>Second paragraph<p>Third") == "Second paragraph Third"
