@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,19 +53,76 @@ SENSITIVE = {
 # Values that stand in for a secret in examples.
 PLACEHOLDER = re.compile(r"(?i)x{4,}|\*{3,}|\.{3}|your|example|changeme|placeholder|redacted|<|\$\{|\{\{")
 
+BORDER = 10  # characters of a placeholder that may stand on one side of a plus sign
+ENOUGH_BITS = 40
+MOST_COUNTED = 1 << 40  # a constant may be doubled over and over
+
 
 def name_sensitivity(name: str) -> float:
     words = {w.lower() for w in NAME_WORD.findall(name)}
     return max((SENSITIVE.get(w, 0.0) for w in words), default=0.0)
 
 
-def literal_strength(value: str) -> float:
-    """0 to 1: entropy of the characters over 40 bits, halved for values of letters only."""
-    if len(value) < 8 or PLACEHOLDER.search(value) or any(c.isspace() for c in value):
-        return 0.0
-    n = len(value)
-    bits = -sum(c * math.log2(c / n) for c in Counter(value).values())
-    return min(1.0, bits / 40) * (0.5 if value.isalpha() else 1.0)
+@dataclass(eq=False, slots=True)
+class Value:
+    """A literal, or what is joined from several, with all that its strength depends on."""
+
+    parts: list[Value] | tuple[int, int]  # of a literal, its span
+    counts: Counter  # of characters; no more are added once ``bits`` reach ENOUGH_BITS
+    bits: float
+    flawed: bool  # holds a blank or stands in for a secret
+    letters: bool
+    ends: str  # the whole value if short, else both ends
+    reported: bool = False
+
+    def strength(self) -> float:
+        """0 to 1: entropy of the characters over 40 bits, halved for values of letters only."""
+        if self.flawed or sum(self.counts.values()) < 8:
+            return 0.0
+        return min(1.0, self.bits / ENOUGH_BITS) * (0.5 if self.letters else 1.0)
+
+    def report(self, found: set[tuple[int, int]]) -> None:
+        """Add the spans of all literals in it, each value once."""
+        left = [self]
+        while left:
+            value = left.pop()
+            if not value.reported:
+                value.reported = True
+                if isinstance(value.parts, tuple):
+                    found.add(value.parts)
+                else:
+                    left += value.parts
+
+
+def _entropy(counts: Counter) -> float:
+    n = sum(counts.values())
+    return -sum(c * math.log2(c / n) for c in counts.values())
+
+
+def _ends(text: str) -> str:
+    return text if len(text) <= 2 * BORDER else f"{text[:BORDER]}\0{text[-BORDER:]}"
+
+
+def literal(text: str, span: tuple[int, int]) -> Value:
+    value = text[slice(*span)]
+    flawed = bool(PLACEHOLDER.search(value)) or any(c.isspace() for c in value)
+    counts = Counter() if flawed else Counter(value)
+    return Value(span, counts, _entropy(counts), flawed, value.isalpha() or not value, _ends(value))
+
+
+def joined(parts: list[Value]) -> Value:
+    """One value of several, at a cost that does not depend on how long these are."""
+    ends = "".join(p.ends for p in parts)
+    flawed = any(p.flawed for p in parts) or bool(PLACEHOLDER.search(ends))
+    most = max(parts, key=lambda p: p.bits)
+    counts, bits = most.counts, most.bits
+    if bits < ENOUGH_BITS and not flawed:
+        counts = Counter()
+        for part in parts:
+            counts.update(part.counts)
+        counts = Counter({c: min(n, MOST_COUNTED) for c, n in counts.items()})
+        bits = _entropy(counts)
+    return Value(parts, counts, bits, flawed, all(p.letters for p in parts), _ends(ends))
 
 
 def _name_before(text: str, at: int, floor: int) -> str:
@@ -82,7 +140,16 @@ def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]
 
     Assignments within a literal that was found are not looked at again.
     """
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value | tuple[int, int]] = {}  # single literals as spans until their value is needed
+    literals: dict[tuple[int, int], Value] = {}
+
+    def value_of(part: Value | tuple[int, int]) -> Value:
+        if isinstance(part, Value):
+            return part
+        if part not in literals:
+            literals[part] = literal(text, part)
+        return literals[part]
+
     found: set[tuple[int, int]] = set()
     longest = done = word_end = found_end = 0
     for op in OPERATOR.finditer(text):
@@ -102,16 +169,16 @@ def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]
             if at == word_end:
                 continue
             known = constants.get(text[at:word_end]) if word_end - at <= longest else None
-            parts, end = [*(known or [(at, word_end)])], word_end
+            parts, end = [known or (at, word_end)], word_end
         while more := JOINED.match(text, end):
-            parts += more.lastindex == 3 and constants.get(more[3]) or [more.span(more.lastindex)]
+            parts.append(more.lastindex == 3 and constants.get(more[3]) or more.span(more.lastindex))
             end = more.end()
-        parts = list(dict.fromkeys(parts))
-        constants[name] = parts if len(parts) <= 64 else parts[:1]
+        value = constants[name] = parts[0] if len(parts) == 1 else joined([*map(value_of, dict.fromkeys(parts))])
         longest = max(longest, len(name))
         if weight := name_sensitivity(name):
-            if weight * literal_strength("".join(text[a:b] for a, b in parts)) >= threshold:
-                found.update(parts)
+            value = value_of(value)
+            if weight * value.strength() >= threshold:
+                value.report(found)
                 found_end = end
     return sorted(found)
 

@@ -39,6 +39,17 @@ def test_constants_carry_secrets_to_sensitive_names():
     assert found(f"token = {KEY}") and not found(secrets.mask(f"token = {KEY}"))
 
 
+def test_constants_keep_all_their_parts():
+    pieces = [f"q{i}z" for i in range(100)]  # made up for this test
+    whole = "KEY = " + " + ".join(f'"{p}"' for p in pieces) + "\npassword = KEY\n"
+    assert found(whole) == [("literal", p) for p in pieces]
+    grown = 'k = "q"\n' + "".join(f'k = k + "{p}"\n' for p in pieces) + "password = k"
+    assert found(grown) == [("literal", p) for p in ["q", *pieces]]
+    assert not found(whole.replace('"q50z"', '"chan" + "geme"')) and not found(whole.replace("q50z", "q 50z"))
+    assert len(found('token = "q7"\n' + 'token = token + "x8"\n' * 50_000)) > 49_000
+    assert not found('k = "a"\n' + "j = k + k\nk = j + j\n" * 20_000 + "password = k")
+
+
 def test_words_full_of_operators_are_read_once():
     assert found(f"user:password:{KEY}") == [("assign", f"password:{KEY}"), ("literal", KEY)]
     assert found(f"page?a=1&b={KEY}") == [] and len(found("a=b:" * 200_000)) == 0
