@@ -24,6 +24,8 @@ from boxoffice.tables import load
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
+LEAST_WINDOWS = 20
+STEPS_PER_LANGUAGE = 6
 
 
 def windows_of(raw: bytes) -> np.ndarray:
@@ -100,28 +102,33 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], filters
     return net
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 1500, most_languages: int = 200) -> ByteNetwork | None:
-    """Train on about ``per_language`` windows of each of the most frequent languages.
+def learn_languages(labelled: DataFrame, per_language: int = 1500, in_all: int = 300_000) -> ByteNetwork | None:
+    """Train on about ``per_language`` windows of every language, fewer where that makes more than ``in_all``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``. One window is cut from
     each drawn text, at a place that depends on its id; at most twice the
-    stated number reach the driver.
+    stated number reach the driver. However many languages there are, each gets
+    ``LEAST_WINDOWS``, or all its texts.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
     languages = sorted(r["lang"] for r in counts)
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))
+    per_language = min(per_language, max(in_all // len(languages), LEAST_WINDOWS))
+    shares = labelled.sparkSession.createDataFrame(
+        [(r["lang"], per_language / r["count"]) for r in counts], "lang string, share double")
     key, room = F.col("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(0))
-    drawn = known.where(share_of(key, 21) < share[F.col("lang")])
+    drawn = known.join(F.broadcast(shares), "lang").where(share_of(key, 21) < F.col("share"))
     start = 1 + F.floor(share_of(key, 22) * (room + 1)).cast("int")
     cut = drawn.select("lang", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("piece"))
     rows = sorted((r["lang"], r["piece"]) for r in cut.limit(2 * per_language * len(languages)).collect())
     if not rows:
         return None
     windows = np.concatenate([windows_of(piece.encode()[:WINDOW]) for _, piece in rows])
-    return train(windows, np.array([languages.index(lang) for lang, _ in rows]), languages)
+    number = {lang: i for i, lang in enumerate(languages)}
+    steps = max(600, STEPS_PER_LANGUAGE * len(languages))
+    return train(windows, np.array([number[lang] for lang, _ in rows]), languages, steps=steps)
 
 
 def language_of(text: Column, network: ByteNetwork | None) -> Column:

@@ -93,6 +93,18 @@ def test_quality_and_language_on_held_out_documents(spark, sf01):
     assert len(named) > 150 and (named.lang == named.lang_pred).mean() > 0.97
 
 
+def test_rare_languages_are_learned_too(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(210):  # made-up languages of a few words each; the last ones are the rarest
+        words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(8)]
+        rows += [(len(rows) + j, " ".join(rng.choice(words, 40)), f"x{i:03}") for j in range(8 if i < 200 else 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language.learn_languages(docs)
+    named = docs.where("lang >= 'x200'").select("lang", language.language_of(F.col("text"), network)["lang_pred"].alias("found"))
+    assert np.mean([r["lang"] == r["found"] for r in named.collect()]) > 0.9
+
+
 def test_quality_rules_keep_good_documents(spark, sf01):
     judged = quality_rules.document_rules(spark, sf01).join(load(spark, sf01, "labels"), "doc_id").where("not base_failed")
     table = judged.toPandas()
