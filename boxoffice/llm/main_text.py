@@ -8,11 +8,15 @@ many words, tags within it almost nothing.
 
 Elements that say by name, class or role that they hold menus, notices,
 adverts, forms or reader comments neither score nor appear in the text,
-wherever they stand. Where only part of a class or id says so, as in
-``related-work``, the element must hold enough words to make up for that and
-for its tags. If next to nothing is left of a page, texts under classes for
-menus and the like are read as well. A null page counts as empty; a page without words has
-an empty text.
+wherever they stand. If an ``article`` (or else a ``main``) element has any
+words left, these alone score, and no tag within it costs anything, so it is
+taken whole. On other pages an element of which only part of a class or id says
+so, as in ``related-work``, must hold enough words to make up for that and for
+its tags, and if next to nothing is left, texts under classes for menus and the
+like are read as well.
+
+A null page counts as empty; a page without words has an empty text. Repeated
+rows each get their own text, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from boxoffice.llm.statistics import share_of
 from boxoffice.tables import load
 
 # Elements that never hold main text.
-ASIDE = set("""nav aside footer form script style noscript template title svg math iframe object canvas audio video
+ASIDE = set("""nav aside footer form script style noscript template title svg annotation annotation-xml iframe object canvas audio video
     select button textarea input dialog menu datalist fieldset""".split())
 # Words in a class, id or role that mark an element as no main text.
 MARKS = set("""ad ads advert adverts advertisement sponsor sponsored promo promotion banner nav navbar navigation menu
@@ -45,7 +49,10 @@ NEUTRAL = set("""area articles bar block bottom box button buttons container for
     list outer post posts right section site slot stories top unit wrap wrapper""".split())
 LAYOUT = re.compile(r"(?i)(?:has|with|without|no|is)[-_]")  # such a class describes what stands beside the text
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong
-    strike sub sup time tt u var wbr""".split())
+    strike sub sup time tt u var wbr
+    math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub
+    msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
+UNSEEN = INLINE | set("script style template annotation annotation-xml".split())  # left out, these part no words
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag may be missing: a start tag closes open ones of the first tags, unless one of the others is between.
 CELLS, SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
@@ -104,7 +111,7 @@ class PageReader(HTMLParser):
                     if words <= MARKS | NEUTRAL | {"header"}:
                         return True
                     partly |= tag not in TEXT_TAGS and (kind, tag) != ("id", "section")
-        return None if partly else False
+        return None if partly and not self.in_article() else False
 
     def in_article(self) -> bool:
         return max(self.places["article"][-1], self.places["main"][-1]) >= 0
@@ -135,7 +142,8 @@ class PageReader(HTMLParser):
             if aside is None:
                 self.doubted.append((len(self.open), len(self.items), self.worth))
                 self.items.append((DOUBTED, ""))
-            self.items.append((LEFT_OUT if aside else tag, ""))
+            if not aside or tag not in UNSEEN:
+                self.items.append((LEFT_OUT if aside else tag, ""))
             self.worth -= DOUBTED_TAG_COST
             if aside and tag not in VOID:
                 self.aside = len(self.open)
@@ -173,11 +181,33 @@ def read_page(html: str, marks: set[str] = MARKS) -> list[tuple[str | None, str]
     return reader.items
 
 
+def places_within(items: list[tuple[str | None, str]]) -> list[bool] | None:
+    """Which items stand within an article, or else a main element, that has words; None without one."""
+    for home in ("article", "main"):
+        depth, within, words = 0, [], False
+        for tag, text in items:
+            depth = max(0, depth - (tag == f"/{home}"))
+            within.append(depth > 0)
+            words |= depth > 0 and not text.isspace() and text != ""
+            depth += tag == home
+        if words:
+            return within
+    return None
+
+
 def best_run(items: list[tuple[str | None, str]], costs: dict[str, float]) -> tuple[float, int, int]:
-    """The highest sum of a stretch of items, and where that starts and ends: a word counts 1, a tag minus its cost."""
+    """The highest sum of a stretch of items, and where that starts and ends.
+
+    A word counts 1 and a tag minus its cost. On a page whose article has words, those outside count against
+    a stretch and tags within it nothing.
+    """
     best, run, start, found = 0.0, 0.0, 0, (0.0, 0, 0)
+    home = places_within(items)
     for i, (tag, text) in enumerate(items):
-        run += len(text.split()) if tag is None else -costs.get(tag, DOUBT_COST if tag == DOUBTED else UNSEEN_COST)
+        if tag is None:
+            run += len(text.split()) * (1 if home is None or home[i] else -1)
+        elif home is None or not home[i]:
+            run -= costs.get(tag, DOUBT_COST if tag == DOUBTED else UNSEEN_COST)
         if run > best:
             best, found = run, (run, start, i + 1)
         if run <= 0:
@@ -189,7 +219,7 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     items = read_page(html)
     score, start, end = best_run(items, costs)
     for marks, few in ((NEVER, FEW_WORDS), (set(), 0)):  # a page may put even its text under a class for asides
-        if score <= few:
+        if score <= few and places_within(items) is None:
             others = read_page(html, marks)
             found = best_run(others, costs)
             if found[0] > FAR_MORE * score:
@@ -225,8 +255,7 @@ def learn_tag_costs(pages: DataFrame, rows: int = 2_000, scale: float = 6.0) ->
     sample = pages.where(share_of(F.col("page_id"), 31) < share).limit(2 * rows)
     places = sample.select(F.explode(count_places("html")).alias("p")).groupBy("p.tag")
     counts = places.agg(F.sum("p.within").alias("within"), F.sum("p.outside").alias("outside"))
-    seen = counts.orderBy(F.desc(F.col("within") + F.col("outside")), "tag").limit(1_000).collect()
-    return {r["tag"]: max(0.1, scale * math.log((r["outside"] + 1) / (r["within"] + 1))) for r in seen}
+    return {r["tag"]: max(0.1, scale * math.log((r["outside"] + 1) / (r["within"] + 1))) for r in counts.collect()}
 
 
 def extracted(html: Column, costs: dict[str, float]) -> Column:
