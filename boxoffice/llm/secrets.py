@@ -1,8 +1,14 @@
 """Secrets in texts: assignment-aware lexing next to fixed credential patterns.
 
 The lexer reads a text as source or configuration code. Around every ``=``,
-``:``, ``:=`` or ``=>`` it takes the name before and the expression after it
-(quoted literals, bare words, names of earlier constants, joined by ``+``).
+``:``, ``:=`` or ``=>`` it takes the name before (past a type, as in
+``password: str = ``) and the expression after it: quoted literals with any
+prefix or quotes, in brackets or on the next line too, and bare words, all joined
+by ``+`` or by standing side by side. A bare word is the value of an earlier
+constant of that name; built like a name in code, or called, it is no literal.
+Attributes that go in pairs (``key="Password" value="..."``) and elements
+(``<password>...</password>``) name their values as well.
+
 Constants are propagated, so in ``a = "x81k"; password = a + "q77p"`` both
 literals are found. A literal counts as a secret when the sensitivity of the
 name it reaches times the literal's own randomness is high enough.
@@ -11,6 +17,9 @@ Fixed patterns find what needs no such context: well-known names with a long
 value (``assign``), access key ids (``access``) and long hexadecimal strings
 (``hex``). Literals found by the lexer are of kind ``literal``.
 
+Masking leaves alone what a fixed pattern took for a value but is a name in code,
+as in ``token = self.next_token()``.
+
 Null texts count as empty and hold nothing. Repeated rows each get their own
 result. Extra columns are kept by :func:`mask_secrets` and ignored otherwise.
 """
@@ -37,21 +46,31 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])=(?![=>])|:(?![:=/])")
-QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'""")
+OPERATOR = re.compile(r"=>|:=|(?<![=!<>:])=(?![=>])|(?<!:):(?![:/=])")
+STRING = r"""([A-Za-z]{0,2})(?:\"{3}(.*?)\"{3}|'{3}(.*?)'{3}|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`]*)`)"""
+# A literal may follow after brackets or a line break, in which case more of them may do so too.
+QUOTED = re.compile(r"[ \t]*(\\?\r?\n[ \t]*)?([(\[]\s*)*" + STRING, re.DOTALL)
 BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>+]+""")
 BLANKS = re.compile(r"[ \t]*")
 # What a plus sign may join to an expression: a bare word here ends before an operator.
-JOINED = re.compile(r"""[ \t]*\+[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>+=:]+))""")
+JOINED = re.compile(r"""[ \t]*\+\s*(?:%s|([^\s"'`,;(){}\[\]<>+=:]+))""" % STRING, re.DOTALL)
+BESIDE = re.compile(r"[ \t]*" + STRING, re.DOTALL)
+BESIDE_IN_BRACKETS = re.compile(r"\s*" + STRING, re.DOTALL)
+TYPE = re.compile(r"[\w\s.&'|<>\[\],?*]+")
+TYPE_WORDS = {"string", "str", "bytes", "text", "byte"}  # some languages put the type after the name
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*)>\s*([^<>\s]+)\s*</")
+NAMING, VALUED = {"key", "name", "id"}, {"value", "val", "content"}  # attributes that go in pairs
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+CODE_NAME = re.compile(r"[$@&*]*[A-Za-z_]\w*(?:(?:\.|->|::)[A-Za-z_]\w*)*")
+
 # How strongly a word within a name says that its value is secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "pass": 0.8, "secret": 1.0, "token": 0.9,
     "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "auth": 0.7, "private": 0.6, "key": 0.6,
 }
 # Values that stand in for a secret in examples.
-PLACEHOLDER = re.compile(r"(?i)x{4,}|\*{3,}|\.{3}|your|example|changeme|placeholder|redacted|<|\$\{|\{\{")
+PLACEHOLDER = re.compile(r"(?i)x{4,}|\*{3,}|\.{3}|your|example|changeme|placeholder|redacted|<|\$\{|\{\{|%[sdr(]|^[0-9.]+$")
 
 BORDER = 10  # characters of a placeholder that may stand on one side of a plus sign
 ENOUGH_BITS = 40
@@ -71,15 +90,15 @@ class Value:
     counts: Counter  # of characters; no more are added once ``bits`` reach ENOUGH_BITS
     bits: float
     flawed: bool  # holds a blank or stands in for a secret
-    letters: bool
+    plain: bool  # only letters, or built like a name
     ends: str  # the whole value if short, else both ends
     reported: bool = False
 
     def strength(self) -> float:
-        """0 to 1: entropy of the characters over 40 bits, halved for values of letters only."""
+        """0 to 1: entropy of the characters over 40 bits, halved for plain values."""
         if self.flawed or sum(self.counts.values()) < 8:
             return 0.0
-        return min(1.0, self.bits / ENOUGH_BITS) * (0.5 if self.letters else 1.0)
+        return min(1.0, self.bits / ENOUGH_BITS) * (0.5 if self.plain else 1.0)
 
     def report(self, found: set[tuple[int, int]]) -> None:
         """Add the spans of all literals in it, each value once."""
@@ -89,7 +108,8 @@ class Value:
             if not value.reported:
                 value.reported = True
                 if isinstance(value.parts, tuple):
-                    found.add(value.parts)
+                    if value.parts[0] < value.parts[1]:
+                        found.add(value.parts)
                 else:
                     left += value.parts
 
@@ -107,7 +127,8 @@ def literal(text: str, span: tuple[int, int]) -> Value:
     value = text[slice(*span)]
     flawed = bool(PLACEHOLDER.search(value)) or any(c.isspace() for c in value)
     counts = Counter() if flawed else Counter(value)
-    return Value(span, counts, _entropy(counts), flawed, value.isalpha() or not value, _ends(value))
+    plain = not value or value.isalpha() or like_a_name(text, *span)
+    return Value(span, counts, _entropy(counts), flawed, plain, _ends(value))
 
 
 def joined(parts: list[Value]) -> Value:
@@ -122,17 +143,42 @@ def joined(parts: list[Value]) -> Value:
             counts.update(part.counts)
         counts = Counter({c: min(n, MOST_COUNTED) for c, n in counts.items()})
         bits = _entropy(counts)
-    return Value(parts, counts, bits, flawed, all(p.letters for p in parts), _ends(ends))
+    return Value(parts, counts, bits, flawed, all(p.plain for p in parts), _ends(ends))
+
+
+def like_a_name(text: str, start: int, end: int) -> bool:
+    """Whether a word is built like a name in code: of whole words, with one number at most."""
+    name = CODE_NAME.match(text, start)
+    if not name or name.end() != end:
+        return False
+    parts = NAME_WORD.findall(name[0])
+    return len(re.findall("[0-9]+", name[0])) < 2 and sum(map(len, parts)) >= 2.5 * len(parts)
 
 
-def _name_before(text: str, at: int, floor: int) -> str:
+def _name_before(text: str, at: int, floor: int) -> tuple[str, int]:
+    """The name that ends before ``at``, and where it starts."""
     end = at
-    while end > floor and text[end - 1] in " \t\"']":
+    while end > floor and text[end - 1] in " \t\"'[]?+":
         end -= 1
     start = end
     while start > floor and (text[start - 1].isalnum() or text[start - 1] in "_-."):
         start -= 1
-    return text[start:end]
+    if text[start:end] in TYPE_WORDS and start > floor and text[start - 1] == " ":
+        return _name_before(text, start, floor)
+    return text[start:end], start
+
+
+def _literals(text: str, at: int) -> tuple[list[tuple[int, int]], int, bool]:
+    """Spans of the quoted literals that start an expression, where they end, and whether one is a template."""
+    first = QUOTED.match(text, at)
+    if not first:
+        return [], at, False
+    beside = BESIDE_IN_BRACKETS if first[2] else BESIDE
+    spans, end, template = [first.span(first.lastindex)], first.end(), "f" in first[3].lower() and "{" in first[first.lastindex]
+    while more := beside.match(text, end):
+        spans.append(more.span(more.lastindex))
+        end, template = more.end(), template or "f" in more[1].lower() and "{" in more[more.lastindex]
+    return spans, end, template
 
 
 def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
@@ -152,43 +198,74 @@ def assigned_secrets(text: str, threshold: float = 0.5) -> list[tuple[int, int]]
 
     found: set[tuple[int, int]] = set()
     longest = done = word_end = found_end = 0
+    typed = paired = None  # the name before the last colon; the value of the last naming attribute, and its end
     for op in OPERATOR.finditer(text):
         if op.start() < found_end:
             continue
-        name = _name_before(text, op.start(), done)
+        name, _ = _name_before(text, op.start(), done)
+        if typed and op[0] == "=" and TYPE.fullmatch(text, done, op.start()) and "\n" not in text[done : op.start()]:
+            name = typed
+        typed = name if op[0] == ":" else None
         done = op.end()
         if not name:
             continue
-        at = BLANKS.match(text, done).end()
-        if quoted := QUOTED.match(text, at):
-            parts, end = [quoted.span(quoted.lastindex)], quoted.end()
-        else:
+        parts, end, template = _literals(text, done)
+        if not parts:
+            at = BLANKS.match(text, done).end()
             if at >= word_end:  # else still within the word that an earlier operator met
                 word = BARE.match(text, at)
                 word_end = word.end() if word else at
             if at == word_end:
                 continue
             known = constants.get(text[at:word_end]) if word_end - at <= longest else None
+            if not known and (text[word_end : word_end + 1] in ("(", "[") or like_a_name(text, at, word_end)):
+                if name.lower() in NAMING:
+                    paired = text[at:word_end], word_end
+                continue
             parts, end = [known or (at, word_end)], word_end
         while more := JOINED.match(text, end):
-            parts.append(more.lastindex == 3 and constants.get(more[3]) or more.span(more.lastindex))
+            word = more[7]
+            if word and word not in constants and like_a_name(text, *more.span(7)):
+                break
+            parts.append(constants.get(word) or more.span(7) if word else more.span(more.lastindex))
             end = more.end()
+        kind = name.lower()
+        if kind in NAMING and len(parts) == 1 and isinstance(parts[0], tuple):
+            paired = text[slice(*parts[0])], end
+        elif kind in VALUED and paired:
+            if not re.search("[<>{}]", text[paired[1] : op.start()]):
+                name = paired[0]
+            paired = None
         value = constants[name] = parts[0] if len(parts) == 1 else joined([*map(value_of, dict.fromkeys(parts))])
         longest = max(longest, len(name))
-        if weight := name_sensitivity(name):
+        weight = 0.0 if template else name_sensitivity(name)
+        if weight:
             value = value_of(value)
             if weight * value.strength() >= threshold:
                 value.report(found)
                 found_end = end
+    for element in ELEMENT.finditer(text) if "</" in text else ():
+        if name_sensitivity(element[1]) * literal(text, element.span(2)).strength() >= threshold:
+            found.add(element.span(2))
     return sorted(found)
 
 
+def names_code(text: str, start: int, end: int) -> bool:
+    """Whether the unquoted value of an assignment is a name in code, not a setting."""
+    if text[start - 1] in "\"'":
+        return False
+    if text[end : end + 1] in ("(", "["):
+        return True
+    alone = text[end : end + 1] in ("", "\n", "\r") and text[start - 1] in "=:"  # as in a file of settings
+    return like_a_name(text, start, end) and not (alone and text[start:end].isalnum())
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int, int]]:
     """``(start, kind number, end, start of the secret value)`` of every finding, in order."""
     found = [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         found += [(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
         found += [(a, 3, b, a) for a, b in assigned_secrets(text)]
     return sorted(found)
@@ -219,7 +296,8 @@ def secret_spans(text: Column) -> Column:
 def mask(text: str) -> str:
     """The text with every secret value replaced by a fixed marker."""
     out, done = [], 0
-    for start, end in sorted((v, b) for _, _, b, v in find_secrets(text)):
+    values = ((v, b) for _, kind, b, v in find_secrets(text) if kind or not names_code(text, v, b))
+    for start, end in sorted(values):
         if start >= done:
             out += [text[done:start], MASK]
         done = max(done, end)
