@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxoffice.config import ensure_checkpoint_dir
+from boxoffice.operators.joins import broadcast_if_small
 from boxoffice.tables import load
 
 # Letters and all bytes beyond ASCII make terms, A-Z read as a-z; the rest parts them.
@@ -136,8 +137,8 @@ def audit(docs: DataFrame, min_documents: int = 30, top_terms: int = 50) -> Data
     counts = count_terms(docs).checkpoint()
     used = counts.where("term != ''")
     kept = used.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"), F.sum("documents").alias("documents"))
-    kept = kept.where(F.col("documents") >= min_documents).drop("documents")
-    used = used.drop("documents").join(kept, ["lang", "term"]).checkpoint()
+    kept = kept.where(F.col("documents") >= min_documents).drop("documents").checkpoint()
+    used = used.drop("documents").join(broadcast_if_small(kept, kept.count()), ["lang", "term"]).checkpoint()
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_uses").alias("lang_total"))
     sizes = counts.where("term = ''").groupBy("lang").agg(F.count("*").alias("n_groups"))
     langs = sizes.join(langs, "lang", "left").na.fill(0, ["terms", "lang_total"]).select(
