@@ -68,5 +68,5 @@ def test_vectors_that_take_no_part(spark):
         "vec_id", vector_search.scaled(F.col("embedding")).alias("vector")).where("vector is not null and vec_id is not null")
     found = vector_search.top_k(vectors, vectors.where("vec_id = 0"), 6).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == [9, 1, 6, 6, 7, 8]
-    assert [r["score"] for r in found] == [1024 << 27, *[2 * 1024**2] * 4, 0]
+    assert [r["score"] for r in found] == [2**63 - 1, *[2 * 1024**2] * 4, 0]
     assert vector_search.top_k(vectors.where("false"), vectors.where("false")).collect() == []

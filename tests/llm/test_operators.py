@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import html
+import importlib
+import inspect
 import os
 import re
 from collections import Counter
@@ -39,6 +42,79 @@ def test_constants_carry_secrets_to_sensitive_names():
     assert found(f"token = {KEY}") and not found(secrets.mask(f"token = {KEY}"))
 
 
+@pytest.mark.parametrize("code", [
+    'password: str = "%s"', 'const apiKey: string = "%s"', "let pwd: &'static str = '%s';", 'var pwd string = "%s"',
+    'char pwd[] = "%s";', 'config["pwd"] = "%s"', 'pwd += "%s"', 'password = ("%s")', 'password = b"%s"', "pwd = f'%s'",
+    'password = """%s"""', "pwd = `%s`", 'pwd =\n    "%s"', 'pwd = \\\n  "%s"', 'pwd = (\n    "%s"\n)', '<add key="Password" value="%s"/>',
+    '{"name": "DB_PASSWORD", "value": "%s"}', "- name: TOKEN\n  value: %s", "<password>%s</password>", "auth: %s",
+])
+def test_literals_in_the_syntax_of_many_languages(code):
+    assert found(code % KEY) == [("literal", KEY)] and secrets.mask(code % KEY) == code % secrets.MASK
+
+
+@pytest.mark.parametrize("code", [
+    "sorted(rows, key=operator.itemgetter(1))", 'password = os.getenv("X")', "token = self.cache_key_for(row)", "key = default_key",
+    "login(password=settings.database_password)", 'pwd = f"{user}:{host_name_of_it}"', 'key = "spark.task.resource.gpu.amount"',
+])
+def test_names_in_code_are_no_secrets(code):
+    assert secrets.mask(code) == code and not [k for k, _ in found(code) if k != "assign"]
+
+
+@pytest.mark.parametrize("module", ["argparse", "getpass", "heapq", "http.client", "netrc", "smtplib", "tokenize", "email.message"])
+def test_source_code_passes_the_masking_unchanged(module):
+    source = inspect.getsource(importlib.import_module(module))
+    assert secrets.mask(source) == source
+
+
+def test_fixed_patterns_match_a_search_from_every_place():
+    rng = np.random.default_rng(8)
+    pieces = ["password", "Token", "api_key", "=", ":", " ", "'", "AKIA", "AKIA" + "Q7" * 8, "0123456789abcdef", "ab", "é", "\n", "x-9", "Zz" * 7]
+
+    def plain(text, fits):
+        """Leftmost spans from each place on, grown as far as they fit."""
+        spans, at = [], 0
+        while at < len(text):
+            end = fits(text, at)
+            spans, at = (spans + [(at, end)], end) if end else (spans, at + 1)
+        return spans
+
+    def run_of(chars, text, at):
+        end = at
+        while end < len(text) and text[end] in chars:
+            end += 1
+        return end
+
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def access(text, at):
+        end = run_of(letters + "0123456789", text, at + 4)
+        return end if text.startswith("AKIA", at) and end > at + 4 else None
+
+    def value_start(text, at):
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:].lower().startswith(n)), None)
+        if name is None:
+            return None
+        end = at + len(name)
+        end = run_of(" ", text, end + (text[end : end + 1] in ("'", '"')))
+        if text[end : end + 1] not in ("=", ":"):
+            return None
+        end = run_of(" ", text, end + 1)
+        return end + (text[end : end + 1] in ("'", '"'))
+
+    def assign(text, at):
+        start = value_start(text, at)
+        end = start and run_of(letters + letters.lower() + "0123456789+/_.=-", text, start)
+        return end if start and end > start else None
+
+    for _ in range(400):
+        text = "".join(rng.choice(pieces, rng.integers(1, 25)))
+        spans = [[(a, b) for a, k, b, _ in secrets.find_secrets(text) if k == kind] for kind in range(3)]
+        assert spans[0] == [(a, b) for a, b in plain(text, assign) if b - value_start(text, a) >= 12]
+        assert spans[1] == [(a, b) for a, b in plain(text, access) if b - a >= 18]
+        hexes = plain(text, lambda t, a: run_of("0123456789abcdef", t, a) if t[a] in "0123456789abcdef" else None)
+        assert spans[2] == [(a, b) for a, b in hexes if b - a >= 16]
+
+
 def test_constants_keep_all_their_parts():
     pieces = [f"q{i}z" for i in range(100)]  # made up for this test
     whole = "KEY = " + " + ".join(f'"{p}"' for p in pieces) + "\npassword = KEY\n"
@@ -54,6 +130,8 @@ def test_words_full_of_operators_are_read_once():
     assert found(f"user:password:{KEY}") == [("assign", f"password:{KEY}"), ("literal", KEY)]
     assert found(f"page?a=1&b={KEY}") == [] and len(found("a=b:" * 200_000)) == 0
     assert found(f"pwd={KEY}&" + "token=" * 100_000)[0][0] == "literal"
+    for piece in ("= (", "k:\n\n", 'k = """', "<k>", "k='", "key=a value=", "k: a = ", "k = 'a' 'b' + "):
+        assert not found(piece * 100_000)
 
 
 def test_repeated_words_match_brute_force():
@@ -147,6 +225,19 @@ def test_main_text_under_names_that_are_partly_marked():
     assert read(f"<p>A film of gulls</p><div class=comments><p>{words * 9}</p></div>") == "A film of gulls"
 
 
+def test_an_article_is_taken_whole_whatever_stands_beside_it():
+    read = lambda html: main_text.main_text(html, {"article": 40.0, "/article": 40.0, "p": 3.0, "h2": 9.0})
+    short, words = "Gulls argued over scraps of old bread.", "Boats look for fish. " * 50
+    assert read(f"<article><p>{short}</p></article><div class=sidebar><p>{words}</p></div>") == short
+    assert read(f"<div><p>{words}</p></div><main><article><p>{short}</p></article></main><p>{words}</p>") == short
+    assert read(f"<main><h2>One</h2><p>{short}</p><h2>End</h2></main><div>{words}</div>") == f"One {short} End"
+    kept = "<div class='related-work'><p>One two three.</p></div>"
+    assert read(f"<article>{kept}<p>{short}</p><p></p><h2>Fin</h2></article>") == f"One two three. {short} Fin"
+    assert read(f"<article></article><p>{short}</p>") == read(f"<article> <nav>menu</nav></article><p>{short}</p>") == short
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert read(f"<article><p>So {formula}, it says.</p></article>") == "So x=2, it says."
+
+
 def test_elements_left_out_end_where_html_ends_them():
     read = lambda html: main_text.main_text(html, {})
     assert read("<p class=notice>Note<p>Second paragraph<p>Third") == "Second paragraph Third"
@@ -164,7 +255,18 @@ def test_pages_give_back_their_articles(spark, sf01):
     found = main_text.page_texts(spark, sf01).toPandas()
     for page, text in zip(found.page_id, found.text):
         inner = re.search("<article>(.*)</article>", pages[page], re.S)[1]
-        assert len(text.split()) == len(re.sub("<[^>]*>", " ", inner).split())
+        inner = re.sub(r"<(script|style)\b.*?</\1>|<!--.*?-->", "", inner, flags=re.S)
+        blocks = re.sub("<[^>]*>", " ", re.sub("</?(b|i|a|em|span|strong)\\b[^>]*>", "", inner))
+        assert text == " ".join(html.unescape(blocks).split())
+
+
+def test_every_page_has_a_row_whatever_it_holds(spark):
+    rows = [(1, None), (2, ""), (1, None), (3, "<p>One"), (3, "<p>One"), (None, "<p>" + "word " * 90_000), (4, "\x00<")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    costs = main_text.learn_tag_costs(pages)
+    texts = pages.select("page_id", main_text.extracted(F.col("html"), costs).alias("t")).collect()
+    assert [len(r["t"].split()) for r in texts][:6] == [0, 0, 0, 1, 1, 90_000] and len(texts) == len(rows)
+    assert pages.where("false").select(main_text.extracted(F.col("html"), costs)).collect() == []
 
 
 def test_near_groups_match_brute_force(spark, monkeypatch):
@@ -203,18 +305,49 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(spark):
     assert simhash.fingerprint(text.encode()) & (2**64 - 1) == sum(1 << b for b, on in enumerate(bits) if on)
 
 
+def assert_top_ten(spark, x, every=30):
+    """The ten best of every so many vectors, by comparing all of them."""
+    table = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = vector_search.top_k(table, table.where(f"vec_id % {every} = 0")).orderBy("query_id", "rank").toPandas()
+    whole = [[int(c) for c in v] for v in x]
+    for q in range(0, len(x), every):
+        scores = [sum(a * b for a, b in zip(v, whole[q])) for v in whole]
+        best = sorted((i for i in range(len(x)) if i != q), key=lambda i: (-scores[i], i))[:10]
+        mine = found[found.query_id == q]
+        assert list(mine.vec_id) == best and list(mine.score) == [scores[i] for i in best]
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 100)
+    monkeypatch.setattr(vector_search, "BATCH", 3)
+    monkeypatch.setattr(vector_search, "SAMPLE", 100)
     rng = np.random.default_rng(5)
     x = rng.integers(-3, 4, (450, 5))
     x[:200] = x[0]  # a very common vector: ties everywhere
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<long>")
-    found = vector_search.top_k(table, table.where("vec_id % 30 = 0")).orderBy("query_id", "rank").toPandas()
-    for q in range(0, 450, 30):
-        scores = x @ x[q]
-        best = [i for i in np.lexsort([np.arange(450), -scores]) if i != q][:10]
-        mine = found[found.query_id == q]
-        assert list(mine.vec_id) == best and list(mine.score) == list(scores[best])
+    assert_top_ten(spark, x)
+
+
+def test_scores_of_large_components_are_exact(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(-900, 900, (200, 4))
+    x[::7] *= 300_000  # products beyond what doubles hold exactly
+    x[5] = [1024 * 200_000, 2048, 0, 1]
+    assert_top_ten(spark, x, 20)
+    vectors = spark.createDataFrame([(0, [200_000.0]), (1, [2.0]), (2, [3e38]), (100, [-1.0])], "vec_id long, v array<float>")
+    vectors = vectors.select("vec_id", vector_search.scaled(F.col("v")).alias("vector"))
+    best = vector_search.top_k(vectors, vectors.where("vec_id in (0, 2)")).orderBy("query_id", "rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in best[:3]] == [(2, 2**63 - 1), (1, 419_430_400_000), (100, -(1024**2) * 200_000)]
+
+
+def test_groups_that_cannot_hold_a_better_score_are_left_out(spark):
+    rng = np.random.default_rng(7)
+    kinds = np.eye(16, dtype=int)[rng.integers(0, 16, 3_000)] * 1_000  # vectors of sixteen kinds, each along an axis
+    x = kinds + rng.integers(-40, 40, kinds.shape)
+    table = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    asked = table.where("vec_id % 30 = 0")
+    searched = vector_search.worth_searching(asked, table.where("vec_id < 500").toArrow(), vector_search.extents(table, 16), 10, 16)
+    assert searched.count() <= 0.1 * 16 * asked.count()  # nine of ten groups are skipped
+    assert_top_ten(spark, x, 300)
 
 
 def test_targets_match_repeated_sharing(spark):
