@@ -41,7 +41,7 @@ EXPORT_COLUMNS = (
 )
 
 
-def write_gold_by_category(enriched: DataFrame, table: str, path: str, files_per_partition: int | None = None) -> bool:
+def write_gold_by_category(enriched: DataFrame, table: str, path: str | None = None, files_per_partition: int | None = None) -> bool:
     """Create the by-category gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
         E.gold_by_category_rows(enriched),
@@ -54,7 +54,7 @@ def write_gold_by_category(enriched: DataFrame, table: str, path: str, files_per
     )
 
 
-def write_gold_by_date(enriched: DataFrame, table: str, path: str, files_per_partition: int | None = None) -> bool:
+def write_gold_by_date(enriched: DataFrame, table: str, path: str | None = None, files_per_partition: int | None = None) -> bool:
     """Create the by-date gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
         E.gold_by_date_rows(enriched),

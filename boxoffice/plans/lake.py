@@ -11,11 +11,9 @@ Stages, each a set of independent map-only jobs except gold:
 4. Gold: the two partitioned enriched-sales tables, built once from one
    enriched relation, and the monthly report over them.
 
-Every writing stage overwrites only its own table folders, so reruns never
-double rows. ``rebuild`` drops and recreates the lake database and writes
-each run into a new folder under the lake root: tables of earlier runs are
-no longer registered and their files are no longer readable through the
-catalog (deleting them is housekeeping outside the job).
+The tables lie in the place of the lake database, and every stage replaces its own,
+files included, so reruns never double rows. ``rebuild`` drops the database with
+all files of earlier runs and creates it anew.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
@@ -71,7 +69,7 @@ def select_frame(frames: dict[str, DataFrame], key: str) -> DataFrame:
 
 
 def ingest_bronze(
-    spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES, source_prefix: str = ""
+    spark: SparkSession, source_db: str, lake_db: str, names=SOURCE_TABLES, source_prefix: str = ""
 ) -> DataFrame:
     """Copy each source table (``source_db.<source_prefix><name>``) to an Avro table
     ``raw_<name>``; report rows read and written.
@@ -80,9 +78,10 @@ def ingest_bronze(
     """
 
     def copy(n: str):
-        src = spark.table(f"{source_db}.`{source_prefix}{n}`")
-        avro_table(src, f"{lake_db}.raw_{n}", f"{root}/raw_{n}")
-        return (f"raw_{n}", src.count(), spark.table(f"{lake_db}.raw_{n}").count())
+        read = Observation()
+        src = spark.table(f"{source_db}.`{source_prefix}{n}`").observe(read, F.count(F.lit(1)).alias("n"))
+        avro_table(src, f"{lake_db}.raw_{n}")
+        return (f"raw_{n}", read.get["n"], spark.table(f"{lake_db}.raw_{n}").count())
 
     out = run_all([lambda n=n: copy(n) for n in names])
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
@@ -95,7 +94,7 @@ def read_bronze(spark: SparkSession, lake_db: str, source_db: str, name: str, so
 
 
 def refine_silver(
-    spark: SparkSession, source_db: str, lake_db: str, root: str, names=SOURCE_TABLES, source_prefix: str = ""
+    spark: SparkSession, source_db: str, lake_db: str, names=SOURCE_TABLES, source_prefix: str = ""
 ) -> DataFrame:
     """Convert each bronze table to a Parquet table ``refined_<name>``; report rows and columns.
 
@@ -107,7 +106,7 @@ def refine_silver(
             {n: read_bronze(spark, lake_db, source_db, n, source_prefix)},
             lambda fr: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
         )
-        parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}", f"{root}/refined_{n}")
+        parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}")
         t = spark.table(f"{lake_db}.refined_{n}")
         return (f"refined_{n}", t.count(), len(t.columns))
 
@@ -128,7 +127,7 @@ def silver_enriched(spark: SparkSession, lake_db: str) -> DataFrame:
     )
 
 
-def build_gold(spark: SparkSession, lake_db: str, root: str) -> tuple[str, str]:
+def build_gold(spark: SparkSession, lake_db: str) -> tuple[str, str]:
     """Both gold tables from one enriched relation; returns their names.
 
     The enriched relation feeds two writes, so it is checkpointed once into
@@ -140,25 +139,25 @@ def build_gold(spark: SparkSession, lake_db: str, root: str) -> tuple[str, str]:
     by_date = f"{lake_db}.agg_sales_by_date"
     run_all(
         [
-            lambda: G.write_gold_by_category(enriched, by_cat, f"{root}/agg_sales_by_category"),
-            lambda: G.write_gold_by_date(enriched, by_date, f"{root}/agg_sales_by_date"),
+            lambda: G.write_gold_by_category(enriched, by_cat),
+            lambda: G.write_gold_by_date(enriched, by_date),
         ]
     )
     return by_cat, by_date
 
 
-def _build(spark: SparkSession, lake_db: str, run_root: str) -> DataFrame:
+def _build(spark: SparkSession, lake_db: str) -> DataFrame:
     """Bronze, silver and gold from the ``source_`` entries of ``lake_db``; the monthly report."""
-    ingest_bronze(spark, lake_db, lake_db, run_root, source_prefix="source_")
-    refine_silver(spark, lake_db, lake_db, run_root, source_prefix="source_")
-    by_cat, _ = build_gold(spark, lake_db, run_root)
+    ingest_bronze(spark, lake_db, lake_db, source_prefix="source_")
+    refine_silver(spark, lake_db, lake_db, source_prefix="source_")
+    by_cat, _ = build_gold(spark, lake_db)
     return E.monthly_report(spark.table(by_cat))
 
 
-def _reset(spark: SparkSession, lake_db: str, root: str) -> str:
+def _reset(spark: SparkSession, lake_db: str, root: str) -> None:
+    """An empty lake database with a folder of its own under ``root``; dropping the old one removes its files."""
     spark.sql(f"DROP DATABASE IF EXISTS {lake_db} CASCADE")
-    spark.sql(f"CREATE DATABASE {lake_db}")
-    return f"{root.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {lake_db} LOCATION '{root.rstrip('/')}/run={uuid.uuid4().hex[:12]}'")
 
 
 def rebuild(spark: SparkSession, source_db: str, lake_db: str, root: str) -> DataFrame:
@@ -169,9 +168,9 @@ def rebuild(spark: SparkSession, source_db: str, lake_db: str, root: str) -> Dat
     starts only after the previous one returned; any failure raises and
     stops the rebuild.
     """
-    run_root = _reset(spark, lake_db, root)
+    _reset(spark, lake_db, root)
     discover(spark, source_db, lake_db)
-    return _build(spark, lake_db, run_root)
+    return _build(spark, lake_db)
 
 
 def rebuild_from_jdbc(
@@ -183,9 +182,9 @@ def rebuild_from_jdbc(
     listing_query: str | None = None,
 ) -> DataFrame:
     """:func:`rebuild` with the sources discovered in a relational database over JDBC."""
-    run_root = _reset(spark, lake_db, root)
+    _reset(spark, lake_db, root)
     discover_jdbc(spark, url, lake_db, properties=properties, listing_query=listing_query or INFORMATION_SCHEMA_TABLES)
-    return _build(spark, lake_db, run_root)
+    return _build(spark, lake_db)
 
 
 def run_report(spark: SparkSession, sql: str, output: str, args: dict | None = None) -> DataFrame:
@@ -227,7 +226,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the seven source tables to bronze Avro tables; report counts."""
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
-    return ingest_bronze(spark, _fresh_sources(spark, data_dir), lake, fresh_location(spark, "lake"))
+    return ingest_bronze(spark, _fresh_sources(spark, data_dir), lake)
 
 
 def bronze_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +234,8 @@ def bronze_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
     cal = tables.load(spark, data_dir, "calendar")
-    path = fresh_location(spark, "raw_calendar")
-    avro_table(cal, f"{lake}.raw_calendar", path)
-    avro_table(cal, f"{lake}.raw_calendar", path)
+    avro_table(cal, f"{lake}.raw_calendar")
+    avro_table(cal, f"{lake}.raw_calendar")
     return narrow_to(spark.table(f"{lake}.raw_calendar"), cal.schema)
 
 
@@ -246,9 +244,8 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _fresh_sources(spark, data_dir)
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
-    root = fresh_location(spark, "lake")
-    ingest_bronze(spark, src, lake, root)
-    return refine_silver(spark, src, lake, root)
+    ingest_bronze(spark, src, lake)
+    return refine_silver(spark, src, lake)
 
 
 def lake_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +264,7 @@ def named_frames_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = select_frame(frames, "calendar_with_month")
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
-    parquet_table(chosen, f"{lake}.refined_calendar", fresh_location(spark, "refined_calendar"))
+    parquet_table(chosen, f"{lake}.refined_calendar")
     return spark.table(f"{lake}.refined_calendar")
 
 

@@ -256,7 +256,7 @@ def member_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = load_members(target, tables.load(spark, data_dir, "member_lines"), fresh_location(spark, "member_lines"))
     db, table = fresh_database(spark, "member_files"), "members"
     spark.sql(f"CREATE DATABASE {db}")
-    parquet_table(loaded["members"], f"{db}.{table}", fresh_location(spark, table))
+    parquet_table(loaded["members"], f"{db}.{table}")
     result = spark.table(f"{db}.{table}")
     enforce(value_check(table, result, loaded["members"].count()))
     return result

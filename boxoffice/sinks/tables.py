@@ -2,8 +2,9 @@
 
 Every writer writes through Spark's ``DataFrameWriter`` (one file per task
 and partition value, written in parallel by the executors) and registers the
-result in the session catalog when it is a table. Locations are arguments:
-on a cluster they are folders of the shared file system.
+result in the session catalog when it is a table. Tables lie in the place of their
+database unless they are given a location of their own; on a cluster both are
+folders of the shared file system.
 """
 
 from __future__ import annotations
@@ -35,33 +36,29 @@ def narrow_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
-def _replace_table(df: DataFrame, table: str, path: str, fmt: str, options: dict) -> str:
-    """Write ``df`` into a new version folder under ``path`` and make ``table`` point at it.
+def _replace_table(df: DataFrame, table: str, fmt: str) -> None:
+    """Write ``df`` as ``table``, in the place of its database, instead of what stood there.
 
-    The rows are written in full before the previous table entry is dropped
-    (its files stay: every table here is external), so a rerun replaces the
-    table's rows rather than adding to them, and a failed one leaves the table
-    as it was.
+    The rows are written in full under a name of their own before the old
+    table is dropped, with its files, and the new one takes its name. So a rerun
+    replaces the table's rows rather than adding to them, leaves no old
+    files behind, and if it fails, the table stays as it was.
     """
-    version = f"{path.rstrip('/')}/_v={uuid.uuid4().hex[:12]}"
-    df.write.format(fmt).mode("errorifexists").options(**options).save(version)
     spark = df.sparkSession
+    new = f"{table.replace('`', '')}__{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).saveAsTable(new)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source=fmt, schema=df.schema)
-    return version
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
 
 
-def avro_table(df: DataFrame, table: str, path: str) -> str:
-    """Write unpartitioned Avro files under ``path`` and register them as ``table``.
-
-    A rerun replaces the table with the new rows (never doubles them).
-    """
-    return _replace_table(widen_for_avro(df), table, path, AVRO, {})
+def avro_table(df: DataFrame, table: str) -> None:
+    """Write ``df`` as unpartitioned Avro files that ``table`` names; a rerun replaces them."""
+    _replace_table(widen_for_avro(df), table, AVRO)
 
 
-def parquet_table(df: DataFrame, table: str, path: str) -> str:
-    """Write unpartitioned Snappy Parquet under ``path`` and register it as ``table``."""
-    return _replace_table(df, table, path, "parquet", {"compression": "snappy"})
+def parquet_table(df: DataFrame, table: str) -> None:
+    """Write ``df`` as unpartitioned Parquet files that ``table`` names; a rerun replaces them."""
+    _replace_table(df, table, "parquet")
 
 
 def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None) -> DataFrame:
@@ -86,7 +83,7 @@ def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int
 def create_table_if_absent(
     df: DataFrame,
     table: str,
-    path: str,
+    path: str | None,
     partition_by: Sequence[str],
     bucket_by: str | None = None,
     buckets: int = 1,
@@ -96,20 +93,40 @@ def create_table_if_absent(
 
     Returns whether it wrote. By default each partition value small enough
     for one task is written as one file and larger ones are split (see
-    :func:`_spread`); ``files_per_partition`` fixes the count instead.
+    :func:`_spread`); ``files_per_partition`` fixes the count instead. Without a
+    ``path`` the files lie in the place of the table's database.
     ``bucket_by`` additionally buckets each partition.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         return False
     w = _spread(df, partition_by, files_per_partition).write.format("parquet").mode("ignore")
-    w = w.option("compression", "snappy").option("path", path).partitionBy(*partition_by)
+    w = w.option("compression", "snappy").partitionBy(*partition_by)
+    if path:
+        w = w.option("path", path)
     if bucket_by:
         w = w.bucketBy(buckets, bucket_by)
     w.saveAsTable(table)
     return True
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace those partitions of ``table`` that ``df`` has rows of; the files of all others stay.
+
+    Nothing changes unless all rows have been written. Only a session setting makes an
+    insert replace single partitions, so it is made in a session of its own.
+    """
+    spark, rows = df.sparkSession, f"rows_{uuid.uuid4().hex[:12]}"
+    df.select(*spark.table(table).columns).createGlobalTempView(rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        session.table(f"global_temp.{rows}").write.mode("overwrite").insertInto(table)
+    finally:
+        spark.catalog.dropGlobalTempView(rows)
+    spark.catalog.refreshTable(table)
+
+
 def partitioned_export(
     df: DataFrame,
     path: str,
@@ -166,11 +183,10 @@ def _table_info(spark: SparkSession, table: str) -> dict:
 def evolving_append(df: DataFrame, table: str) -> None:
     """Append ``df`` to a Parquet or Avro table, first adding any columns the table lacks.
 
-    Existing files are left as they are; reading them gives null in the new
-    columns. Columns are matched by name; the table's order is kept and new
-    columns go last. A Parquet table gets the columns through ``ALTER
-    TABLE``; an Avro table (which refuses that) gets the new files appended
-    to its folder and its catalog entry re-created with the wider schema.
+    Columns are matched by name; the table's order is kept and new columns go
+    last. A Parquet table gets them through ``ALTER TABLE``: its files are left as
+    they are, and reading them gives null in the new columns. An Avro table
+    refuses that and is written anew.
     """
     spark = df.sparkSession
     current = spark.table(table).schema
@@ -191,13 +207,10 @@ def evolving_append(df: DataFrame, table: str) -> None:
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
         aligned.write.insertInto(table)
         return
-    location = info["Location"]
-    widen_for_avro(aligned).write.format(AVRO).mode("append").save(location)
     if new:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in widen_for_avro(aligned).schema.fields)
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING {AVRO} LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+        avro_table(spark.table(table).unionByName(widen_for_avro(aligned), allowMissingColumns=True), table)
+    else:
+        widen_for_avro(aligned).write.insertInto(table)
 
 
 def save_csv_with_header(df: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,7 +120,7 @@ def test_evolving_append_widens_schema(spark):
     db = _db(spark, "evo")
     t = f"{db}.l"
     old = spark.createDataFrame([(2, Decimal("5.00"))], "listid bigint, price decimal(8,2)")
-    parquet_table(old, t, fresh_location(spark, "evo"))
+    parquet_table(old, t)
     new = spark.createDataFrame([(3, Decimal("6.00"), Decimal("18.00"))], "listid bigint, price decimal(8,2), total decimal(8,2)")
     evolving_append(new, t)
     got = sorted(tuple(r) for r in spark.table(t).collect())
@@ -187,6 +188,23 @@ def test_lake_rebuild_twice(spark, sf001):
     second = [tuple(r) for r in lake.rebuild(spark, src, lk, root).collect()]
     assert first == second
     assert_same_bag(spark.table(f"{lk}.agg_sales_by_category"), sf001, E.GOLD_BY_CATEGORY_SQL)
+    # only files of the second run are left, and each belongs to a table
+    left = {os.path.realpath(f) for f in glob.glob(_local(root) + "/**/part-*", recursive=True)}
+    names = [t.name for t in spark.catalog.listTables(lk) if t.tableType == "MANAGED"]
+    used = {os.path.realpath(_local(unquote(f))) for n in names for f in spark.table(f"{lk}.{n}").inputFiles()}
+    assert len(names) == 16 and left == used
+
+
+def test_a_rerun_of_a_bronze_table_leaves_no_old_files(spark, sf001):
+    db = _db(spark, "bronze")
+    src = _db(spark, "src")
+    lake.register_sources(spark, sf001, src)
+    files = []
+    for _ in range(2):
+        assert all(r.rows_read == r.rows_written > 0 for r in lake.ingest_bronze(spark, src, db).collect())
+        files.append(set(spark.table(f"{db}.raw_members").inputFiles()))
+    folder = os.path.dirname(_local(min(files[1])))
+    assert not files[0] & files[1] and len(glob.glob(folder + "/part-*")) == len(files[1])
 
 
 def test_evolving_append_on_avro_table(spark):
@@ -195,7 +213,7 @@ def test_evolving_append_on_avro_table(spark):
     db = _db(spark, "evo")
     t = f"{db}.raw_l"
     old = spark.createDataFrame([(2, 7)], "listid bigint, n smallint")
-    avro_table(old, t, fresh_location(spark, "evo"))
+    avro_table(old, t)
     evolving_append(spark.createDataFrame([(3, 8, Decimal("18.00"))], "listid bigint, n smallint, total decimal(8,2)"), t)
     got = sorted(tuple(r) for r in spark.table(t).collect())
     assert spark.table(t).columns == ["listid", "n", "total"]
@@ -264,11 +282,11 @@ def test_report_from_sql_file_with_bound_parameters(spark, sf001):
 def test_failed_rerun_leaves_the_table(spark):
     from boxoffice.sinks.tables import parquet_table
 
-    db, path = fresh_database(spark, "keep"), fresh_location(spark, "keep")
+    db = fresh_database(spark, "keep")
     spark.sql(f"CREATE DATABASE {db}")
-    parquet_table(spark.range(3).withColumn("s", F.lit("x")), f"{db}.t", path)
+    parquet_table(spark.range(3).withColumn("s", F.lit("x")), f"{db}.t")
     with pytest.raises(Exception, match="broken"):
-        parquet_table(spark.range(5).select("id", F.raise_error(F.lit("broken")).alias("s")), f"{db}.t", path)
+        parquet_table(spark.range(5).select("id", F.raise_error(F.lit("broken")).alias("s")), f"{db}.t")
     assert spark.table(f"{db}.t").count() == 3
 
 
