@@ -15,7 +15,7 @@ from boxoffice.operators.checks import enforce, value_check
 from boxoffice.operators.conform import violation_reason
 from boxoffice.operators.joins import not_exists
 from boxoffice.schema import SPECS
-from boxoffice.sinks.publish import create_empty_table, upsert_table
+from boxoffice.sinks.publish import create_keyed_table, upsert_table
 from boxoffice.sinks.tables import parquet_table
 from boxoffice.sources.delimited import read_boolean
 from boxoffice.sources.landing import load_files, load_lines, parsed_lines
@@ -377,7 +377,7 @@ def landing_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE {db}")
     table = f"{db}.sales_current"
     root = fresh_location(spark, "landing_batches")
-    create_empty_table(spark, table, f"{root}/table", BATCH_TARGET_COLUMNS)
+    create_keyed_table(spark, table, BATCH_TARGET_COLUMNS, "salesid", f"{root}/table")
     half = max(1, len(file_order(lines)) // 2)
     apply_landing_files(spark, lines, table, f"{root}/ledger", max_steps=half)
     apply_landing_files(spark, lines, table, f"{root}/ledger")

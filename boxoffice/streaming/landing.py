@@ -23,6 +23,7 @@ place for a separate housekeeping step.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ FIELDS = {
     "listing": "listid bigint, sellerid bigint, eventid bigint, dateid smallint, numtickets smallint, "
     "priceperticket decimal(8,2), totalprice decimal(8,2), listtime timestamp_ntz",
 }
+VERSION = re.compile(r"/id_range=(-?\d+)/batch=(\d+)/")
 IDS_PER_RANGE = 5_000_000  # a range's file stays within a few hundred megabytes
 
 
@@ -60,10 +62,13 @@ def _newest_ranges(spark: SparkSession, root: str, kind: str, before: int | None
     path, schema = _paths(root, kind)["current"], f"{FIELDS[kind]}, {ARRIVAL}, id_range bigint, batch bigint"
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     table = spark.read.schema(schema).parquet(path)
-    if before is not None:
-        table = table.where(F.col("batch") < before)
-    newest = table.groupBy("id_range").agg(F.max("batch").alias("batch"))
-    return table.join(newest, ["id_range", "batch"])
+    newest: dict[str, int] = {}
+    for version in filter(None, map(VERSION.search, table.inputFiles())):  # by the listing: old versions are never opened
+        id_range, batch = version.groups()
+        if before is None or int(batch) < before:
+            newest[id_range] = max(newest.get(id_range, 0), int(batch))
+    versions = [f"{id_range}/{batch}" for id_range, batch in newest.items()]
+    return table.where(F.concat_ws("/", "id_range", "batch").isin(versions))
 
 
 def _merge_into(root: str, ids_per_range: int, kind: str = "sales") -> Callable[[DataFrame, int], None]:

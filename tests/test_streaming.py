@@ -52,5 +52,13 @@ def test_replayed_and_late_batches_change_nothing(spark, sf001):
     for batch, half in ((0, halves[0]), (1, halves[1]), (1, halves[1]), (2, halves[0])):
         merge(half, batch)
     assert_same_bag(S.current_sales(spark, root), sf001, LANDING_SALES_LATEST_SQL)
+    sizes = []
+    for batch in (3, 4, 5):  # of many versions, only one per range is read
+        merge(halves[0], batch)
+        table = S._newest_ranges(spark, root, "sales")
+        sizes.append(table.select("_metadata.file_path").distinct().count())
+        assert table.select("id_range", "batch").distinct().count() == table.select("id_range").distinct().count() == sizes[-1]
+        assert "PartitionFilters: [concat_ws" in table._jdf.queryExecution().executedPlan().toString()
+    assert len(set(sizes)) == 1 and len(table.sparkSession.read.parquet(f"{root}/sales/current").inputFiles()) > 3 * sizes[0]
     plan = S.current_sales(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan

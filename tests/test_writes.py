@@ -304,3 +304,34 @@ def test_warehouse_keeps_rejected_rows(spark, sf01):
     assert kept.count() >= 2 and good.count() + kept.count() == members.count()
     assert set(r.reason for r in kept.select("reason").collect()) == {"email"}
     assert conform(kept.drop("reason"), SPECS["members"])[0].count() == 0
+
+
+def test_upserts_rewrite_only_the_ranges_they_touch(spark):
+    from boxoffice.sinks.publish import create_keyed_table, current_partitions, drop_old_loads, files_of, notes_of
+
+    table = f"{_db(spark, 'ranges')}.t"
+    create_keyed_table(spark, table, "id bigint, v string", "id", ids_per_range=10)
+    assert spark.table(table).count() == 0
+    rows = lambda pairs: spark.createDataFrame(pairs, "id bigint, v string")
+    files = lambda: {r[0] for r in spark.table(files_of(table)).where(F.concat_ws("/", "id_range", "load").isin(
+        current_partitions(spark, table))).select("_metadata.file_path").distinct().collect()}
+    seen = lambda: sorted((tuple(r) for r in spark.table(table).collect()), key=str)
+    publish(rows([(i, "a") for i in range(-5, 35)] + [(None, "a")]), table)
+    first = files()
+    upsert_table(table, rows([(3, "b"), (3, "b"), (31, "b")]), ["id"], notes={"from": "second load"})
+    assert len(first & files()) == len(first) - 2 == 4 and notes_of(spark, table)["from"] == "second load"
+    expected = [(i, "a") for i in range(-5, 35) if i not in (3, 31)] + [(None, "a"), (3, "b"), (3, "b"), (31, "b")]
+    assert seen() == sorted(expected, key=str)
+    upsert_table(table, rows([(None, "c"), (100, "c")]), ["id"])
+    expected += [(None, "c"), (100, "c")]
+    with pytest.raises(Exception, match="broken"):
+        upsert_table(table, spark.range(1).select("id", F.raise_error(F.lit("broken")).alias("v")), ["id"])
+    upsert_table(table, rows([]), ["id"])
+    assert seen() == sorted(expected, key=str)
+    drop_old_loads(spark, table)
+    assert seen() == sorted(expected, key=str)
+    assert {r[0] for r in spark.table(files_of(table)).select("_metadata.file_path").distinct().collect()} == files()
+    folder = _local(files_of(table) and min(files())).split("/id_range=")[0]
+    assert len(glob.glob(folder + "/**/part-*", recursive=True)) == len(files())
+    plan = spark.table(table).where("id = 3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [concat_ws" in plan and "PushedFilters: [IsNotNull(id), EqualTo(id,3)]" in plan
