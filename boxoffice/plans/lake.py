@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
-from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_location
+from boxoffice.config import fresh_database, fresh_location
 from boxoffice.parallel import run_all
 from boxoffice.plans import enriched as E
 from boxoffice.plans import gold as G
 from boxoffice.plans import reports as R
 from boxoffice.plans.silver import with_month_number, without_total
 from boxoffice.schema import SOURCE_TABLES
-from boxoffice.sinks.tables import avro_table, narrow_to, parquet_table, register_parquet, save_csv_with_header
+from boxoffice.sinks.publish import keyed_table
+from boxoffice.sinks.tables import (
+    avro_table, narrow_to, parquet_table, register_parquet, register_partitioned_tree, save_csv_with_header,
+)
 from boxoffice.sources.catalog import INFORMATION_SCHEMA_TABLES, discover, discover_jdbc
 from boxoffice.operators.checks import table_row_counts as _table_row_counts
 
@@ -45,6 +48,10 @@ SILVER_TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# silver tables that later runs change in part, with their keys
+CHANGING = {"members": "userid", "ticket_sales": "salesid"}
+
+
 def register_sources(spark: SparkSession, data_dir: str, db: str, names=SOURCE_TABLES) -> None:
     """Register the marketplace Parquet files as the tables of a source database (no copy)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
@@ -106,7 +113,8 @@ def refine_silver(
             {n: read_bronze(spark, lake_db, source_db, n, source_prefix)},
             lambda fr: {k: SILVER_TRANSFORMS.get(k, lambda d: d)(v) for k, v in fr.items()},
         )
-        parquet_table(select_frame(frames, n), f"{lake_db}.refined_{n}")
+        refined, table = select_frame(frames, n), f"{lake_db}.refined_{n}"
+        keyed_table(refined, table, CHANGING[n]) if n in CHANGING else parquet_table(refined, table)
         t = spark.table(f"{lake_db}.refined_{n}")
         return (f"refined_{n}", t.count(), len(t.columns))
 
@@ -114,10 +122,11 @@ def refine_silver(
     return spark.createDataFrame(out, "table_name string, rows bigint, columns int")
 
 
-def silver_enriched(spark: SparkSession, lake_db: str) -> DataFrame:
+def silver_enriched(spark: SparkSession, lake_db: str, sales: DataFrame | None = None) -> DataFrame:
+    """Enriched sales over the silver tables: all, or only the given ones."""
     t = {n: spark.table(f"{lake_db}.refined_{n}") for n in SOURCE_TABLES}
     return E.enriched_sales_from(
-        t["ticket_sales"],
+        sales or t["ticket_sales"],
         t["listings"],
         t["members"],
         t["shows"],
@@ -130,11 +139,12 @@ def silver_enriched(spark: SparkSession, lake_db: str) -> DataFrame:
 def build_gold(spark: SparkSession, lake_db: str) -> tuple[str, str]:
     """Both gold tables from one enriched relation; returns their names.
 
-    The enriched relation feeds two writes, so it is checkpointed once into
-    the shared checkpoint folder rather than joined twice.
+    The enriched relation feeds two writes, so it is written once rather than
+    joined twice, as a table of the lake that goes again: it holds names.
     """
-    ensure_checkpoint_dir(spark)
-    enriched = silver_enriched(spark, lake_db).checkpoint()
+    joined = f"{lake_db}.enriched_sales"
+    parquet_table(silver_enriched(spark, lake_db), joined)
+    enriched = spark.table(joined)
     by_cat = f"{lake_db}.agg_sales_by_category"
     by_date = f"{lake_db}.agg_sales_by_date"
     run_all(
@@ -143,9 +153,23 @@ def build_gold(spark: SparkSession, lake_db: str) -> tuple[str, str]:
             lambda: G.write_gold_by_date(enriched, by_date),
         ]
     )
+    spark.sql(f"DROP TABLE {joined}")
     return by_cat, by_date
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """The folder of a table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def export_lake(spark: SparkSession, lake_db: str) -> str:
+    """Export the enriched sales within the lake's place, as table ``sales_export``."""
+    place = spark.sql(f"DESCRIBE DATABASE {lake_db}").where("info_name = 'Location'").first()["info_value"]
+    G.export_sales(silver_enriched(spark, lake_db), f"{place}/sales_export")
+    register_partitioned_tree(spark, f"{place}/sales_export", f"{lake_db}.sales_export")
+    return f"{lake_db}.sales_export"
+
+
 def _build(spark: SparkSession, lake_db: str) -> DataFrame:
     """Bronze, silver and gold from the ``source_`` entries of ``lake_db``; the monthly report."""
     ingest_bronze(spark, lake_db, lake_db, source_prefix="source_")
@@ -211,7 +235,7 @@ def save_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def _fresh_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> str:
+def fresh_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> str:
     db = fresh_database(spark, "source")
     register_sources(spark, data_dir, db, names)
     return db
@@ -219,14 +243,14 @@ def _fresh_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> s
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the seven source tables under ``source_`` in a fresh lake database."""
-    return discover(spark, _fresh_sources(spark, data_dir), fresh_database(spark, "lake"))
+    return discover(spark, fresh_sources(spark, data_dir), fresh_database(spark, "lake"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the seven source tables to bronze Avro tables; report counts."""
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
-    return ingest_bronze(spark, _fresh_sources(spark, data_dir), lake)
+    return ingest_bronze(spark, fresh_sources(spark, data_dir), lake)
 
 
 def bronze_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +265,7 @@ def bronze_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze then silver for the seven tables; report silver rows and columns."""
-    src = _fresh_sources(spark, data_dir)
+    src = fresh_sources(spark, data_dir)
     lake = fresh_database(spark, "lake")
     spark.sql(f"CREATE DATABASE {lake}")
     ingest_bronze(spark, src, lake)
@@ -250,7 +274,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lake from scratch; the monthly report over its gold table."""
-    return rebuild(spark, _fresh_sources(spark, data_dir), fresh_database(spark, "lake"), fresh_location(spark, "lake"))
+    return rebuild(spark, fresh_sources(spark, data_dir), fresh_database(spark, "lake"), fresh_location(spark, "lake"))
 
 
 def named_frames_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +304,7 @@ ORDER BY d.year
 
 def report_to_location(spark: SparkSession, data_dir: str, from_year: int = 2007, to_year: int = 2009) -> DataFrame:
     """Sales per year for a bound year range, stored as delimited text with a header."""
-    db = _fresh_sources(spark, data_dir, ("ticket_sales", "calendar"))
+    db = fresh_sources(spark, data_dir, ("ticket_sales", "calendar"))
     out = run_report(
         spark,
         SALES_PER_YEAR_QUERY.format(db=db),
@@ -303,14 +327,14 @@ GROUP BY d.year, d.month
 
 def saved_monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """``view_sales_by_month`` over the silver tables, created twice, read back."""
-    db = _fresh_sources(spark, data_dir, ("ticket_sales", "calendar"))
+    db = fresh_sources(spark, data_dir, ("ticket_sales", "calendar"))
     save_view(spark, f"{db}.view_sales_by_month", MONTHLY_VIEW_QUERY.format(db=db))
     return save_view(spark, f"{db}.view_sales_by_month", MONTHLY_VIEW_QUERY.format(db=db))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Exact row counts of the eight marketplace tables in a database, largest first."""
-    db = _fresh_sources(spark, data_dir, tables.MARKETPLACE_TABLES)
+    db = fresh_sources(spark, data_dir, tables.MARKETPLACE_TABLES)
     spark.sql(f"CREATE OR REPLACE VIEW {db}.v_categories AS SELECT * FROM {db}.categories")
     return _table_row_counts(spark, db, pattern)
 

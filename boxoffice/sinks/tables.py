@@ -20,6 +20,13 @@ from pyspark.sql import types as T
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+def to_sql(value: str | int | None) -> str:
+    """A value as an SQL literal."""
+    if value is None:
+        return "null"
+    return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def widen_for_avro(df: DataFrame) -> DataFrame:
     """Avro has no 16-bit integer: store ``smallint`` columns as ``int``."""
     return df.select(
@@ -127,6 +134,13 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def drop_partitions(spark: SparkSession, table: str, columns: Sequence[str], partitions: list[list]) -> None:
+    """Drop these partitions (values in the order of ``columns``) as far as they exist."""
+    for values in partitions:
+        parts = ", ".join(f"`{c}` = {to_sql(v)}" for c, v in zip(columns, values))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({parts})")
+
+
 def partitioned_export(
     df: DataFrame,
     path: str,
