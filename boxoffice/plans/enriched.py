@@ -18,7 +18,7 @@ joins, so no task receives a hot key whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice import tables
@@ -81,17 +81,19 @@ def enriched_sales_from(
     categories: DataFrame,
     calendar_columns: tuple[str, ...] = ("caldate",),
     split_hot_keys: bool = True,
+    name: Column | None = None,
 ) -> DataFrame:
     """The enriched sales relation over the given tables.
 
     With ``split_hot_keys`` one light pass over the sales' seller, buyer and
     show ids finds values holding more rows than two average shuffle
     partitions (a festival show, a broker); their sales are spread over
-    several tasks by a salted join instead of landing in one.
+    several tasks by a salted join instead of landing in one. ``name`` is how a
+    member's name is written, by default its two parts with a space between.
     """
     hot = find_hot_keys(sales, ("sellerid", "buyerid", "eventid")) if split_hot_keys else {}
     out = left_lookup(sales, listings, "listid")
-    names = members.select("userid", full_name().alias("__name"))
+    names = members.select("userid", (full_name() if name is None else name).alias("__name"))
     out = salted_lookup(out, names, ("sellerid", "userid"), {"seller": "__name"}, hot.get("sellerid"))
     out = salted_lookup(out, names, ("buyerid", "userid"), {"buyer": "__name"}, hot.get("buyerid"))
     out = salted_lookup(

@@ -12,12 +12,11 @@ from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_locati
 from boxoffice.functions import sale_amount
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
 from boxoffice.operators.checks import enforce, value_check
-from boxoffice.operators.conform import violation_reason
 from boxoffice.operators.joins import not_exists
 from boxoffice.schema import SPECS
 from boxoffice.sinks.publish import create_keyed_table, upsert_table
 from boxoffice.sinks.tables import parquet_table
-from boxoffice.sources.delimited import read_boolean
+from boxoffice.sources.delimited import parse_lines
 from boxoffice.sources.landing import load_files, load_lines, parsed_lines
 
 SALES_FIELDS = [n for n, _ in SALES_LAYOUT]
@@ -204,28 +203,8 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_members(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Member lines with typed fields and ``reason``, the first rule a line breaks (null when valid).
-
-    Fields stand in table order, parted by ``|``; an empty one is null and text
-    stays as stored.
-    """
-    spec, place = SPECS["members"], ("file_name", "line_no", *keep)
-    parts = lines.select(*place, F.split("line", r"\|", -1).alias("parts"))
-    texts = parts.select(*place, F.size("parts").alias("n"), *(
-        F.nullif(F.get("parts", F.lit(i)), F.lit("")).alias(f"t{i}") for i in range(len(spec.columns))))
-    values, reason = [], F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
-    for i, c in enumerate(spec.columns):
-        text = F.col(f"t{i}")
-        if c.type == "string":
-            value = text
-        elif c.type == "boolean":
-            value = read_boolean(text)
-        else:
-            value = F.when(text.rlike("^[0-9]+$"), text).try_cast(c.type)
-        values.append(value.alias(c.name))
-        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(c.name))
-    typed = texts.select(*place, *values, reason.alias("broken"))
-    return typed.withColumn("reason", F.coalesce("broken", violation_reason(spec))).drop("broken")
+    """Member lines with their place, typed fields and ``reason``, the first rule a line breaks (null when valid)."""
+    return parse_lines(lines, SPECS["members"], ("file_name", "line_no", *keep))
 
 
 def load_members(target: DataFrame, lines: DataFrame, location: str) -> dict[str, DataFrame]:

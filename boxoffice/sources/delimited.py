@@ -1,24 +1,35 @@
-"""Bulk loads of delimited text files (gzipped or plain) into typed rows.
+"""Bulk loads of delimited text (gzipped files, plain ones, or lines of a table) into typed rows.
 
-The files have no header and no quoting; an empty field is null. Each file
-is read by Spark's CSV reader with the table's schema given up front (no
-inference pass). Gzip files cannot be split, so each is read by one task;
-the rows are then spread by the following shuffle of the upsert.
+There is no header and no quoting; fields stand in table order and an empty one
+is null. Text stays as stored, blanks included. Gzip files cannot be split, so
+each is read by one task; the rows are then spread by the following shuffle of
+the upsert.
 
-Malformed lines fail the load (``mode="strict"``) or are set aside with the
-reason (``mode="quarantine"``); the typed rows are then conformed to the
-table's spec (not-null keys, text lengths).
+A line that has another number of fields, a field that is no value of its
+column's type, or a value that breaks the table's rules is set aside with the name
+of the first such column (``mode="quarantine"``) or fails the load (``mode="strict"``).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.operators.conform import ConformanceError, conform
+from boxoffice.operators.conform import ConformanceError, violation_reason
+from boxoffice.schema import Column as Field
 from boxoffice.schema import TableSpec
 
-BAD_RECORD = "_corrupt_record"
+# How values of each type are written.
+WRITTEN = {
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?",
+    "decimal(8,2)": "-?[0-9]+([.][0-9]{1,2})?",
+    "int": "-?[0-9]+",
+    "smallint": "[0-9]+",
+    "bigint": "[0-9]+",
+}
 
 
 def read_boolean(text: Column) -> Column:
@@ -27,32 +38,41 @@ def read_boolean(text: Column) -> Column:
     return F.when(word.isin("t", "true", "yes", "y", "1"), True).when(word.isin("f", "false", "no", "n", "0"), False)
 
 
-def read_delimited(spark: SparkSession, path: str, spec: TableSpec, sep: str = "|") -> DataFrame:
-    """Typed rows of the files at ``path`` plus ``_corrupt_record`` (null when the line parsed).
+def _value(text: Column, field: Field) -> Column:
+    if field.type == "string":
+        return text
+    if field.type == "boolean":
+        return read_boolean(text)
+    return F.when(text.rlike(f"^{WRITTEN[field.type]}$"), text).try_cast(field.type)
+
+
+def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = (), sep: str = "|") -> DataFrame:
+    """The columns to ``keep``, typed fields, and ``reason``: the first rule that the ``line`` breaks, null when valid."""
+    parts = lines.select(*keep, F.split("line", re.escape(sep), -1).alias("parts"))
+    texts = parts.select(*keep, F.size("parts").alias("n"), *(
+        F.nullif(F.get("parts", F.lit(i)), F.lit("")).alias(f"t{i}") for i in range(len(spec.columns))))
+    values, reason = [], F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
+    for i, c in enumerate(spec.columns):
+        text = F.col(f"t{i}")
+        value = _value(text, c)
+        values.append(value.alias(c.name))
+        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(c.name))
+    typed = texts.select(*keep, *values, reason.alias("broken"))
+    return typed.withColumn("reason", F.coalesce("broken", violation_reason(spec))).drop("broken")
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "|") -> DataFrame:
+    """Write rows as gzipped lines to ``path``, which must be new.
 
-    Text stays as stored, blanks included. Booleans are read as text, so that
-    ``t``, ``true``, ``yes``, ``y`` and ``1`` (in any case) and their opposites
-    load; any other word makes the line malformed.
+    Returns the rows that such lines cannot hold, since a text in them has a separator or a line break; these are left out.
     """
-    text_types = {c.name: ("string" if c.type == "boolean" else c.type) for c in spec.columns}
-    ddl = ", ".join(f"`{n}` {t}" for n, t in text_types.items()) + f", {BAD_RECORD} string"
-    raw = (
-        spark.read.schema(ddl)
-        .option("sep", sep)
-        .option("header", False)
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", BAD_RECORD)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    flags = {c.name: read_boolean(F.col(c.name)) for c in spec.columns if c.type == "boolean"}
-    wrong = F.concat_ws(", ", *(F.when(F.col(n).isNotNull() & v.isNull(), n) for n, v in flags.items()))
-    bad = F.coalesce(F.col(BAD_RECORD), F.nullif(wrong, F.lit("")))
-    return raw.select(*(flags.get(c.name, F.col(c.name)).alias(c.name) for c in spec.columns), bad.alias(BAD_RECORD))
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    broken = F.lit(False)
+    for name in texts:
+        broken |= F.coalesce(F.col(name).rlike(f"[{re.escape(sep)}\r\n]"), F.lit(False))
+    fields = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns)
+    df.where(~broken).select(F.concat_ws(sep, *fields).alias("value")).write.option("compression", "gzip").text(path)
+    return df.where(broken)
 
 
 def delimited_load(
@@ -63,15 +83,9 @@ def delimited_load(
     ``strict`` raises :class:`ConformanceError` on any malformed or
     non-conforming line before anything is written.
     """
-    rows = read_delimited(spark, path, spec, sep).cache()
-    malformed = rows.where(F.col(BAD_RECORD).isNotNull())
-    parsed = rows.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
-    if mode == "strict":
-        n_bad = malformed.select(F.count(F.lit(1))).first()[0]
-        if n_bad:
-            raise ConformanceError(f"{spec.warehouse}: {n_bad} malformed lines in {path}")
-    good, bad = conform(parsed, spec, mode=mode)
-    rejected = bad.select(*spec.names, "reason").unionByName(
-        malformed.select(*[F.lit(None).cast(c.type).alias(c.name) for c in spec.columns], F.lit("malformed").alias("reason")),
-    )
-    return good, rejected
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    rows = parse_lines(lines, spec, sep=sep)
+    rejected = rows.where(F.col("reason").isNotNull())
+    if mode == "strict" and (first := rejected.first()):
+        raise ConformanceError(f"{spec.warehouse}: {path} has lines that break the schema (first: {first['reason']})")
+    return rows.where(F.col("reason").isNull()).drop("reason"), rejected

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from boxoffice.config import fresh_database, fresh_location
 from boxoffice.operators.conform import ConformanceError
-from boxoffice.plans import warehouse
+from boxoffice.plans import files, warehouse
 from boxoffice.schema import SPECS
-from boxoffice.sources.delimited import delimited_load
+from boxoffice.sources.delimited import delimited_load, write_delimited
+from tests.oracle import assert_same_bag
 
 
 def _write_gz(lines) -> str:
@@ -33,7 +34,7 @@ def test_sales_file_strict_and_quarantine(spark):
         delimited_load(spark, path, spec, mode="strict")
     good, rejected = delimited_load(spark, path, spec, mode="quarantine")
     assert sorted(r.salesid for r in good.collect()) == [1, 2]
-    assert sorted(r.reason for r in rejected.collect()) == ["malformed", "salesid"]
+    assert sorted(r.reason for r in rejected.collect()) == ["salesid", "salesid"]
     assert dict(good.dtypes)["saletime"] == "timestamp_ntz" and dict(good.dtypes)["dateid"] == "smallint"
 
 
@@ -55,6 +56,20 @@ def test_staged_load_of_a_landing_file_into_the_warehouse(spark, sf001):
     assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, rows), key=str)
 
 
+def test_warehouse_from_files_matches_reference_sql(spark, sf001):
+    assert_same_bag(files.warehouse_load_from_files(spark, sf001), sf001, files.WAREHOUSE_LOAD_FROM_FILES_SQL)
+
+
+def test_texts_that_lines_cannot_hold_are_set_aside(spark):
+    rows = [(1, "a|b", "x"), (2, "a\nb", "x"), (3, " a ", None), (4, "", "\t"), (4, "", "\t"), (5, None, "x\r")]
+    path = fresh_location(spark, "lines")
+    aside = write_delimited(spark.createDataFrame(rows, "id int, a string, b string"), path)
+    assert sorted(r["id"] for r in aside.collect()) == [1, 2, 5]
+    assert sorted(r["value"] for r in spark.read.text(path).collect()) == ["3| a |", "4||\t", "4||\t"]
+    empty = files.profile(aside.where("false"))
+    assert sorted(map(tuple, empty.collect())) == [("a", 0, 0, 0), ("b", 0, 0, 0), ("id", 0, 0, 0)]
+
+
 def test_bad_booleans_are_rejected_and_blanks_kept(spark):
     flags = "|".join(["Yes", "f"] * 5)
     # made-up members; the second has a word that is no truth value
@@ -62,4 +77,4 @@ def test_bad_booleans_are_rejected_and_blanks_kept(spark):
     good, rejected = delimited_load(spark, path, SPECS["members"], mode="quarantine")
     row = good.collect()
     assert [(r.userid, r.firstname, r.likesports, r.liketheatre) for r in row] == [(1, " Ann ", True, False)]
-    assert [r.reason for r in rejected.collect()] == ["malformed"]
+    assert [r.reason for r in rejected.collect()] == ["likemusicals"]
