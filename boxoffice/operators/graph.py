@@ -79,6 +79,27 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     return nodes.join(best, "node", "left").select("node", F.coalesce(F.least("m", "node"), F.col("node")).alias("component"))
 
 
+def triangles(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(node, partners, triangles)`` of an undirected graph.
+
+    Each edge points from the end with fewer partners to the one with more. So even a hub
+    points to few others, at most the square root of twice the number of edges, and
+    looking for the third side of every two edges that leave a node stays cheap.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    pairs = ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("partners")).checkpoint()
+    ranked = skew_safe_lookup(skew_safe_lookup(pairs, degrees, ("a", "node"), {"da": "partners"}), degrees, ("b", "node"), {"db": "partners"})
+    end = lambda n: F.struct(F.col(f"d{n}").alias("partners"), F.col(n).alias("node"))
+    arrows = ranked.select(F.least(end("a"), end("b")).alias("u"), F.greatest(end("a"), end("b")).alias("v")).checkpoint()
+    wedges = arrows.join(arrows.select("u", F.col("v").alias("w")), "u").where("v < w")
+    closed = wedges.join(arrows.select(F.col("u").alias("v"), F.col("v").alias("w")), ["v", "w"], "left_semi")
+    counts = closed.select(F.explode(F.array("u.node", "v.node", "w.node")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return nodes.join(degrees, "node", "left").join(counts, "node", "left").na.fill(0)
+
+
 def pagerank(
     edges: DataFrame,
     src: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxoffice import tables
 from boxoffice.functions import month_start, sale_amount
+from boxoffice.operators.asof import as_of
 from boxoffice.plans.landing import MEMBER_LINES_SQL, SALES_LINES_SQL, parsed_members
 from boxoffice.schema import SPECS
 from boxoffice.sources.landing import load_lines
@@ -37,6 +38,22 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_versions(tables.load(spark, data_dir, "member_lines"))
 
 
+def with_parties_as_known(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with the version, city and state of its buyer and its seller as known when it happened."""
+    found = sales.select("salesid", "saletime", "buyerid", "sellerid")
+    for role in ("buyer", "seller"):
+        shown = {f"{role}_{c}": c for c in ("version", "city", "state")}
+        found = as_of(found, versions, (f"{role}id", "userid"), ("saletime", "valid_from"), shown, ("version",))
+    known = lambda role: (f"{role}id", *(f"{role}_{c}" for c in ("version", "city", "state")))
+    return found.select("salesid", "saletime", *known("buyer"), *known("seller"))
+
+
+def sales_with_member_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its parties' homes at its time, so that later moves change no regional report."""
+    versions = member_versions(tables.load(spark, data_dir, "member_lines"))
+    return with_parties_as_known(tables.load(spark, data_dir, "ticket_sales"), versions)
+
+
 def sales_as_known(lines: DataFrame) -> DataFrame:
     """Per sale month and later month start: the month's sales as known at that moment, and the change since the last.
 
@@ -89,6 +106,15 @@ SELECT userid, CAST(row_number() OVER w AS INTEGER) AS version, {", ".join(SPECS
 FROM d WINDOW w AS (PARTITION BY userid ORDER BY landed_at, file_name, line_no)
 """
 
+SALES_WITH_MEMBER_AS_KNOWN_SQL = f"""
+WITH v AS ({MEMBER_HISTORY_SQL})
+SELECT s.salesid, s.saletime, s.buyerid, b.version AS buyer_version, b.city AS buyer_city, b.state AS buyer_state,
+       s.sellerid, a.version AS seller_version, a.city AS seller_city, a.state AS seller_state
+FROM ticket_sales s
+LEFT JOIN v b ON b.userid = s.buyerid AND b.valid_from <= s.saletime AND (b.valid_to > s.saletime OR b.valid_to IS NULL)
+LEFT JOIN v a ON a.userid = s.sellerid AND a.valid_from <= s.saletime AND (a.valid_to > s.saletime OR a.valid_to IS NULL)
+"""
+
 MONTHLY_SALES_REVISIONS_SQL = f"""
 WITH v AS ({SALES_LINES_SQL}), k AS (
   SELECT unnest(generate_series(date_trunc('month', min(landed_at)), date_trunc('month', max(landed_at)) + INTERVAL 1 MONTH,

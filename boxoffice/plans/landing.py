@@ -12,6 +12,7 @@ from boxoffice.config import ensure_checkpoint_dir, fresh_database, fresh_locati
 from boxoffice.functions import sale_amount
 from boxoffice.functions.parsing import LISTING_LAYOUT, SALES_LAYOUT
 from boxoffice.operators.checks import enforce, value_check
+from boxoffice.operators.difference import difference
 from boxoffice.operators.joins import not_exists
 from boxoffice.schema import SPECS
 from boxoffice.sinks.publish import create_keyed_table, upsert_table
@@ -199,6 +200,34 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(tables.load(spark, data_dir, "ticket_sales"), current_sales(_lines(spark, data_dir)))
 
 
+def table_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landing files' current sales would change in the sales table, key by key."""
+    old = tables.load(spark, data_dir, "ticket_sales")
+    landed = current_sales(_lines(spark, data_dir)).select(*SALES_FIELDS)
+    return difference(old, not_exists(old, landed, "salesid").unionByName(landed), "salesid")
+
+
+_DIFFERS = ", ".join(
+    f"CASE WHEN list_sort(list(DISTINCT coalesce({c}::VARCHAR, '\\N')) FILTER (WHERE side = 0)) <> "
+    f"list_sort(list(DISTINCT coalesce({c}::VARCHAR, '\\N')) FILTER (WHERE side = 1)) THEN '{c}' END" for c in SALES_FIELDS)
+
+TABLE_DIFFERENCE_SQL = f"""
+WITH c AS (SELECT {", ".join(SALES_FIELDS)} FROM ({LANDING_SALES_LATEST_SQL})),
+n AS (SELECT * FROM ticket_sales WHERE salesid NOT IN (SELECT salesid FROM c) UNION ALL SELECT * FROM c),
+b AS (SELECT *, 0 AS side FROM ticket_sales UNION ALL SELECT *, 1 FROM n),
+g AS (
+  SELECT salesid AS id, count(*) FILTER (WHERE side = 0) AS old_rows, count(*) FILTER (WHERE side = 1) AS new_rows,
+         concat_ws(',', {_DIFFERS}) AS names,
+         list_sort(list(concat_ws('|', {", ".join(f"coalesce({c}::VARCHAR, '-')" for c in SALES_FIELDS)})) FILTER (WHERE side = 0)) AS old_bag,
+         list_sort(list(concat_ws('|', {", ".join(f"coalesce({c}::VARCHAR, '-')" for c in SALES_FIELDS)})) FILTER (WHERE side = 1)) AS new_bag
+  FROM b GROUP BY salesid
+)
+SELECT id, CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change, old_rows, new_rows,
+       CASE WHEN old_rows > 0 AND new_rows > 0 THEN names END AS changed_columns
+FROM g WHERE old_bag IS DISTINCT FROM new_bag
+"""
+
+
 # ---------------------------------------------------------------- member files
 
 

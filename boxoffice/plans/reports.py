@@ -16,7 +16,9 @@ from boxoffice import tables
 from boxoffice.config import ensure_checkpoint_dir
 from boxoffice.functions import month_start, sale_amount
 from boxoffice.functions.time import epoch_seconds
-from boxoffice.operators.joins import broadcast_if_small, find_hot_keys, left_lookup, not_exists, salted_lookup
+from boxoffice.operators.joins import (
+    broadcast_if_small, find_hot_keys, left_lookup, not_exists, salted_lookup, skew_safe_lookup,
+)
 from boxoffice.operators.keys import join_null_safe
 from boxoffice.operators.quantiles import lower_median
 from boxoffice.plans.enriched import SMALLINT_KEYS, event_category_lookup
@@ -511,6 +513,39 @@ def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def show_values(shows: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
+    """Per show: ``value`` of the smallest ``key`` that the show has and the lookup holds."""
+    held = shows.select("eventid", key).join(broadcast_if_small(lookup.select(key, value), SMALLINT_KEYS), key)
+    return held.groupBy("eventid").agg(F.min_by(value, key).alias(value))
+
+
+def sales_cube(sales: DataFrame, shows: DataFrame, categories: DataFrame, venues: DataFrame) -> DataFrame:
+    """Sales, tickets, amount and distinct buyers by month, category group and venue state, with all subtotals.
+
+    Of repeated sales one counts. Sales are summed per buyer first, so what the eight levels
+    multiply is one row per buyer and combination, and a buyer is counted on its own key.
+    """
+    dims = ["sale_month", "catgroup", "venuestate"]
+    one_each = sales.groupBy("salesid").agg(F.max(F.struct(F.struct("qtysold", "saletime").alias("first"), *(c for c in sales.columns if c != "salesid"))).alias("s"))
+    found = one_each.select("s.eventid", "s.buyerid", "s.qtysold", F.trunc(F.to_date("s.saletime"), "month").alias("sale_month"),
+                            F.coalesce(sale_amount(F.col("s.pricepaid"), F.col("s.qtysold")), F.lit(0)).alias("amount"))
+    about = show_values(shows, categories, "catid", "catgroup").join(show_values(shows, venues, "venueid", "venuestate"), "eventid", "full")
+    found = skew_safe_lookup(found, about, "eventid", {"catgroup": "catgroup", "venuestate": "venuestate"})
+    totals = {"sales": "sales", "tickets": "qtysold", "amount": "amount"}
+    sums = [F.sum(c).alias(n) for n, c in totals.items()]
+    by_buyer = found.withColumn("sales", F.lit(1).cast("bigint")).groupBy(*dims, "buyerid").agg(*sums)
+    by_buyer = by_buyer.select(*dims, "buyerid", "sales", F.col("tickets").alias("qtysold"), "amount")
+    names = [F.when(F.grouping(c) == 0, F.lit(c)) for c in dims]
+    cube = by_buyer.cube(*dims).agg(F.concat_ws(",", *names).alias("level"), *sums, F.count_distinct("buyerid").alias("buyers"))
+    level = F.when(F.col("level") == "", "all").otherwise(F.col("level"))
+    return cube.where("sales > 0").select(level.alias("level"), *dims, "sales", "tickets", F.col("amount").cast("decimal(28,2)").alias("amount"), "buyers")
+
+
+def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the sales dashboard for every combination of its filters."""
+    return sales_cube(*(tables.load(spark, data_dir, n) for n in ("ticket_sales", "shows", "categories", "venues")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _AMT = "round(pricepaid * qtysold, 2)"
@@ -756,3 +791,20 @@ SELECT l.listid, numtickets AS offered, CAST(coalesce(sold, 0) AS BIGINT) AS sol
        CASE WHEN coalesce(sold, 0) >= numtickets THEN last_sale ELSE endtime END AS ended_at
 FROM l LEFT JOIN t ON l.listid = t.listid LEFT JOIN e ON l.listid = e.listid
 """
+
+_LATER = ", ".join(f"{c} DESC NULLS LAST" for c in
+                   ("qtysold", "saletime", "listid", "sellerid", "buyerid", "eventid", "dateid", "pricepaid", "commission"))
+
+SALES_DASHBOARD_CUBE_SQL = f"""
+WITH s AS (SELECT * FROM ticket_sales QUALIFY row_number() OVER (PARTITION BY salesid ORDER BY {_LATER}) = 1),
+c AS (SELECT eventid, arg_min(catgroup, catid) AS catgroup FROM shows JOIN categories USING (catid) GROUP BY 1),
+v AS (SELECT eventid, arg_min(venuestate, venueid) AS venuestate FROM shows JOIN venues USING (venueid) WHERE venuestate IS NOT NULL GROUP BY 1),
+f AS (SELECT CAST(date_trunc('month', saletime) AS DATE) AS sale_month, catgroup, venuestate, qtysold, buyerid,
+             coalesce(round(pricepaid * qtysold, 2), 0) AS amount
+      FROM s LEFT JOIN c ON s.eventid = c.eventid LEFT JOIN v ON s.eventid = v.eventid)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(sale_month) = 0 THEN 'sale_month' END, CASE WHEN grouping(catgroup) = 0 THEN 'catgroup' END,
+                                 CASE WHEN grouping(venuestate) = 0 THEN 'venuestate' END), ''), 'all') AS level,
+       sale_month, catgroup, venuestate, count(*) AS sales, CAST(sum(qtysold) AS BIGINT) AS tickets,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount, count(DISTINCT buyerid) AS buyers
+FROM f GROUP BY CUBE (sale_month, catgroup, venuestate)
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from boxoffice.plans import enriched, history, landing, quality, reports, silver, sketches, supply
+from boxoffice.plans import enriched, graphs, history, landing, layout, quality, reports, silver, sketches, supply
 from tests.oracle import assert_same_bag
 
 ORDERED = {"monthly_sales", "monthly_sales_refined", "top_shows_by_revenue"}
@@ -25,6 +25,11 @@ CASES = [
     (reports, "seller_monthly_revenue"),
     (reports, "top_shows_by_revenue"),
     (reports, "buyer_retention_cohorts"),
+    (reports, "sales_dashboard_cube"),
+    (history, "sales_with_member_as_known"),
+    (graphs, "trading_triangles"),
+    (landing, "table_difference"),
+    (layout, "sales_by_show_and_week_layout"),
     (reports, "listing_outcomes"),
     (landing, "member_file_load"),
     (history, "member_history"),
