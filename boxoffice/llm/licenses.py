@@ -9,7 +9,8 @@ hits cover enough of the notice's words.
 
 Creative Commons licences differ in a word or two. Before words are hashed, those
 that state the terms ("by-nc", "Attribution-Non Commercial") are replaced by the
-label of that licence, and a copy must hold the label of its notice.
+label of that licence, and a copy must hold the label of its notice. Short
+identifiers, as in ``SPDX-License-Identifier: MIT``, are replaced in the same way.
 
 A few telling phrases are also looked for as they stand. Null texts count as
 empty: no words, no labels, score 0. Repeated rows each get their own result.
@@ -40,8 +41,15 @@ CREATIVE_COMMONS = {
     "-sa": "Attribution-ShareAlike",
 }
 
+#: Short identifiers that follow a heading such as "License:", with their labels; a suffix like "-only" makes no difference.
+IDENTIFIERS = {
+    "AGPL-3.0": "agpl", "Apache-2.0": "apache", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "CC0-1.0": "cc0", "GPL-2.0": "gpl",
+    "GPL-3.0": "gpl", "ISC": "isc", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "MIT": "mit", "MPL-2.0": "mpl", "Unlicense": "unlicense",
+}
+
 #: Licence notices as they are commonly placed in works, by label.
 NOTICES = {
+    "agpl": ["GNU Affero General Public License"],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -62,12 +70,24 @@ NOTICES = {
         ]
         for terms, name in CREATIVE_COMMONS.items()
     },
+    "cc0": [
+        "CC0 1.0 Universal",
+        "Creative Commons Zero",
+        "creativecommons.org/publicdomain/zero",
+        "has waived all copyright and related or neighboring rights to this work",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License"],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -75,7 +95,13 @@ NOTICES = {
     ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "reserved": ["All rights reserved."],
+    "unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
+for identifier, own_label in IDENTIFIERS.items():
+    NOTICES[own_label].append(f"License: {identifier}")
 
 # Every ASCII byte but letters and digits parts words; A-Z read as a-z.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -86,6 +112,9 @@ TERMS = re.compile(
     rb"|(?=attribution ))(?:by|attribution)"
     rb"((?: (?:nc|sa|nd)(?= )| (?:(?:and|international|unported|[0-9]+) ){0,4}%b)*)(?= )" % (LONG_TERM, LONG_TERM))
 TERM_STARTS = {"nc": re.compile(rb" (?:nc|non)"), "nd": re.compile(rb" (?:nd|no ?d)"), "sa": re.compile(rb" (?:sa|share)")}
+# An identifier under its heading, in words parted by single blanks.
+HEADED = re.compile(rb"(?<= )licen[cs]es? (?:identifier |expression )?(%b)(?= )" % b"|".join(
+    re.sub("[^a-z0-9]+", " ", i.lower()).encode() for i in IDENTIFIERS))
 EVERY_ROW = 0  # stands in each row's hashes, so that rows without hits stay
 
 
@@ -94,8 +123,11 @@ def words_of(raw: bytes) -> list[bytes]:
 
 
 def with_terms_named(words: list[bytes]) -> list[bytes]:
-    """The words, with the label of a Creative Commons licence, twice, in place of those that state its terms."""
+    """The words, with a label, twice, in place of those that state a Creative Commons licence's terms or an identifier."""
     joined = b" %b " % b" ".join(words)
+    if b" licen" in joined:
+        joined = HEADED.sub(lambda m: b"license %b %b" % ((b"id-" + m[1].replace(b" ", b"-"),) * 2), joined)
+        words = joined.split()
     if not any(name in joined for name in (b" cc ", b" creative commons ", b" creativecommons ")):
         return words
 

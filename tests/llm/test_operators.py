@@ -424,6 +424,33 @@ def test_plans_use_exact_complements():
     assert packing.plan_sequences({}) == []
 
 
+def test_licences_by_identifier_and_lesser_known_notices(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": "mit", "License: Apache-2.0": "apache", "license: 'ISC'": "isc", "// SPDX-License-Identifier: CC0-1.0": "cc0",
+        '"license": "BSD-3-Clause",': "bsd", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl", "License: GPL-3.0-only": "gpl",
+        "under the terms of the GNU Lesser General Public License": "gpl,lgpl", "the GNU Affero General Public License": "agpl,gpl",
+        "This is free and unencumbered software released into the public domain.": "unlicense", "Released under the ISC license": "isc",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Jo has waived all copyright and related or neighboring rights to this work": "cc0", "a driving license identifier": "",
+        "a license to fish at mit": "", "the license isc": "isc", "licensed by mit": "", "free software released into the wild": "",
+    }
+    found = licenses.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string"), ["text"])
+    assert {r["text"]: r["labels"] for r in found.collect()} == texts
+
+
+def test_phrase_places_match_a_search_from_every_word():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        text = "".join(rng.choice(["cc", "CC-", "by", " ", "-", ".", "1", "é", "all", " rights", " reserved", "general public license "], 30))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text))
+        raw = licenses.words_of(text.encode())
+        assert [w.decode() for w in raw] == words
+        for phrase in licenses.PHRASES:
+            wanted = phrase.split()
+            assert licenses.phrase_places(raw, phrase) == [i for i in range(len(words)) if words[i : i + len(wanted)] == wanted]
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     apache = licenses.NOTICES["apache"][1].replace("except in", "at all except perhaps in")  # a reworded copy
     rows = [(1, "Photo: CC-BY, cc by cc by."), (2, "Released under the MIT\nlicense!"), (3, "words " * 50 + apache),
