@@ -7,7 +7,7 @@ into windows of one length from end to end, all of them are classified in
 batches, and their mean probabilities decide.
 
 Texts that are null or hold no letter are ``und`` with score 0; so is every
-text when no labelled text exists.
+text when no labelled text exists. Repeated rows each get the same result.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ class ByteNetwork:
     dense: np.ndarray  # f x languages
     dense_bias: np.ndarray
 
-    def pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Highest response of each filter, where it stands, and the stretches of embedded bytes."""
+    def pooled(self, windows: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+        """Highest response of each filter, where it stands if asked for, and the stretches of embedded bytes."""
         embedded = self.embedding[windows]
         n, length, e = embedded.shape
         widest = max(WIDTHS)
@@ -53,7 +53,7 @@ class ByteNetwork:
             embedded, (n, spots, widest * e), (embedded.strides[0], embedded.strides[1], embedded.itemsize)
         ).reshape(n * spots, widest * e)
         response = (rows @ self.filters).reshape(n, spots, -1)
-        best = response.argmax(1) if n <= 64 else None
+        best = response.argmax(1) if places else None
         return response.max(1) + self.bias, best, rows
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], filters
     for step in range(1, steps + 1):
         pick = rng.integers(0, len(windows), batch)
         x, y = windows[pick], labels[pick]
-        response, best, rows = net.pooled(x)
+        response, best, rows = net.pooled(x, places=True)
         hidden = np.maximum(response, 0)
         raised = np.exp((z := hidden @ net.dense + net.dense_bias) - z.max(1, keepdims=True))
         error = raised / raised.sum(1, keepdims=True)

@@ -8,6 +8,7 @@ score into a probability.
 
 Null texts count as empty and are scored like any other. With labels of one
 kind only, or none, every score is the share of good labels (0.5 for none).
+Repeated rows each get the same score.
 """
 
 from __future__ import annotations

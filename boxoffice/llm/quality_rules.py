@@ -9,6 +9,7 @@ only lower a document's score, whatever the labels say.
 A document also fails outright when it has too few words or when most of its
 words stand in repeated passages. Null texts count as empty and fail. With
 no labelled documents the trees are empty and only those two rules decide.
+Repeated rows each get the same verdict.
 """
 
 from __future__ import annotations
@@ -131,10 +132,10 @@ def judged(text: Column, rules: Trees, least_words: int = 50, threshold: float =
     return judge(text)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, least_words: int = 50) -> DataFrame:
     """The documents that pass the rules, with their columns as they are."""
     rules = learn_rules(docs, labels)
-    return docs.where(judged(F.col("text"), rules)["kept"])
+    return docs.where(judged(F.col("text"), rules, least_words)["kept"])
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from boxoffice.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return quality_rules.keep_good(docs, load(spark, data_dir, "labels"))
+    return quality_rules.keep_good(docs, load(spark, data_dir, "labels"), least_words=1)  # short texts can be good ones
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
