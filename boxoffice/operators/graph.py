@@ -179,4 +179,6 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
+    ranks = new.checkpoint()
+    new.unpersist()
     return ranks.select(F.col("v").alias("node"), F.col("r").alias("rank"))

@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.parallel import run_all
-
 # Lookups below this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -113,8 +111,7 @@ def find_hot_keys(
     """Per column, the values holding more rows than two average shuffle partitions
     (and at least ``min_share`` of all rows).
 
-    One narrow pass per column (columns run as concurrent jobs), aggregated
-    partially on every task. A hot value gets a split count proportional to
+    One narrow pass for all columns, aggregated partially on every task. A hot value gets a split count proportional to
     its rows (its rows divided by the average partition's rows). At most
     ``1 / min_share`` values per column can qualify, so what reaches the
     driver is bounded.
@@ -127,20 +124,25 @@ def find_hot_keys(
     cached = {c: _HOT_CACHE.get((plan, c, p, min_share)) for c in columns}
     missing = [c for c in columns if cached[c] is None]
 
-    def hot_values(c: str) -> dict:
-        per_value = df.groupBy(F.col(c).alias("val")).agg(F.count(F.lit(1)).alias("n"))
-        total = per_value.select(F.sum("n")).scalar()
+    def hot_values(names: list[str]) -> dict[str, dict]:
+        """The hot values of columns of one type."""
+        values = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("val")) for c in names))
+        per_value = df.select(F.explode(values).alias("c")).groupBy("c.name", "c.val").agg(F.count(F.lit(1)).alias("n"))
+        total = per_value.where(F.col("name") == names[0]).select(F.sum("n")).scalar()
         hot = per_value.where(
             F.col("val").isNotNull() & (F.col("n") * F.lit(p) > total * 2) & (F.col("n") >= total * F.lit(min_share))
         )
-        rows = hot.select("val", "n", total.alias("total")).collect()
-        return {r["val"]: int(max(2, -(-r["n"] * p // r["total"]))) for r in rows}
-
-    # one narrow, partially aggregated pass per column, run concurrently
-    found = run_all([lambda c=c: hot_values(c) for c in missing])
-    for c, hot in zip(missing, found):
-        _HOT_CACHE[(plan, c, p, min_share)] = hot
-        cached[c] = hot
+        found: dict[str, dict] = {c: {} for c in names}
+        for r in hot.select("name", "val", "n", total.alias("total")).collect():
+            found[r["name"]][r["val"]] = int(max(2, -(-r["n"] * p // r["total"])))
+        return found
+
+    by_type: dict = {}
+    for c in missing:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    for names in by_type.values():
+        for c, hot in hot_values(names).items():
+            cached[c] = _HOT_CACHE[(plan, c, p, min_share)] = hot
     return cached
 
 

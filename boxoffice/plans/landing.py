@@ -242,7 +242,8 @@ def load_members(target: DataFrame, lines: DataFrame, location: str) -> dict[str
     A file's lines replace what the target holds of their members, so each
     member ends with the lines of the last file that names it: one aggregate
     and one join do what a load per file would. ``members`` is the new target;
-    every line is stored under ``location`` first, invalid ones with the reason.
+    every line is stored under ``location`` first, invalid ones with the reason, and
+    the counts per file beside them.
     """
     names = SPECS["members"].names
     parsed_members(lines).write.parquet(location)
@@ -251,11 +252,11 @@ def load_members(target: DataFrame, lines: DataFrame, location: str) -> dict[str
     last = valid.groupBy("userid").agg(F.max("file_name").alias("file_name"))
     newest = valid.join(last, ["userid", "file_name"]).select(*names)
     members = not_exists(target, last, "userid").select(*names).unionByName(newest)
-    counts = stored.groupBy("file_name").agg(
+    stored.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines")).write.parquet(f"{location}_counts")
     quarantined = stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
-    return {"members": members, "quarantined": quarantined, "counts": counts}
+    return {"members": members, "quarantined": quarantined, "counts": lines.sparkSession.read.parquet(f"{location}_counts")}
 
 
 def member_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

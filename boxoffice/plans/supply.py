@@ -58,9 +58,9 @@ def open_tickets_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def _known_before(listings: DataFrame, sales: DataFrame, key: str) -> DataFrame:
     """Per listing: listings, tickets sold and prices of the same ``key`` from before its time.
 
-    Whole earlier days come from daily totals, the listing's own day from a
-    window over that day alone, so a broker or show with a large share of all
-    rows is spread over its days.
+    Whole earlier days and hours come from their totals, the listing's own hour
+    from a window over that hour alone, so a broker or show with a large share of
+    all rows is spread over its hours.
     """
     micros = lambda c: F.round(epoch_seconds(c) * 1_000_000).cast("long").alias("at")
     none = F.lit(None)
@@ -71,13 +71,16 @@ def _known_before(listings: DataFrame, sales: DataFrame, key: str) -> DataFrame:
                         none.cast("decimal(8,2)").alias("price"))
     events = placed.unionByName(sold).where(F.col("at").isNotNull() & F.col(key).isNotNull())
     sums = {"listings": F.sum("listings"), "tickets": F.sum("tickets"), "price": F.sum("price"), "priced": F.count("price")}
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = events.groupBy(key, "day").agg(*(s.alias(n) for n, s in sums.items())).select(
-        key, "day", *(F.sum(n).over(earlier).alias(f"days_{n}") for n in sums))
-    same_day = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    within = events.select(key, "day", "listid", *(s.over(same_day).alias(f"day_{n}") for n, s in sums.items()))
-    total = lambda n: F.coalesce(f"days_{n}", F.lit(0)) + F.coalesce(f"day_{n}", F.lit(0))
-    return within.where(F.col("listid").isNotNull()).join(daily, [key, "day"]).select(
+    events = events.withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
+    earlier = lambda order, *of: Window.partitionBy(key, *of).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    hourly = events.groupBy(key, "day", "hour").agg(*(s.alias(n) for n, s in sums.items()))
+    daily = hourly.groupBy(key, "day").agg(*(F.sum(n).alias(n) for n in sums)).select(
+        key, "day", *(F.sum(n).over(earlier("day")).alias(f"days_{n}") for n in sums))
+    hourly = hourly.select(key, "day", "hour", *(F.sum(n).over(earlier("hour", "day")).alias(f"hours_{n}") for n in sums))
+    same_hour = Window.partitionBy(key, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    within = events.select(key, "hour", "listid", *(s.over(same_hour).alias(f"hour_{n}") for n, s in sums.items()))
+    total = lambda n: sum((F.coalesce(f"{span}_{n}", F.lit(0)) for span in ("hours", "hour")), F.coalesce(f"days_{n}", F.lit(0)))
+    return within.where(F.col("listid").isNotNull()).join(hourly.join(daily, [key, "day"]), [key, "hour"]).select(
         "listid", *(total(n).alias(n) for n in sums))
 
 
