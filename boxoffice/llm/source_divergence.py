@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,21 +47,23 @@ def _counts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def passed_on() -> pa.RecordBatch:
-        rows = [(*group, term, n, held[group][term]) for group, terms in uses.items() for term, n in terms.items()]
-        kinds = [pa.binary()] * 3 + [pa.int64()] * 2
-        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-        columns[:3] = [c.cast(pa.string()) for c in columns[:3]]
+        of_group = np.repeat(np.arange(len(uses)), [len(terms) for terms in uses.values()])
+        groups = [pa.array([group[i] for group in uses], pa.binary()).take(pa.array(of_group)) for i in range(2)]
+        terms = pa.array(list(chain.from_iterable(uses.values())), pa.binary())
+        counts = [chain.from_iterable(terms.values() for terms in uses.values()),
+                  chain.from_iterable(map(held[group].__getitem__, terms) for group, terms in uses.items())]
+        columns = [c.cast(pa.string()) for c in (*groups, terms)] + [pa.array(list(c), pa.int64()) for c in counts]
         uses.clear(), held.clear()
         return pa.record_batch(columns, [*GROUP, "term", "uses", "documents"])
 
     for batch in batches:
         for lang, source, text in zip(*(batch[c].cast(pa.binary()).to_pylist() for c in (*GROUP, "text"))):
-            terms = Counter(text.translate(TERM_BYTES).split())
-            terms[b""] = 0
+            terms = text.translate(TERM_BYTES).split()
             known = uses[lang, source]
             size -= len(known)
+            known[b""] = 0
             known.update(terms)
-            held[lang, source].update(terms.keys())
+            held[lang, source].update({b"", *terms})
             size += len(known)
             if size > COUNTED_AT_ONCE:
                 yield passed_on()
