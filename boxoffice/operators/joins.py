@@ -128,7 +128,8 @@ def find_hot_keys(
         """The hot values of columns of one type."""
         values = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("val")) for c in names))
         per_value = df.select(F.explode(values).alias("c")).groupBy("c.name", "c.val").agg(F.count(F.lit(1)).alias("n"))
-        total = per_value.where(F.col("name") == names[0]).select(F.sum("n")).scalar()
+        # over all names, so that Spark reuses the aggregate for it
+        total = per_value.select(F.expr(f"sum(n) div {len(names)}")).scalar()
         hot = per_value.where(
             F.col("val").isNotNull() & (F.col("n") * F.lit(p) > total * 2) & (F.col("n") >= total * F.lit(min_share))
         )
