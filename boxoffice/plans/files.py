@@ -20,15 +20,15 @@ from boxoffice.parallel import run_all
 from boxoffice.plans.warehouse import create_tables, rejects_table, wh_table
 from boxoffice.schema import SPECS, TableSpec
 from boxoffice.sinks.publish import publish
-from boxoffice.sources.delimited import delimited_load, write_delimited
+from boxoffice.sources.delimited import checked_lines, write_delimited
 
 
 def load_from_files(spark: SparkSession, path: str, db: str, spec: TableSpec, location: str) -> DataFrame:
     """Add all lines of the files at ``path`` to a warehouse table; returns the check of its row count."""
-    rows, rejected = delimited_load(spark, path, spec, mode="quarantine")
-    publish(rejected, rejects_table(db, spec))
-    rows.write.parquet(location)
-    staged, table = spark.read.parquet(location), wh_table(db, spec)
+    checked_lines(spark, path, spec).write.parquet(location)
+    checked, table = spark.read.parquet(location), wh_table(db, spec)
+    publish(checked.where("reason is not null"), rejects_table(db, spec))
+    staged = checked.where("reason is null").drop("reason")
     expected = spark.table(table).count() + staged.count()
     publish(insert_select(spark.table(table), staged), table)
     return value_check(spec.warehouse, spark.table(table), expected)

@@ -51,14 +51,13 @@ def parse_lines(lines: DataFrame, spec: TableSpec, keep: tuple[str, ...] = (), s
     parts = lines.select(*keep, F.split("line", re.escape(sep), -1).alias("parts"))
     texts = parts.select(*keep, F.size("parts").alias("n"), *(
         F.nullif(F.get("parts", F.lit(i)), F.lit("")).alias(f"t{i}") for i in range(len(spec.columns))))
-    values, reason = [], F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
+    values = texts.select("*", *(_value(F.col(f"t{i}"), c).alias(c.name) for i, c in enumerate(spec.columns)))
+    reason = F.when(F.col("n") != len(spec.columns), F.lit("field_count"))
     for i, c in enumerate(spec.columns):
-        text = F.col(f"t{i}")
-        value = _value(text, c)
-        values.append(value.alias(c.name))
-        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(c.name))
-    typed = texts.select(*keep, *values, reason.alias("broken"))
-    return typed.withColumn("reason", F.coalesce("broken", violation_reason(spec))).drop("broken")
+        reason = reason.when(F.col(f"t{i}").isNotNull() & F.col(c.name).isNull(), F.lit(c.name))
+    # as a generated row, or else a filter on the reason would parse the line again for each rule
+    row = F.struct(*(c.name for c in spec.columns), F.coalesce(reason, violation_reason(spec)).alias("reason"))
+    return values.select(*keep, F.inline(F.array(row)))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> DataFrame:
@@ -75,6 +74,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> DataFrame:
     return df.where(broken)
 
 
+def checked_lines(spark: SparkSession, path: str, spec: TableSpec, sep: str = "|") -> DataFrame:
+    """The typed rows of the files at ``path``, with the ``reason`` why a line is rejected, null when valid."""
+    return parse_lines(spark.read.text(path).withColumnRenamed("value", "line"), spec, sep=sep)
+
+
 def delimited_load(
     spark: SparkSession, path: str, spec: TableSpec, sep: str = "|", mode: str = "strict"
 ) -> tuple[DataFrame, DataFrame]:
@@ -83,8 +87,7 @@ def delimited_load(
     ``strict`` raises :class:`ConformanceError` on any malformed or
     non-conforming line before anything is written.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    rows = parse_lines(lines, spec, sep=sep)
+    rows = checked_lines(spark, path, spec, sep)
     rejected = rows.where(F.col("reason").isNotNull())
     if mode == "strict" and (first := rejected.first()):
         raise ConformanceError(f"{spec.warehouse}: {path} has lines that break the schema (first: {first['reason']})")

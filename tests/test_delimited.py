@@ -38,6 +38,13 @@ def test_sales_file_strict_and_quarantine(spark):
     assert dict(good.dtypes)["saletime"] == "timestamp_ntz" and dict(good.dtypes)["dateid"] == "smallint"
 
 
+def test_lines_are_split_once_however_many_rules_a_filter_checks(spark, capsys):
+    # a made-up line with too few fields
+    for rows in delimited_load(spark, _write_gz(["1|2"]), SPECS["ticket_sales"], mode="quarantine"):
+        rows.explain()
+        assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_staged_load_of_a_landing_file_into_the_warehouse(spark, sf001):
     # the members table written out as a landing file, then loaded back
     spec = SPECS["members"]
