@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators.checks import CheckFailed, enforce, threshold_check, value_check
 from boxoffice.operators.conform import ConformanceError, conform
 from boxoffice.operators.graph import connected_components, pagerank
-from boxoffice.operators.joins import delete_using, not_in
+from boxoffice.operators.joins import delete_using, not_in, repeated_lookup
 from boxoffice.operators.quantiles import quantile_disc
 from boxoffice.operators.upsert import upsert_by_key, upsert_windowed
 from boxoffice.schema import MEMBERS
@@ -198,3 +198,17 @@ def test_salted_lookup_with_large_ids(spark):
     salted = salted_lookup(fact, dim, ("k", "k"), {"v": "v"}, {big: 4, 7: 2})
     plain = left_lookup(fact, dim, "k", {"v": "v"})
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_repeated_lookup_repeats_rows_without_moving_them(spark, capsys):
+    fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k bigint, v string")
+    dim = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k bigint")
+    out = repeated_lookup(fact, dim, "k")
+    assert sorted(r.v for r in out.collect()) == sorted("aaabbbcde")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
