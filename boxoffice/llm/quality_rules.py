@@ -133,8 +133,13 @@ def judged(text: Column, rules: Trees, least_words: int = 50, threshold: float =
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least_words: int = 50) -> DataFrame:
-    """The documents that pass the rules, with their columns as they are."""
+    """The documents that pass the rules, with their columns as they are.
+
+    Texts below 50 words need rules that could be learned: where the labels don't tell good from bad, they go.
+    """
     rules = learn_rules(docs, labels)
+    if not np.isfinite(rules.threshold).any():
+        least_words = max(least_words, 50)
     return docs.where(judged(F.col("text"), rules, least_words)["kept"])
 
 
