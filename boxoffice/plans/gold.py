@@ -44,26 +44,28 @@ EXPORT_COLUMNS = (
 def write_gold_by_category(enriched: DataFrame, table: str, path: str | None = None, files_per_partition: int | None = None) -> bool:
     """Create the by-category gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
-        E.gold_by_category_rows(enriched),
+        enriched,
         table,
         path,
         E.BY_CATEGORY_PARTITIONS,
         bucket_by="bucket_catname",
         buckets=1,
         files_per_partition=files_per_partition,
+        derive=E.gold_by_category_rows,
     )
 
 
 def write_gold_by_date(enriched: DataFrame, table: str, path: str | None = None, files_per_partition: int | None = None) -> bool:
     """Create the by-date gold table unless it exists (one file per partition unless a partition is too large)."""
     return create_table_if_absent(
-        E.gold_by_date_rows(enriched),
+        enriched,
         table,
         path,
         E.BY_DATE_PARTITIONS,
         bucket_by="bucket_month",
         buckets=1,
         files_per_partition=files_per_partition,
+        derive=E.gold_by_date_rows,
     )
 
 
@@ -88,12 +90,13 @@ def export_rows(enriched: DataFrame) -> DataFrame:
 def export_sales(enriched: DataFrame, path: str, clean: str = "partitions") -> None:
     """Export enriched sales partitioned by category, ordered by day and amount within files."""
     partitioned_export(
-        export_rows(enriched),
+        enriched,
         path,
         E.BY_CATEGORY_PARTITIONS,
         order_by=("caldate", "sale_amount"),
         clean=clean,
         hidden=("caldate",),
+        derive=export_rows,
     )
 
 

@@ -87,7 +87,7 @@ def rewrite_gold(spark: SparkSession, lake_db: str, wanted: dict[str, Partitions
     def rewrite(table: str) -> None:
         columns, rows = GOLD[table]
         if wanted[table]:
-            overwrite_partitions(rows(sales_in(spark, lake_db, table, wanted[table])).hint("rebalance", *columns), f"{lake_db}.{table}")
+            overwrite_partitions(rows(sales_in(spark, lake_db, table, wanted[table]).hint("rebalance", *columns)), f"{lake_db}.{table}")
             drop_partitions(spark, f"{lake_db}.{table}", columns, [p for p in wanted[table] if p not in held[table]])
 
     run_all([lambda t=t: rewrite(t) for t in GOLD])

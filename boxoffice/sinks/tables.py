@@ -10,7 +10,7 @@ folders of the shared file system.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +95,7 @@ def create_table_if_absent(
     bucket_by: str | None = None,
     buckets: int = 1,
     files_per_partition: int | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
     """Materialise ``df`` as a partitioned Parquet table unless ``table`` already exists.
 
@@ -102,12 +103,15 @@ def create_table_if_absent(
     for one task is written as one file and larger ones are split (see
     :func:`_spread`); ``files_per_partition`` fixes the count instead. Without a
     ``path`` the files lie in the place of the table's database.
-    ``bucket_by`` additionally buckets each partition.
+    ``bucket_by`` additionally buckets each partition. ``derive`` makes the table's
+    rows from those of ``df`` after these have been shuffled to their partitions, so
+    columns that follow from others need not be shuffled.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         return False
-    w = _spread(df, partition_by, files_per_partition).write.format("parquet").mode("ignore")
+    rows = _spread(df, partition_by, files_per_partition)
+    w = (derive(rows) if derive else rows).write.format("parquet").mode("ignore")
     w = w.option("compression", "snappy").partitionBy(*partition_by)
     if path:
         w = w.option("path", path)
@@ -148,6 +152,7 @@ def partitioned_export(
     order_by: Sequence[str] = (),
     clean: str = "partitions",
     hidden: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write ``df`` as a partitioned Parquet tree, each file sorted by ``order_by``.
 
@@ -156,12 +161,13 @@ def partitioned_export(
     order only and are not written. Rows are rebalanced on the partition
     columns (no sampling pass over the input): a small partition is one
     sorted file, a large one is split by adaptive execution into several
-    files, each sorted.
+    files, each sorted. ``derive`` is as in :func:`create_table_if_absent`.
     """
     if clean not in ("partitions", "all"):
         raise ValueError(f"clean must be 'partitions' or 'all', not {clean!r}")
     keys = [F.col(c).asc_nulls_last() for c in (*partition_by, *order_by)]
-    ordered = df.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
+    rows = df.hint("rebalance", *partition_by)
+    ordered = (derive(rows) if derive else rows).sortWithinPartitions(*keys)
     if hidden:
         ordered = ordered.drop(*hidden)
     (

@@ -212,3 +212,19 @@ def test_repeated_lookup_repeats_rows_without_moving_them(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_columns_that_only_salts_need_are_dropped_before_the_joins(spark):
+    from boxoffice.operators.joins import salted_lookup, with_salts
+
+    fact = spark.createDataFrame([(i % 3, i % 5, f"row {i}") for i in range(60)], "a long, b long, extra string")
+    dim = spark.createDataFrame([(i, f"name {i}") for i in range(5)], "k long, name string")
+    hot = {"a": {0: 3}, "b": {1: 2}}
+    out = with_salts(fact, hot)
+    for key in hot:
+        out = salted_lookup(out, dim, (key, "k"), {f"{key}_name": "name"}, hot[key])
+    assert out.columns == ["a", "b", "extra", "a_name", "b_name"]
+    names = out.select("a_name", "b_name")
+    assert sorted(map(tuple, names.collect())) == sorted((f"name {i % 3}", f"name {i % 5}") for i in range(60))
+    plan = names._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert min(i for i, x in enumerate(plan) if "extra#" in x) > max(i for i, x in enumerate(plan) if "Join " in x and "__salt_" in x)

@@ -19,7 +19,7 @@ from boxoffice.plans import gold as G
 from boxoffice.plans import lake, landing, warehouse
 from boxoffice.schema import SPECS
 from boxoffice.sinks.publish import create_clustered_table, publish, upsert_table
-from boxoffice.sinks.tables import evolving_append, file_manifest, parquet_table
+from boxoffice.sinks.tables import evolving_append, file_manifest, parquet_table, partitioned_export
 from tests.oracle import assert_same_bag
 
 
@@ -46,6 +46,16 @@ def test_gold_by_category_layout_and_rows(spark, sf01):
     assert gold.where(F.col("catgroup").isNull()).count() > 0
 
 
+def test_derived_columns_are_not_shuffled_to_the_partitions(spark):
+    rows = spark.createDataFrame([(i, i % 2) for i in range(20)], "n int, part int")
+    seen = []
+    derive = lambda df: seen.append(df._jdf.queryExecution().optimizedPlan().toString()) or df.select(F.col("n").cast("string").alias("text"), "part")
+    path = fresh_location(spark, "derived")
+    partitioned_export(rows, path, ("part",), ("text",), derive=derive)
+    assert "RebalancePartitions" in seen[0]
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted((str(i), i % 2) for i in range(20))
+
+
 def test_gold_create_if_absent_keeps_first_result(spark, sf001):
     db = _db(spark, "gold")
     t = f"{db}.g"
@@ -92,8 +102,6 @@ def test_export_files_are_sorted(spark, sf001):
     enriched = E._load_enriched(spark, sf001)
     path = fresh_location(spark, "export")
     rows = G.export_rows(enriched)
-    from boxoffice.sinks.tables import partitioned_export
-
     partitioned_export(rows, path, E.BY_CATEGORY_PARTITIONS, ("caldate", "sale_amount"))
     for f in glob.glob(_local(path) + "/*/*/*.parquet"):
         t = pq.ParquetFile(f).read(columns=["caldate", "sale_amount"]).to_pylist()
