@@ -228,3 +228,13 @@ def test_columns_that_only_salts_need_are_dropped_before_the_joins(spark):
     assert sorted(map(tuple, names.collect())) == sorted((f"name {i % 3}", f"name {i % 5}") for i in range(60))
     plan = names._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert min(i for i, x in enumerate(plan) if "extra#" in x) > max(i for i, x in enumerate(plan) if "Join " in x and "__salt_" in x)
+
+
+def test_sales_of_a_category_are_found_before_they_are_enriched(spark):
+    from boxoffice.plans.enriched import sales_in_category
+
+    sales = spark.createDataFrame([(1, 10), (1, 10), (2, 11), (3, 12), (4, 99), (5, None)], "salesid long, eventid long")
+    shows = spark.createDataFrame([(10, 1), (10, 2), (10, 1), (11, 2), (12, 1)], "eventid long, catid int")
+    categories = spark.createDataFrame([(1, "Shows", "Opera"), (2, "Shows", "Plays")], "catid int, catgroup string, catname string")
+    found = sales_in_category(sales, shows, categories, "Shows", "Opera")
+    assert found.columns == sales.columns and sorted(map(tuple, found.collect())) == [(1, 10), (1, 10), (3, 12)]
