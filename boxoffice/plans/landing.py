@@ -204,7 +204,10 @@ def table_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the landing files' current sales would change in the sales table, key by key."""
     old = tables.load(spark, data_dir, "ticket_sales")
     landed = current_sales(_lines(spark, data_dir)).select(*SALES_FIELDS)
-    return difference(old, not_exists(old, landed, "salesid").unionByName(landed), "salesid")
+    # a comparison reads both versions several times: parse and join once
+    location = fresh_location(spark, "landed_sales")
+    not_exists(old, landed, "salesid").unionByName(landed).write.parquet(location)
+    return difference(old, spark.read.parquet(location), "salesid")
 
 
 _DIFFERS = ", ".join(

@@ -14,7 +14,7 @@ from boxoffice.config import fresh_database
 from boxoffice.operators import difference as D
 from boxoffice.operators.asof import as_of
 from boxoffice.operators.graph import triangles
-from boxoffice.plans import layout, sketches
+from boxoffice.plans import landing, layout, sketches
 from tests.oracle import run_sql
 
 
@@ -55,6 +55,13 @@ def test_difference_finds_every_planted_change_and_compares_few_rows(spark):
     assert D.difference(old.where("false"), old.where("false"), "id").isEmpty()
 
 
+def test_landing_lines_are_parsed_once_to_compare_sales(spark, sf001, monkeypatch):
+    compared = []
+    monkeypatch.setattr(landing, "difference", lambda old, new, key: compared.append(new) or D.difference(old, new, key))
+    assert not landing.table_difference(spark, sf001).isEmpty()
+    assert not any("landing_lines" in file for file in compared[0].inputFiles())
+
+
 def test_triangles_match_a_search_of_all_triples(spark):
     random.seed(2)
     edges = [(random.randint(0, 25), random.randint(0, 25)) for _ in range(110)] + [(0, n) for n in range(30)] + [(40, 40), (None, 41)]
