@@ -92,11 +92,11 @@ def triangles(edges: DataFrame, src: str, dst: str) -> DataFrame:
     pairs = ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("partners")).checkpoint()
     ranked = skew_safe_lookup(skew_safe_lookup(pairs, degrees, ("a", "node"), {"da": "partners"}), degrees, ("b", "node"), {"db": "partners"})
-    end = lambda n: F.struct(F.col(f"d{n}").alias("partners"), F.col(n).alias("node"))
-    arrows = ranked.select(F.least(end("a"), end("b")).alias("u"), F.greatest(end("a"), end("b")).alias("v")).checkpoint()
+    # a < b, so of two ends with as many partners the smaller one points to the other
+    arrows = ranked.select(F.expr("if(da <= db, a, b)").alias("u"), F.expr("if(da <= db, b, a)").alias("v")).checkpoint()
     wedges = arrows.join(arrows.select("u", F.col("v").alias("w")), "u").where("v < w")
-    closed = wedges.join(arrows.select(F.col("u").alias("v"), F.col("v").alias("w")), ["v", "w"], "left_semi")
-    counts = closed.select(F.explode(F.array("u.node", "v.node", "w.node")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    closed = wedges.join(arrows.select(F.least("u", "v").alias("v"), F.greatest("u", "v").alias("w")), ["v", "w"], "left_semi")
+    counts = closed.select(F.explode(F.array("u", "v", "w")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
     return nodes.join(degrees, "node", "left").join(counts, "node", "left").na.fill(0)
 
 

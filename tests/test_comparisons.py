@@ -73,6 +73,11 @@ def test_triangles_match_a_search_of_all_triples(spark):
     assert {tuple(r) for r in found} == {(n, sum(n in p for p in pairs), closed[n]) for n in nodes}
 
 
+def test_triangles_are_searched_with_plain_ids(spark):
+    found = triangles(spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "a long, b long"), "a", "b")
+    assert ".node" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_spans_of_any_length_are_close_to_the_exact_number(spark, sf01):
     found = {tuple(r)[:2]: r["buyers"] for r in sketches.buyers_over_any_span(spark, sf01).collect()}
     exact = {r[:2]: r[2] for r in run_sql(sf01, sketches.BUYERS_OVER_ANY_SPAN_EXACT_SQL)[1]}
