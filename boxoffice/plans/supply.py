@@ -10,6 +10,7 @@ from boxoffice.functions.time import epoch_seconds
 from boxoffice.plans.reports import leading_row
 
 LAST_DAY = "2009-12-31"  # the last whole day in the data
+LISTINGS_PER_TASK = 50_000
 
 
 def current_offers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -26,8 +27,10 @@ def open_tickets(listings: DataFrame, sales: DataFrame, endings: DataFrame, last
     """Per show and day: listings still open at the day's end, tickets left in them, lowest asking price.
 
     A listing's days are cut where it sold tickets, which gives stretches with
-    the same number left. Stretches unfold into days only next to the partial
-    aggregate, so what is shuffled is one row per show, day and task.
+    the same number left. A show's stretches with the same first and last day are added up,
+    which leaves even the largest show few of them. They unfold into days only after
+    each show's have been brought together, so days are never shuffled, and a
+    task holds those of a bounded number of listings.
     """
     sold = sales.where(F.col("saletime").isNotNull()).groupBy("listid", F.to_date("saletime").alias("day")).agg(
         F.sum("qtysold").alias("qty"))
@@ -44,10 +47,12 @@ def open_tickets(listings: DataFrame, sales: DataFrame, endings: DataFrame, last
         F.least("last", F.date_sub(F.lead("c.day").over(by_day), 1)).alias("last"),
         (F.col("numtickets") - F.sum("c.qty").over(by_day)).alias("tickets"),
     ).where("tickets > 0 and first <= last")
-    days = stretches.select("eventid", "tickets", "priceperticket", F.explode(F.sequence("first", "last")).alias("day"))
+    spans = stretches.groupBy("eventid", "first", "last").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("tickets").alias("tickets"), F.min("priceperticket").alias("price"))
+    tasks = max(int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions")), listings.count() // LISTINGS_PER_TASK)
+    days = spans.repartition(tasks, "eventid").select("*", F.explode(F.sequence("first", "last")).alias("day"))
     return days.groupBy("eventid", "day").agg(
-        F.count(F.lit(1)).alias("open_listings"), F.sum("tickets").alias("open_tickets"),
-        F.min("priceperticket").alias("lowest_price"))
+        F.sum("listings").alias("open_listings"), F.sum("tickets").alias("open_tickets"), F.min("price").alias("lowest_price"))
 
 
 def open_tickets_daily(spark: SparkSession, data_dir: str) -> DataFrame:

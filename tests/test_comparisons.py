@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -14,7 +15,7 @@ from boxoffice.config import fresh_database
 from boxoffice.operators import difference as D
 from boxoffice.operators.asof import as_of
 from boxoffice.operators.graph import triangles
-from boxoffice.plans import landing, layout, sketches
+from boxoffice.plans import landing, layout, sketches, supply
 from tests.oracle import run_sql
 
 
@@ -78,6 +79,11 @@ def test_triangles_are_searched_with_plain_ids(spark):
     assert ".node" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_days_with_open_tickets_are_not_shuffled(spark, sf001):
+    plan = supply.open_tickets_daily(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(eventid#\w+, \d+\)", plan) and not re.search(r"hashpartitioning\(eventid#\w+, day#", plan)
+
+
 def test_spans_of_any_length_are_close_to_the_exact_number(spark, sf01):
     found = {tuple(r)[:2]: r["buyers"] for r in sketches.buyers_over_any_span(spark, sf01).collect()}
     exact = {r[:2]: r[2] for r in run_sql(sf01, sketches.BUYERS_OVER_ANY_SPAN_EXACT_SQL)[1]}
