member_erasure: join the touched sales once for gold tables and export

Symptom: erasing members read the silver sales again for every table it rewrites, and once more for each count.
Evidence: on 2.6 million sales the event log showed 38 scans of the silver sales in the plans; both gold tables and the export each made the same joins, and the members' own sales were searched anew for each use.
Fix: the members' own sales are found in one pass and checkpointed; the sales of all touched partitions are joined once, stored as a table of the lake, written to both gold tables and the export from there, and the table is dropped again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3014 -> 4380 s, shuffle 20.37 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 12.44 -> 9.62 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 423 -> 355 MB; at 6 GB of input CPU 15656 -> 12153 s, shuffle 143.98 -> 110.92 GB, spill 0.76 -> 0.73 GB, read 72.66 -> 57.86 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 1044 -> 1044 MB; with hot keys, at 1 GB of input CPU 2542 -> 2645 s, shuffle 20.49 -> 17.12 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 9.27 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 423 -> 369 MB.

@@ -65,32 +65,50 @@ def _among(columns: tuple[str, ...], wanted: Partitions) -> Column:
     return reduce(Column.__or__, map(same, wanted), F.lit(False))
 
 
-def sales_in(spark: SparkSession, lake_db: str, table: str, wanted: Partitions) -> DataFrame:
-    """Enriched sales of these partitions of a gold table; other sales are left out before any join."""
-    key, lookup = _lookups(spark, lake_db)[table]
-    columns = GOLD[table][0]
-    hits = lookup.groupBy(key).agg(F.bool_or(_among(columns, wanted)).alias("hit"))
-    sales = _silver(spark, lake_db, "ticket_sales")
-    if key == "dateid":
-        marked = left_lookup(sales, hits, key, {"__hit": "hit"}, max_rows=E.SMALLINT_KEYS)
-    else:
-        marked = skew_safe_lookup(sales, hits, key, {"__hit": "hit"})
-    unknown = F.lit([None] * len(columns) in wanted)
-    marked = marked.where(F.coalesce("__hit", unknown)).drop("__hit")
-    return lake.silver_enriched(spark, lake_db, marked).where(_among(columns, wanted))
+def sales_in(spark: SparkSession, lake_db: str, wanted: dict[str, Partitions]) -> DataFrame:
+    """Enriched sales, all rows of those in these partitions of either gold table; others are left out before any join."""
+    lookups = _lookups(spark, lake_db)
+
+    def hits(table: str) -> DataFrame:
+        key, lookup = lookups[table]
+        return lookup.groupBy(key).agg(F.bool_or(_among(GOLD[table][0], wanted[table])).alias("hit"))
 
+    marked = skew_safe_lookup(_silver(spark, lake_db, "ticket_sales"), hits("agg_sales_by_category"), "eventid", {"__agg_sales_by_category": "hit"})
+    marked = left_lookup(marked, hits("agg_sales_by_date"), "dateid", {"__agg_sales_by_date": "hit"}, max_rows=E.SMALLINT_KEYS)
+    unknown = {t: F.lit([None] * len(columns) in wanted[t]) for t, (columns, _) in GOLD.items()}
+    hit = reduce(Column.__or__, (F.coalesce(f"__{t}", unknown[t]) for t in GOLD))
+    return lake.silver_enriched(spark, lake_db, marked.where(hit).drop(*(f"__{t}" for t in GOLD)))
 
-def rewrite_gold(spark: SparkSession, lake_db: str, wanted: dict[str, Partitions]) -> None:
-    """Build these partitions of both gold tables from the silver tables as they are now."""
-    held = partitions_of(spark, lake_db, _silver(spark, lake_db, "ticket_sales"))
 
-    def rewrite(table: str) -> None:
-        columns, rows = GOLD[table]
-        if wanted[table]:
-            overwrite_partitions(rows(sales_in(spark, lake_db, table, wanted[table]).hint("rebalance", *columns)), f"{lake_db}.{table}")
-            drop_partitions(spark, f"{lake_db}.{table}", columns, [p for p in wanted[table] if p not in held[table]])
+def rewrite_gold(spark: SparkSession, lake_db: str, wanted: dict[str, Partitions], export: str | None = None) -> None:
+    """Build these partitions of both gold tables, and of the ``export`` if given, from the silver tables as they are now.
 
-    run_all([lambda t=t: rewrite(t) for t in GOLD])
+    Their sales are joined once for all, and stored as a table of the lake that goes again: it holds names.
+    """
+    if not any(wanted.values()):
+        return
+    joined = f"{lake_db}.enriched_sales"
+    by_category, by_date = (columns for columns, _ in GOLD.values())
+    try:
+        parquet_table(sales_in(spark, lake_db, wanted).select(*E.ENRICHED_COLUMNS, *by_date).drop("salesid"), joined)
+        enriched = spark.table(joined)
+        found = enriched.select(*by_category, *by_date).distinct().collect()
+
+        def rewrite(table: str) -> None:
+            columns, rows = GOLD[table]
+            if wanted[table]:
+                held = [[r[c] for c in columns] for r in found]
+                overwrite_partitions(rows(enriched.where(_among(columns, wanted[table])).hint("rebalance", *columns)), f"{lake_db}.{table}")
+                drop_partitions(spark, f"{lake_db}.{table}", columns, [p for p in wanted[table] if p not in held])
+
+        def export_again() -> None:
+            if again := wanted["agg_sales_by_category"]:
+                G.export_sales(enriched.where(_among(by_category, again)), lake.location_of(spark, export))
+                spark.catalog.refreshTable(export)
+
+        run_all([*(lambda t=t: rewrite(t) for t in GOLD), *([export_again] if export else [])])
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {joined}")
 
 
 # ---------------------------------------------------------------- newly landed sales
@@ -148,6 +166,14 @@ def without_details(members: DataFrame, requested: DataFrame) -> DataFrame:
     return marked.select(*(c if c == "userid" else F.when(F.col("__gone").isNull(), F.col(c)).alias(c) for c in members.columns))
 
 
+def sales_of(sales: DataFrame, requested: DataFrame) -> DataFrame:
+    """The keys of the sales with a requested member as seller or buyer, found in one pass; no ``userid`` is requested twice."""
+    own = sales.select("salesid", "listid", "sellerid", "buyerid", "eventid", "dateid")
+    for role in ("sellerid", "buyerid"):
+        own = left_lookup(own, requested, [(role, "userid")], {f"__{role}": F.lit(True)})
+    return own.where("__sellerid or __buyerid").drop("__sellerid", "__buyerid")
+
+
 def erase_members(spark: SparkSession, lake_db: str, requests: DataFrame) -> DataFrame:
     """Erase the personal data of the requested ``userid``s from all tables of a lake that hold any.
 
@@ -155,6 +181,7 @@ def erase_members(spark: SparkSession, lake_db: str, requests: DataFrame) -> Dat
     names in gold tables and export go because their partitions are built again
     from the erased members. Requests that an earlier run left behind are served as well.
     """
+    ensure_checkpoint_dir(spark)
     pending = f"{lake_db}.erasure_requests"
     requests = requests.select(F.col("userid").cast("bigint")).where("userid is not null")
     if spark.catalog.tableExists(pending) and not requests.join(spark.table(pending), "userid", "left_anti").isEmpty():
@@ -163,26 +190,18 @@ def erase_members(spark: SparkSession, lake_db: str, requests: DataFrame) -> Dat
         parquet_table(requests.distinct(), pending)
     requested = spark.table(pending)
 
-    sales, members = (_silver(spark, lake_db, n) for n in ("ticket_sales", "members"))
-    party = lambda role: sales.select("*", F.col(role).alias("userid")).join(requested, "userid", "left_semi").drop("userid")
-    own_sales = party("sellerid").unionByName(party("buyerid").join(requested, F.col("sellerid") == F.col("userid"), "left_anti"))
+    members = _silver(spark, lake_db, "members")
+    own_sales = sales_of(_silver(spark, lake_db, "ticket_sales"), requested).checkpoint()
     touched = partitions_of(spark, lake_db, own_sales)
-    export = f"{lake_db}.sales_export"
 
     def members_of_silver() -> None:
         upsert_table(f"{lake_db}.refined_members", without_details(members.join(requested, "userid", "left_semi"), requested), ["userid"])
         drop_old_loads(spark, f"{lake_db}.refined_members")
 
-    def export_again() -> None:
-        if wanted := touched["agg_sales_by_category"]:
-            G.export_sales(sales_in(spark, lake_db, "agg_sales_by_category", wanted), lake.location_of(spark, export))
-            spark.catalog.refreshTable(export)
-
     steps: dict[str, Callable[[], None]] = {
         "raw_members": lambda: avro_table(without_details(spark.table(f"{lake_db}.raw_members"), requested), f"{lake_db}.raw_members"),
         "refined_members": members_of_silver,
-        "gold": lambda: rewrite_gold(spark, lake_db, touched),
-        "sales_export": export_again,
+        "gold_and_export": lambda: rewrite_gold(spark, lake_db, touched, f"{lake_db}.sales_export"),
     }
     done = notes_of(spark, pending)
     for name, step in steps.items():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.config import fresh_database, fresh_location
 from boxoffice.plans import enriched as E
+from boxoffice.plans import gold as G
 from boxoffice.plans import lake, refresh
 from boxoffice.plans.landing import SALES_FIELDS, current_sales
 from boxoffice.sinks.tables import AVRO
@@ -131,6 +132,34 @@ def test_erased_members_are_in_no_file_and_figures_stay(spark, sf001, sales, mon
         assert not any(details["email"] in t for t in texts if details["email"])
 
 
+def test_erasure_joins_the_touched_sales_once_whatever_their_keys(spark, sf001, sales, monkeypatch):
+    some = sales.where("sellerid % 42 != 0 and buyerid % 42 != 0").limit(1)
+    party = lambda seller, buyer: some.withColumn("sellerid", F.lit(seller)).withColumn("buyerid", F.lit(buyer))
+    odd = [party(42, 1176), party(42, 42), party(None, 42), party(42, None), party(None, None), party(1, None)]
+    odd += [party(42, 1176), party(42, 1).withColumn("eventid", F.lit(None)).withColumn("dateid", F.lit(None))]
+    with_odd = sales
+    for row in odd:
+        with_odd = with_odd.unionByName(row.select(*(F.col(c).cast(t).alias(c) for c, t in sales.dtypes)))
+    db, _ = new_lake(spark, sf001, with_odd)
+    lake.export_lake(spark, db)
+    joined = []
+    enriched = lake.silver_enriched
+    monkeypatch.setattr(lake, "silver_enriched", lambda *a: joined.append(a) or enriched(*a))
+    members = spark.read.parquet(f"{sf001}/members.parquet")
+    found = {r["table_name"]: r["erased_rows"] for r in refresh.erase_members(spark, db, members.where("userid % 42 = 0")).collect()}
+    assert len(joined) == 2  # for all tables and the export, and to count the erased rows
+    monkeypatch.undo()
+    gone = {r["userid"] for r in members.where("userid % 42 = 0").collect()}
+    own = with_odd.where(F.coalesce(F.col("sellerid").isin(gone), F.lit(False)) | F.coalesce(F.col("buyerid").isin(gone), F.lit(False)))
+    assert found["sales_export"] == found["gold_sales_by_date"] == enriched(spark, db, own).count()
+    fresh = enriched(spark, db)
+    for table, (_, rows) in refresh.GOLD.items():
+        assert as_bag(spark.table(f"{db}.{table}")) == as_bag(rows(fresh).select(*spark.table(f"{db}.{table}").columns))
+    export = spark.table(f"{db}.sales_export")
+    assert as_bag(export) == as_bag(G.export_rows(fresh).select(*export.columns))
+    assert not spark.catalog.tableExists(f"{db}.enriched_sales")
+
+
 @pytest.mark.parametrize("name", ["lake_incremental_refresh", "member_erasure"])
 def test_jobs_match_reference_sql(spark, sf001, name):
     assert_same_bag(getattr(refresh, name)(spark, sf001), sf001, getattr(refresh, f"{name.upper()}_SQL"))
