@@ -136,13 +136,16 @@ def refresh(spark: SparkSession, lake_db: str, changes: DataFrame) -> DataFrame:
     """Upsert sales, one row for each ``salesid``, into an existing lake; the monthly report over its gold.
 
     The result is that of a full rebuild. Running it again with the same sales changes nothing.
+    The given sales and those they may replace are stored first, so both are looked up once.
     """
     ensure_checkpoint_dir(spark)
     finish_refresh(spark, lake_db)
     sales = _silver(spark, lake_db, "ticket_sales")
-    changed = real_changes(sales, changes.select(*sales.columns), "salesid").checkpoint()
+    changes = changes.select(*sales.columns).checkpoint()
+    old = sales.join(changes.select("salesid"), "salesid", "left_semi").select(*sales.columns).checkpoint()
+    changed = real_changes(old, changes, "salesid").checkpoint()
     if not changed.isEmpty():
-        replaced = sales.join(changed.select("salesid"), "salesid", "left_semi")
+        replaced = old.join(changed.select("salesid"), "salesid", "left_semi")
         touched = partitions_of(spark, lake_db, replaced.unionByName(changed))
         upsert_table(f"{lake_db}.refined_ticket_sales", changed, ["salesid"], notes={UNREFRESHED: json.dumps(touched)})
         finish_refresh(spark, lake_db)

@@ -94,6 +94,29 @@ def test_refresh_touches_few_partitions_and_survives_a_stop(spark, sf001, sales,
     assert len(same) >= len(before["agg_sales_by_date"]) - 4 and len(after) == len(before["agg_sales_by_date"]) - 1
 
 
+def test_refresh_searches_the_sales_once_whatever_their_keys(spark, sf001, sales, monkeypatch):
+    ids = [r["salesid"] for r in sales.groupBy("salesid").count().where("count = 1").orderBy("salesid").limit(5).collect()]
+    same, twice, nulls, moved, other = (sales.where(F.col("salesid") == i) for i in ids)
+    null = lambda row, *columns: row.select(*(F.lit(None).cast(t).alias(c) if c in columns else c for c, t in sales.dtypes))
+    keyless = null(other, "salesid")
+    held = sales.where(~F.col("salesid").isin(ids)).unionByName(same).unionByName(twice).unionByName(twice)
+    held = held.unionByName(null(nulls, "eventid", "dateid", "pricepaid")).unionByName(moved).unionByName(keyless)
+    changes = same.unionByName(twice).unionByName(nulls).unionByName(null(moved, "eventid", "dateid")).unionByName(other)
+    db, _ = new_lake(spark, sf001, held)
+    read = []
+    found, compared = refresh.partitions_of, refresh.real_changes
+    monkeypatch.setattr(refresh, "partitions_of", lambda s, d, rows: read.extend(rows.inputFiles()) or found(s, d, rows))
+    monkeypatch.setattr(refresh, "real_changes", lambda *a: read.extend(a[0].inputFiles() + a[1].inputFiles()) or compared(*a))
+    report = as_bag(refresh.refresh(spark, db, changes))
+    assert not read  # what is compared and located has been stored; no table is read for it again
+    rebuilt, _ = new_lake(spark, sf001, changed_sales(held, changes))
+    for table in GOLD:
+        assert as_bag(spark.table(f"{db}.{table}")) == as_bag(spark.table(f"{rebuilt}.{table}"))
+    before = [files_of(spark, f"{db}.{t}") for t in GOLD]
+    assert as_bag(refresh.refresh(spark, db, changes)) == report
+    assert before == [files_of(spark, f"{db}.{t}") for t in GOLD]
+
+
 def test_erased_members_are_in_no_file_and_figures_stay(spark, sf001, sales, monkeypatch):
     db, root = new_lake(spark, sf001)
     lake.export_lake(spark, db)
