@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -115,3 +117,26 @@ def test_price_quantiles_within_rank_error(spark, sf01):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             lo, hi = max(1, math.floor((q - 0.01) * len(vals))), math.ceil((q + 0.01) * len(vals))
             assert v in vals[lo - 1 : hi], (r, q)
+
+
+def test_cube_finds_the_one_of_repeated_sales_once(spark, monkeypatch):
+    columns = "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid smallint, qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz"
+    early, late = datetime(2008, 1, 5), datetime(2008, 2, 5)
+    sale = lambda i, buyer, event, quantity, price, time, listing=1: (i, listing, 1, buyer, event, 1, quantity, price and Decimal(price), None, time)
+    sales = spark.createDataFrame([
+        sale(1, 7, 1, 1, 10, late), sale(1, 8, 1, 2, 20, early),  # most tickets
+        sale(2, 7, 1, 2, 30, early), sale(2, 8, 1, 2, 40, late), sale(2, 9, 1, 2, 50, None),  # then the later
+        sale(3, 7, 1, 1, 60, early, 2), sale(3, 9, 1, 1, 70, early, 1), sale(3, 9, 1, 1, 80, early, None),  # then the other columns
+        sale(4, 5, 1, None, None, early), sale(4, 5, 1, None, None, early), sale(None, None, None, 3, 1, None),
+    ], columns)
+    shows = spark.createDataFrame([(1, 1, 1)], "eventid bigint, catid smallint, venueid smallint")
+    categories = spark.createDataFrame([(1, "Shows")], "catid smallint, catgroup string")
+    venues = spark.createDataFrame([(1, "NY")], "venueid smallint, venuestate string")
+    read, lookup = [], reports.skew_safe_lookup
+    monkeypatch.setattr(reports, "skew_safe_lookup", lambda fact, *a: read.append(fact._jdf.queryExecution().optimizedPlan().toString()) or lookup(fact, *a))
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in reports.sales_cube(sales, shows, categories, venues).collect()}
+    assert len(read) == 1 and "Aggregate" not in read[0]  # the chosen sales are stored before they are looked up
+    assert found["all", None, None, None] == (5, 8, Decimal("183.00"), 3)
+    assert found["sale_month", date(2008, 1, 1), None, None] == (3, 3, Decimal("100.00"), 3)
+    assert found["catgroup,venuestate", None, "Shows", "NY"] == (4, 5, Decimal("180.00"), 3)
+    assert found["sale_month,catgroup,venuestate", None, None, None] == (1, 3, Decimal("3.00"), 0)
